@@ -92,19 +92,16 @@ def attribute(
     )
 
 
-def orphan_clicks(records: DataFrame, key: Sequence[str] = SLOT_KEY, kind: str = L.KIND_CLICK_A) -> DataFrame:
-    """Click records whose key equals no impression's key: clicks LEFT ANTI JOIN impression keys.
+def orphan_clicks(clicks: DataFrame, impressions: DataFrame, key: Sequence[str] = SLOT_KEY) -> DataFrame:
+    """Clicks whose key equals no impression's key: clicks LEFT ANTI JOIN impression keys.
 
-    The impression side is reduced to its distinct keys first, so the join shuffles
-    keys only, not impression rows.
+    The impression side is reduced to its distinct keys first (partially aggregated
+    before its shuffle), so the join moves keys, not impression rows.  Skewed keys are
+    left to adaptive execution's skew-join splitting.
     """
-    imp_keys = records.filter(F.col("kind") == L.KIND_IMPRESSION).select(*key).distinct()
-    clicks = records.filter(F.col("kind") == kind)
-    return clicks.join(imp_keys, list(key), "left_anti")
+    return clicks.join(impressions.select(*key).distinct(), list(key), "left_anti")
 
 
-def matched_clicks(records: DataFrame, key: Sequence[str] = SLOT_KEY, kind: str = L.KIND_CLICK_A) -> DataFrame:
-    """Click records whose key has an impression: clicks LEFT SEMI JOIN impression keys."""
-    imp_keys = records.filter(F.col("kind") == L.KIND_IMPRESSION).select(*key).distinct()
-    clicks = records.filter(F.col("kind") == kind)
-    return clicks.join(imp_keys, list(key), "left_semi")
+def matched_clicks(clicks: DataFrame, impressions: DataFrame, key: Sequence[str] = SLOT_KEY) -> DataFrame:
+    """Clicks whose key has an impression: clicks LEFT SEMI JOIN impression keys."""
+    return clicks.join(impressions.select(*key).distinct(), list(key), "left_semi")
