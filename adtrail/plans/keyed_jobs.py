@@ -10,7 +10,7 @@ from adtrail.functions.fields import field, floor_time, plain_int
 from adtrail.operators import attribution as A
 from adtrail.operators import decode as D
 from adtrail.operators import keyed as K
-from adtrail.plans.logs import LOG_KEEP, decoded_logs, log_keyed_records
+from adtrail.plans.logs import DECODED_LOG_LINES_SQL, decoded_logs, log_keyed_records
 
 
 def _narrow_keyed(spark: SparkSession, data_dir: str, key, feeds) -> DataFrame:
@@ -134,3 +134,66 @@ def drop_orphan_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = D.click_a_records(dec, keep=("seq", "line"))
     orphans = A.orphan_clicks(clicks, D.impressions(dec), A.SLOT_KEY)
     return orphans.select("seq", "sid", "pos", "slot", "infoid", "line").dropDuplicates(["seq"])
+
+
+# Reference SQL (DuckDB dialect).
+_P = DECODED_LOG_LINES_SQL
+
+_SLOT_RECORDS = _P + """,
+slot_recs AS (
+  SELECT sid, pos, slot, 'impression' AS kind, seq, ad_index::INTEGER AS ad_index, arrival_ts FROM imps
+  UNION ALL SELECT sid, pos, slot, 'click_a', seq, NULL::INTEGER, arrival_ts FROM clicks_a
+)
+"""
+
+PICK_ONE_PER_KEY_SQL = _SLOT_RECORDS + """
+SELECT sid, pos, slot,
+  arg_min(seq, (arrival_ts, seq, ad_index)) FILTER (WHERE kind = 'impression') AS imp_seq,
+  arg_min(ad_index, (arrival_ts, seq, ad_index)) FILTER (WHERE kind = 'impression') AS imp_ad_index,
+  arg_max(seq, (arrival_ts, seq)) FILTER (WHERE kind = 'click_a') AS click_seq,
+  count(*) FILTER (WHERE kind = 'impression') AS n_imp,
+  count(*) FILTER (WHERE kind = 'click_a') AS n_click
+FROM slot_recs GROUP BY sid, pos, slot
+"""
+
+COLLECT_BY_KEY_SQL = _SLOT_RECORDS + """
+SELECT sid, pos, slot, list({'kind': kind, 'seq': seq, 'ad_index': ad_index} ORDER BY arrival_ts, seq, ad_index NULLS FIRST) AS members
+FROM slot_recs GROUP BY sid, pos, slot
+"""
+
+MERGE_LISTS_BY_KEY_SQL = _P + """,
+item_recs AS (
+  SELECT sid, infoid, seq, ad_index, arrival_ts FROM imps
+  UNION ALL SELECT sid, infoid, seq, NULL, arrival_ts FROM clicks_a
+  UNION ALL SELECT sid, infoid, seq, NULL, arrival_ts FROM clicks_b
+)
+SELECT sid, infoid, list(seq ORDER BY arrival_ts, seq, ad_index NULLS FIRST) AS seqs FROM item_recs GROUP BY sid, infoid
+"""
+
+FLATTEN_LISTS_SQL = _P + """,
+search_lists AS (
+  SELECT d.seq, d.arrival_ts, d.f[6] AS sid,
+    CASE WHEN d.reason IS NULL THEN coalesce((SELECT list(i.infoid ORDER BY i.ad_index) FROM imps i WHERE i.seq = d.seq), []) END AS items
+  FROM dec d WHERE d.kind = 'search'
+)
+SELECT sid, count(*) AS n_searches,
+  coalesce(flatten(list(items ORDER BY arrival_ts, seq) FILTER (WHERE items IS NOT NULL)), []) AS items
+FROM search_lists GROUP BY sid
+"""
+
+INTEGER_MEAN_BY_KEY_SQL = _P + """
+SELECT aduserid, count(*) AS n, sum(bid::BIGINT)::BIGINT AS total, (sum(bid::BIGINT) // count(*))::BIGINT AS mean_bid
+FROM imps WHERE regexp_full_match(bid, '[0-9]+') GROUP BY aduserid
+"""
+
+FILTER_PROJECT_SQL = _P + "SELECT DISTINCT infoid FROM imps WHERE adtype = '5'"
+
+COMBINE_BY_KEY_SQL = _P + """
+SELECT aduserid, count(*) AS n, sum(bid::BIGINT)::BIGINT AS total, min(bid::BIGINT) AS min_bid, max(bid::BIGINT) AS max_bid
+FROM imps WHERE regexp_full_match(bid, '[0-9]+') GROUP BY aduserid
+"""
+
+DROP_ORPHAN_CLICKS_SQL = _P + """
+SELECT c.seq, c.sid, c.pos, c.slot, c.infoid, c.line FROM clicks_a c
+WHERE NOT EXISTS (SELECT 1 FROM imps i WHERE i.sid = c.sid AND i.pos = c.pos AND i.slot = c.slot)
+"""

@@ -15,7 +15,7 @@ from adtrail import layout as L
 from adtrail.functions import ads_json as J
 from adtrail.functions.fields import field
 from adtrail.operators import decode as D
-from adtrail.plans.logs import LOG_KEEP, decoded_logs, log_lines, table_path
+from adtrail.plans.logs import DECODED_LOG_LINES_SQL, decoded_logs, log_lines, table_path
 from adtrail.sources import logs as S
 from adtrail.sources import messages as M
 
@@ -127,3 +127,84 @@ def union_streams(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_index", F.col("timestamp").alias("arrival_ts"), "line",
     )
     return files.unionByName(msgs)
+
+
+# Reference SQL (DuckDB dialect) for the record views, decoding log_lines independently.
+_P = DECODED_LOG_LINES_SQL
+
+SCAN_TEXT_LOGS_SQL = "SELECT DISTINCT seq, source, arrival_ts, line FROM log_lines"
+
+SPLIT_FIELDS_SQL = _P + "SELECT seq, n_fields::INTEGER AS n_fields, f AS fields FROM dec"
+
+CLASSIFY_RECORDS_SQL = _P + "SELECT seq, n_fields::INTEGER AS n_fields, kind FROM dec"
+
+REJECT_MALFORMED_SQL = _P + "SELECT seq, source, reason, line FROM dec WHERE reason IS NOT NULL"
+
+JSON_ARRAY_SIZE_SQL = _P + """
+SELECT seq, (CASE WHEN json_valid(f[26]) AND json_type(f[26]) = 'ARRAY' THEN json_array_length(f[26]) ELSE 0 END)::INTEGER AS n_ads
+FROM dec WHERE kind = 'search'
+"""
+
+JSON_AD_FIELDS_SQL = _P + """,
+all_ads AS (
+  SELECT seq, ad_index, {'adtype': coalesce(json_extract_string(e, '$.adtype'), 'null'),
+    'aduserid': coalesce(json_extract_string(e, '$.aduserid'), 'null'),
+    'subid': coalesce(json_extract_string(e, '$.subid'), 'null'),
+    'infoid': coalesce(json_extract_string(e, '$.infoid'), 'null'),
+    'bid': coalesce(json_extract_string(e, '$.bid'), 'null'),
+    'price': coalesce(json_extract_string(e, '$.price'), 'null'),
+    'q': coalesce(json_extract_string(e, '$.q'), 'null'),
+    'pos': coalesce(json_extract_string(e, '$.pos'), 'null'),
+    'slot': coalesce(json_extract_string(e, '$.slot'), 'null')} AS ad
+  FROM imp_raw
+)
+SELECT d.seq, d.f[6] AS sid, coalesce((SELECT list(a.ad ORDER BY a.ad_index) FROM all_ads a WHERE a.seq = d.seq), []) AS ads
+FROM dec d WHERE d.kind = 'search' AND d.reason IS NULL
+"""
+
+EXPLODE_AD_LIST_SQL = _P + """
+SELECT seq, ad_index::INTEGER AS ad_index, sid, stime, search_fields, adtype, aduserid, subid, infoid, bid, price, q, pos, slot
+FROM imps
+"""
+
+KEY_BY_SLOT_SQL = _P + """
+SELECT seq, ad_index::INTEGER AS ad_index, 'impression' AS kind, sid, pos, slot FROM imps
+UNION ALL
+SELECT seq, NULL::INTEGER, 'click_a', sid, pos, slot FROM clicks_a
+"""
+
+KEY_BY_ITEM_SQL = _P + """
+SELECT seq, ad_index::INTEGER AS ad_index, 'impression' AS kind, sid, infoid FROM imps
+UNION ALL SELECT seq, NULL::INTEGER, 'click_a', sid, infoid FROM clicks_a
+UNION ALL SELECT seq, NULL::INTEGER, 'click_b', sid, infoid FROM clicks_b
+"""
+
+ENCODE_DETAIL_LINE_SQL = _P + """
+SELECT seq, ad_index::INTEGER AS ad_index, imp_line || repeat(chr(1) || '-', 4) AS detail FROM imps_l
+"""
+
+# Message lines: records once, value split on LF, one trailing CR removed, empty pieces dropped.
+MESSAGE_LINES_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp, value FROM feed_messages
+),
+pieces AS (
+  SELECT topic, partition, "offset", timestamp,
+    list_filter(list_transform(string_split(decode(value), chr(10)), lambda p: regexp_replace(p, chr(13) || '$', '')),
+                lambda p: p <> '') AS ls
+  FROM msgs
+),
+msg_lines AS (
+  SELECT topic, partition, "offset", (i - 1)::INTEGER AS line_index, timestamp, ls[i] AS line
+  FROM (SELECT *, unnest(generate_series(1, len(ls))) AS i FROM pieces)
+)
+"""
+
+SPLIT_PAYLOAD_LINES_SQL = MESSAGE_LINES_SQL + "SELECT * FROM msg_lines"
+
+UNION_STREAMS_SQL = MESSAGE_LINES_SQL + """
+SELECT 'file' AS origin, seq, NULL::INTEGER AS partition, NULL::BIGINT AS "offset", NULL::INTEGER AS line_index, arrival_ts, line
+FROM (SELECT DISTINCT seq, arrival_ts, line FROM log_lines)
+UNION ALL
+SELECT topic, NULL::BIGINT, partition, "offset", line_index, timestamp, line FROM msg_lines
+"""

@@ -16,7 +16,7 @@ from adtrail.functions.fields import epoch_ms, field, floor_time, head_cutoff as
 from adtrail.operators import attribution as A
 from adtrail.operators import decode as D
 from adtrail.plans.batch_jobs import attribute_two_feeds, batch_attribution_job, item_attribution, slot_attribution
-from adtrail.plans.logs import decoded_logs, log_lines
+from adtrail.plans.logs import DECODED_LOG_LINES_SQL, ITEM_ATTRIBUTION_SQL, SLOT_ATTRIBUTION_SQL, decoded_logs, log_lines
 from adtrail.plans.records import reject_malformed
 
 
@@ -288,3 +288,136 @@ def sid_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("arrival_ts").alias("first_ts"), F.max("arrival_ts").alias("last_ts"),
     )
     return g.filter(F.col("n_searches") >= 2)
+
+
+# Reference SQL (DuckDB dialect).
+_S = SLOT_ATTRIBUTION_SQL
+_I = ITEM_ATTRIBUTION_SQL
+_P = DECODED_LOG_LINES_SQL
+_TIME = "CASE WHEN regexp_full_match(trim(stime), '[+-]?[0-9]+') THEN TRY_CAST(trim(stime) AS BIGINT) END"
+_TIMED = _S + f", timed AS (SELECT *, {_TIME} AS t FROM slot_attr WHERE {_TIME} IS NOT NULL)\n"
+
+KEY_BY_EVENT_TIME_SQL = _TIMED + "SELECT sid, pos, slot, t, make_timestamp(t * 1000) AS event_ts, detail FROM timed"
+
+EVENT_TIME_BOUNDS_SQL = _TIMED + "SELECT count(t) AS n_timed, min(t) AS lo, max(t) AS hi FROM timed"
+
+HEAD_SLICE_SQL = _TIMED + """,
+b AS (SELECT min(t) AS lo, max(t) AS hi FROM timed),
+c AS (SELECT lo, hi, lo + trunc((hi - lo) / 10)::BIGINT AS cutoff FROM b)
+SELECT sid, pos, slot, t, detail FROM timed, c WHERE t >= lo AND t <= cutoff
+"""
+
+FILTER_TIME_RANGE_SQL = _TIMED + """
+SELECT sid, pos, slot, t, detail FROM timed WHERE t >= 1762160400000 AND t <= 1762164000000
+"""
+
+FILTER_CLICKED_SQL = _I + """
+SELECT sid, infoid, click_a_1, click_b_1,
+  imp_line || chr(1) || coalesce(click_a_1, '-') || chr(1) || coalesce(click_a_2, '-') || chr(1)
+    || coalesce(click_b_1, '-') || chr(1) || coalesce(click_b_2, '-') AS detail
+FROM item_attr WHERE click_a_1 IS NOT NULL OR click_b_1 IS NOT NULL
+"""
+
+IMPRESSION_CLICK_COUNTS_SQL = _I + """
+SELECT count(*) AS n_rows, count(click_a_1) AS n_click_a, count(click_b_1) AS n_click_b,
+  count(*) FILTER (WHERE click_a_1 IS NOT NULL OR click_b_1 IS NOT NULL) AS n_clicked
+FROM item_attr
+"""
+
+_SEARCH_TIMES = _P + f""",
+st AS (SELECT seq, source, arrival_ts, {_TIME.replace('stime', 'f[7]')} AS t FROM dec
+       WHERE kind = 'search' AND reason IS NULL AND {_TIME.replace('stime', 'f[7]')} IS NOT NULL)
+"""
+
+HEAD_CUTOFF_SQL = _SEARCH_TIMES + """
+SELECT source, min(t) AS lo, max(t) AS hi, min(t) + trunc((max(t) - min(t)) / 10)::BIGINT AS cutoff FROM st GROUP BY source
+"""
+
+LATE_SEARCH_REPORT_SQL = _SEARCH_TIMES + """,
+lags AS (SELECT *, (epoch_us(arrival_ts) // 1000 - t)::DOUBLE / 1000.0 AS lag_s FROM st)
+SELECT date_trunc('hour', arrival_ts) AS hour, count(*) AS n_timed, count(*) FILTER (WHERE lag_s > 600) AS n_late,
+  max(lag_s) AS max_lag_s
+FROM lags GROUP BY 1
+"""
+
+CTR_BY_AD_SQL = _S + """
+SELECT infoid, count(*) AS n_imp, count(click_a_1) AS n_clicked, count(click_a_1) / count(*) AS ctr FROM slot_attr GROUP BY infoid
+"""
+
+CTR_BY_ADVERTISER_SQL = _S + """
+SELECT aduserid, count(*) AS n_imp, count(click_a_1) AS n_clicked, count(click_a_1) / count(*) AS ctr,
+  count(DISTINCT infoid) AS n_items
+FROM slot_attr GROUP BY aduserid
+"""
+
+CTR_BY_POSITION_SQL = _S + """
+SELECT slot, pos, count(*) AS n_imp, count(click_a_1) AS n_clicked, count(click_a_1) / count(*) AS ctr FROM slot_attr GROUP BY slot, pos
+"""
+
+CLICKED_SPEND_BY_ADVERTISER_SQL = _S + """
+SELECT aduserid, count(*) AS n_clicked,
+  sum(CASE WHEN regexp_full_match(price, '[0-9]+') THEN price::BIGINT END)::BIGINT AS spend,
+  count(*) FILTER (WHERE NOT regexp_full_match(price, '[0-9]+')) AS n_bad_price
+FROM slot_attr WHERE click_a_1 IS NOT NULL GROUP BY aduserid
+"""
+
+TOP_CLICKED_ADS_SQL = _S + """
+SELECT (row_number() OVER (ORDER BY n_clicked DESC, infoid))::INTEGER AS rank, infoid, n_clicked
+FROM (SELECT infoid, count(*) AS n_clicked FROM slot_attr WHERE click_a_1 IS NOT NULL GROUP BY infoid)
+ORDER BY n_clicked DESC, infoid LIMIT 100
+"""
+
+CLICK_DELAY_PROFILE_SQL = _S + """,
+d AS (SELECT (epoch_us(click_arrival_ts) - epoch_us(imp_arrival_ts)) / 1e6 AS delay FROM slot_attr WHERE click_seq IS NOT NULL),
+b AS (SELECT CASE WHEN delay < 0 THEN 'before' WHEN delay < 10 THEN '0-10' WHEN delay < 60 THEN '10-60'
+                  WHEN delay < 360 THEN '60-360' ELSE '360+' END AS bucket FROM d)
+SELECT bucket, count(*) AS n, count(*) / (SELECT count(*) FROM b) AS share FROM b GROUP BY bucket
+"""
+
+REPEATED_CLICK_REPORT_SQL = _P + """
+SELECT sid, pos, slot, count(*) AS n_clicks, (epoch_us(max(arrival_ts)) - epoch_us(min(arrival_ts))) / 1e6 AS span_s
+FROM clicks_a c WHERE EXISTS (SELECT 1 FROM imps i WHERE i.sid = c.sid AND i.pos = c.pos AND i.slot = c.slot)
+GROUP BY sid, pos, slot HAVING count(*) >= 2
+"""
+
+ORPHAN_CLICK_RATE_BY_HOUR_SQL = _P + """,
+m AS (SELECT c.arrival_ts, NOT EXISTS (SELECT 1 FROM imps i WHERE i.sid = c.sid AND i.pos = c.pos AND i.slot = c.slot) AS orphan
+      FROM clicks_a c)
+SELECT date_trunc('hour', arrival_ts) AS hour, count(*) AS n_clicks, count(*) FILTER (WHERE orphan) AS n_orphans,
+  (count(*) FILTER (WHERE orphan)) / count(*) AS orphan_rate
+FROM m GROUP BY 1
+"""
+
+HOURLY_TRAFFIC_SQL = _S + """,
+k AS (SELECT date_trunc('hour', arrival_ts) AS hour,
+  count(*) FILTER (WHERE kind = 'search') AS n_search, count(*) FILTER (WHERE kind = 'click_a') AS n_click_a,
+  count(*) FILTER (WHERE kind = 'click_b') AS n_click_b, count(*) FILTER (WHERE kind = 'malformed') AS n_malformed
+  FROM dec GROUP BY 1),
+a AS (SELECT date_trunc('hour', imp_arrival_ts) AS hour, count(*) AS n_imp, count(click_a_1) AS n_clicked FROM slot_attr GROUP BY 1)
+SELECT k.hour, n_search, n_click_a, n_click_b, n_malformed, coalesce(n_imp, 0) AS n_imp, coalesce(n_clicked, 0) AS n_clicked
+FROM k LEFT JOIN a USING (hour)
+"""
+
+MALFORMED_BY_REASON_SQL = _P + """
+SELECT source, reason, count(*) AS n, min(seq) AS example_seq FROM dec WHERE reason IS NOT NULL GROUP BY source, reason
+"""
+
+HOT_KEY_REPORT_SQL = _P + """,
+s AS (SELECT kind, CASE kind WHEN 'search' THEN f[6] WHEN 'click_a' THEN f[13] WHEN 'click_b' THEN f[23] END AS sid FROM dec
+      WHERE kind <> 'malformed')
+SELECT sid, count(*) AS n_records, count(*) FILTER (WHERE kind = 'search') AS n_searches,
+  count(*) / (SELECT count(*) FROM s) AS share
+FROM s GROUP BY sid ORDER BY n_records DESC, sid LIMIT 20
+"""
+
+ADS_PER_SEARCH_HISTOGRAM_SQL = _P + """
+SELECT len(d.ads)::INTEGER AS n_ads, count(*) AS n_searches,
+  sum((SELECT count(*) FROM imps i WHERE i.seq = d.seq))::BIGINT AS n_impressions
+FROM dec d WHERE d.kind = 'search' AND d.reason IS NULL GROUP BY 1
+"""
+
+SID_COLLISION_REPORT_SQL = _P + """
+SELECT d.f[6] AS sid, count(*) AS n_searches, sum((SELECT count(*) FROM imps i WHERE i.seq = d.seq))::BIGINT AS n_impressions,
+  min(d.arrival_ts) AS first_ts, max(d.arrival_ts) AS last_ts
+FROM dec d WHERE d.kind = 'search' GROUP BY 1 HAVING count(*) >= 2
+"""

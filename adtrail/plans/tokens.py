@@ -43,3 +43,25 @@ def concat_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select(
         "key", F.size("values").cast("bigint").alias("n"), F.array_join("values", T.JOIN_SEP).alias("joined")
     )
+
+
+# Reference SQL (DuckDB dialect): tokens of each distinct line.
+TOKENS_SQL = """
+WITH tl AS (SELECT DISTINCT seq, arrival_ts, line FROM token_lines),
+toks AS (
+  SELECT seq, arrival_ts, (i - 1)::INTEGER AS token_index, ts[i] AS token
+  FROM (SELECT *, list_filter(string_split(line, 'w'), lambda t: t <> '') AS ts FROM tl),
+       LATERAL (SELECT unnest(generate_series(1, len(ts))) AS i)
+),
+tagged AS (
+  SELECT *, substr(token, 2) AS key,
+    substr(token, 2) || CASE WHEN starts_with(token, '#') THEN 'pre' ELSE 'hou' END AS value
+  FROM toks
+)
+"""
+
+TAG_TOKENS_SQL = TOKENS_SQL + "SELECT seq, token_index, token, key, value FROM tagged"
+
+CONCAT_BY_KEY_SQL = TOKENS_SQL + """
+SELECT key, count(*) AS n, string_agg(value, '??' ORDER BY arrival_ts, seq, token_index) AS joined FROM tagged GROUP BY key
+"""
