@@ -56,6 +56,7 @@ def attribute(
     key: Sequence[str],
     feeds: Sequence[str] = (L.KIND_CLICK_A,),
     group_extra: Sequence[str | Column] = (),
+    extra_aggs: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Attribute clicks of `feeds` to impressions on `key`, one row per key with an impression.
 
@@ -63,14 +64,17 @@ def attribute(
     grouping columns such as a window.  Output columns: the group columns, imp_ord,
     imp_ad_index, the impression attributes (the key columns are taken from the group
     itself), click_a_1/2 and click_b_1/2 for the chosen feeds (NULL when unmatched),
-    click_a_ord / click_b_ord (order of the winning click) and detail.
+    click_a_ord / click_b_ord (order of the winning click), detail, and the columns of
+    `extra_aggs` (name -> aggregate column).
     """
+    extra_aggs = extra_aggs or {}
     aggs = [_imp_pick().alias("_imp")]
     for kind in feeds:
         aggs.append(_click_pick(kind).alias(f"_{kind}"))
+    aggs += [c.alias(name) for name, c in extra_aggs.items()]
     grouped = records.groupBy(*group_extra, *key).agg(*aggs).filter(F.col("_imp").isNotNull())
 
-    group_cols = [c for c in grouped.columns if not c.startswith("_")]
+    group_cols = [c for c in grouped.columns if not c.startswith("_") or c in extra_aggs]
     cols = list(group_cols)
     for a in ("sid", "pos", "slot", "infoid", "stime", "adtype", "aduserid", "price", "bid", "imp_line"):
         if a not in key:

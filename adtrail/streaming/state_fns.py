@@ -1,0 +1,54 @@
+"""Per-group state functions for applyInPandasWithState.
+
+They depend only on pandas, and the module is pickled by value, so executors run them
+without the package being installed there.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+
+
+def late_records(key, pdfs, state):
+    """Running maximum timestamp of a topic partition in offset order, across micro-batches:
+    counts records more than 60 s behind an earlier offset and the greatest such lag."""
+    max_ts, n, n_late, behind = state.get if state.exists else (None, 0, 0, 0)
+    for pdf in pdfs:
+        if pdf.empty:
+            continue
+        ts = pdf.sort_values("offset")["ts_us"].astype("int64").reset_index(drop=True)
+        prev_max = ts.cummax().shift(1)
+        if max_ts is not None:
+            prev_max = prev_max.fillna(max_ts).clip(lower=max_ts)
+        gap = (prev_max - ts).fillna(0)
+        late = gap > 60_000_000
+        n += len(ts)
+        n_late += int(late.sum())
+        behind = max(behind, int(gap[late].max()) if late.any() else 0)
+        max_ts = int(ts.max()) if max_ts is None else max(int(ts.max()), max_ts)
+    state.update((max_ts, n, n_late, behind))
+    yield pd.DataFrame({"topic": [key[0]], "partition": [key[1]], "n_records": [n], "n_late": [n_late],
+                        "max_behind_s": [behind / 1e6]})
+
+
+def dedup_clicks(key, pdfs, state, horizon_us: int = 600_000_000):
+    """Keep a click unless the key's previous click in stream order is at most
+    `horizon_us` older.  The state holds the key's last click time and expires one
+    horizon after it, with the watermark."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    last = state.get[0] if state.exists else None
+    for pdf in pdfs:
+        if pdf.empty:
+            continue
+        pdf = pdf.sort_values(["ts_us", "topic", "partition", "offset", "line_index"]).reset_index(drop=True)
+        prev = pdf["ts_us"].shift(1)
+        if last is not None:
+            prev.iloc[0] = last
+        keep = prev.isna() | ((pdf["ts_us"] - prev) > horizon_us)
+        last = int(pdf["ts_us"].iloc[-1]) if last is None else max(last, int(pdf["ts_us"].iloc[-1]))
+        yield pdf[keep.values].drop(columns=["ts_us"])
+    if last is not None:
+        state.update((last,))
+        state.setTimeoutTimestamp((last + horizon_us) // 1000)
