@@ -49,10 +49,8 @@ def imp_arrival(df: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) that decodes log_lines independently of the Spark code:
 # a WITH prefix defining `lines` (each record once), `dec` (fields, kind, reason),
 # `imps` (impressions), `clicks_a` and `clicks_b`.  Queries' reference SQL appends to it.
-DECODED_LOG_LINES_SQL = r"""
-WITH lines AS (
-  SELECT DISTINCT seq, arrival_ts, source, line FROM log_lines
-),
+# Decoding of a `lines` CTE (seq, arrival_ts, source, line) that must precede it.
+DECODE_LINES_SQL = r"""
 split AS (
   SELECT *, string_split(regexp_replace(line, chr(1) || '+$', ''), chr(1)) AS f FROM lines
 ),
@@ -110,6 +108,37 @@ clicks_b AS (
 )
 """
 
+DECODED_LOG_LINES_SQL = (
+    "WITH lines AS (SELECT DISTINCT seq, arrival_ts, source, line FROM log_lines),\n" + DECODE_LINES_SQL
+)
+
+# Message lines: records once, value split on LF, one trailing CR removed, empty pieces dropped.
+MESSAGE_LINES_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp, value FROM feed_messages
+),
+pieces AS (
+  SELECT topic, partition, "offset", timestamp,
+    list_filter(list_transform(string_split(decode(value), chr(10)), lambda p: regexp_replace(p, chr(13) || '$', '')),
+                lambda p: p <> '') AS ls
+  FROM msgs
+),
+msg_lines AS (
+  SELECT topic, partition, "offset", (i - 1)::INTEGER AS line_index, timestamp, ls[i] AS line
+  FROM (SELECT *, unnest(generate_series(1, len(ls))) AS i FROM pieces)
+)
+"""
+
+# Message lines decoded: seq numbers lines in (topic, partition, offset, line_index) order, so
+# (arrival_ts, seq) is the message order (timestamp, topic, partition, offset, line_index).
+DECODED_MESSAGE_LINES_SQL = MESSAGE_LINES_SQL + """,
+lines AS (
+  SELECT row_number() OVER (ORDER BY topic, partition, "offset", line_index) AS seq, timestamp AS arrival_ts,
+    topic AS source, line, partition, "offset", line_index
+  FROM msg_lines
+),
+""" + DECODE_LINES_SQL
+
 # The slot attribution in reference SQL: a CTE `slot_attr` to append to the prefix.
 SLOT_ATTRIBUTION_SQL = DECODED_LOG_LINES_SQL + r""",
 imp_first AS (

@@ -15,7 +15,7 @@ from adtrail import layout as L
 from adtrail.functions import ads_json as J
 from adtrail.functions.fields import field
 from adtrail.operators import decode as D
-from adtrail.plans.logs import DECODED_LOG_LINES_SQL, decoded_logs, log_lines, table_path
+from adtrail.plans.logs import DECODED_LOG_LINES_SQL, MESSAGE_LINES_SQL, decoded_logs, log_lines, table_path
 from adtrail.sources import logs as S
 from adtrail.sources import messages as M
 
@@ -183,23 +183,6 @@ ENCODE_DETAIL_LINE_SQL = _P + """
 SELECT seq, ad_index::INTEGER AS ad_index, imp_line || repeat(chr(1) || '-', 4) AS detail FROM imps_l
 """
 
-# Message lines: records once, value split on LF, one trailing CR removed, empty pieces dropped.
-MESSAGE_LINES_SQL = """
-WITH msgs AS (
-  SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp, value FROM feed_messages
-),
-pieces AS (
-  SELECT topic, partition, "offset", timestamp,
-    list_filter(list_transform(string_split(decode(value), chr(10)), lambda p: regexp_replace(p, chr(13) || '$', '')),
-                lambda p: p <> '') AS ls
-  FROM msgs
-),
-msg_lines AS (
-  SELECT topic, partition, "offset", (i - 1)::INTEGER AS line_index, timestamp, ls[i] AS line
-  FROM (SELECT *, unnest(generate_series(1, len(ls))) AS i FROM pieces)
-)
-"""
-
 SPLIT_PAYLOAD_LINES_SQL = MESSAGE_LINES_SQL + "SELECT * FROM msg_lines"
 
 UNION_STREAMS_SQL = MESSAGE_LINES_SQL + """

@@ -26,6 +26,9 @@ from adtrail.functions import tokens as T
 from adtrail.functions.fields import floor_time, head_cutoff, time_value
 from adtrail.operators import attribution as A
 from adtrail.operators import decode as D
+from adtrail.plans.logs import DECODED_LOG_LINES_SQL as _LOG
+from adtrail.plans.logs import DECODED_MESSAGE_LINES_SQL as _MSG
+from adtrail.plans.tokens import TOKENS_SQL as _TOK
 from adtrail.plans.tokens import tag_tokens_of
 from adtrail.sources import logs as S
 from adtrail.sources import messages as M
@@ -477,8 +480,8 @@ def _token_stream(spark: SparkSession, data_dir: str, lateness_s: int = 120) ->
     return tag_tokens_of(lines.dropDuplicatesWithinWatermark(["seq"]))
 
 
-def _joined(values: Column = F.col("_vals")) -> Column:
-    return F.array_join(F.transform(F.array_sort(values), lambda x: x["v"]), T.JOIN_SEP)
+def _joined(values: str = "_vals") -> Column:
+    return F.array_join(F.transform(F.array_sort(F.col(values)), lambda x: x["v"]), T.JOIN_SEP)
 
 
 def token_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,3 +529,205 @@ def stream_delayed_reduce(spark: SparkSession, data_dir: str, pane_s: int = 1, d
         "key", _joined().alias("joined"),
     )
     return StreamRun(spark, new_run_dir(spark, "delayed-reduce"), key=("pane_start", "key")).run(g).result()
+
+
+# ---- reference SQL (DuckDB dialect) -----------------------------------------------------
+# Each stream job's complete result computed in batch from the tables, with explicit
+# window arithmetic, for tests of the stream jobs.
+
+_TIME_SQL = "CASE WHEN regexp_full_match(trim(stime), '[+-]?[0-9]+') THEN TRY_CAST(trim(stime) AS BIGINT) END"
+
+
+def _floor_sql(col: str, seconds: int, back: str = "0") -> str:
+    us = seconds * 1_000_000
+    return f"make_timestamp(((epoch_us({col}) // {us}) - {back}) * {us})"
+
+
+def _tumbling_sql(prefix: str, size_s: int) -> str:
+    """CTE `tw`: slot attribution inside tumbling windows of size_s seconds."""
+    return prefix + f""",
+imp_w AS (SELECT *, {_floor_sql('arrival_ts', size_s)} AS window_start FROM imps_l),
+clk_w AS (SELECT *, {_floor_sql('arrival_ts', size_s)} AS window_start FROM clicks_a),
+imp_first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY window_start, sid, pos, slot
+              ORDER BY arrival_ts, seq, ad_index) AS rn FROM imp_w) WHERE rn = 1),
+clk_last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY window_start, sid, pos, slot
+             ORDER BY arrival_ts DESC, seq DESC) AS rn FROM clk_w) WHERE rn = 1),
+tw AS (
+  SELECT i.window_start, i.window_start + INTERVAL {size_s} SECOND AS window_end, i.sid, i.pos, i.slot, i.infoid,
+    i.stime, i.aduserid, c.p1 AS click_a_1, c.p2 AS click_a_2,
+    i.imp_line || chr(1) || coalesce(c.p1, '-') || chr(1) || coalesce(c.p2, '-') || chr(1) || '-' || chr(1) || '-' AS detail
+  FROM imp_first i LEFT JOIN clk_last c USING (window_start, sid, pos, slot)
+)
+"""
+
+
+def _sliding_sql(prefix: str, feeds_b: bool) -> str:
+    """CTE `sw`: item attribution in 360-second windows every 60 seconds."""
+    b_cte = f""",
+b_w AS (SELECT c.*, {_floor_sql('arrival_ts', 60, 'k')} AS window_start FROM clicks_b c, six),
+b_last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY window_start, sid, infoid
+           ORDER BY arrival_ts DESC, seq DESC) AS rn FROM b_w) WHERE rn = 1)""" if feeds_b else ""
+    b_join = "LEFT JOIN b_last b USING (window_start, sid, infoid)" if feeds_b else ""
+    b_cols = "b.p1 AS click_b_1, b.p2 AS click_b_2" if feeds_b else "NULL AS click_b_1, NULL AS click_b_2"
+    return prefix + f""",
+six AS (SELECT unnest(range(0, 6)) AS k),
+imp_w AS (SELECT i.*, {_floor_sql('arrival_ts', 60, 'k')} AS window_start FROM imps_l i, six),
+a_w AS (SELECT c.*, {_floor_sql('arrival_ts', 60, 'k')} AS window_start FROM clicks_a c, six),
+imp_first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY window_start, sid, infoid
+              ORDER BY arrival_ts, seq, ad_index) AS rn FROM imp_w) WHERE rn = 1),
+a_last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY window_start, sid, infoid
+           ORDER BY arrival_ts DESC, seq DESC) AS rn FROM a_w) WHERE rn = 1){b_cte},
+sw0 AS (
+  SELECT i.window_start, i.sid, i.infoid, i.pos, i.slot, i.stime, i.imp_line, a.p1 AS click_a_1, a.p2 AS click_a_2, {b_cols}
+  FROM imp_first i LEFT JOIN a_last a USING (window_start, sid, infoid) {b_join}
+),
+sw AS (
+  SELECT *, imp_line || chr(1) || coalesce(click_a_1, '-') || chr(1) || coalesce(click_a_2, '-') || chr(1)
+    || coalesce(click_b_1, '-') || chr(1) || coalesce(click_b_2, '-') AS detail FROM sw0
+)
+"""
+
+
+def _slice_sql(rows: str) -> str:
+    """CTE `sl`: timed rows of `rows` with t, lo, hi, cutoff and in_head per window."""
+    return f""",
+timed AS (SELECT *, {_TIME_SQL} AS t FROM {rows} WHERE {_TIME_SQL} IS NOT NULL),
+bounds AS (SELECT window_start, min(t) AS lo, max(t) AS hi, min(t) + (max(t) - min(t)) // 10 AS cutoff
+           FROM timed GROUP BY window_start),
+sl AS (SELECT *, (t >= lo AND t <= cutoff) AS in_head FROM timed JOIN bounds USING (window_start))
+"""
+
+
+_LABEL = "strftime(window_end, '%Y_%m_%d_%H_%M_%S')"
+_TUMBLING_COLS = "window_start, window_end, sid, pos, slot, infoid, stime, click_a_1, click_a_2, detail"
+
+TUMBLING_ATTRIBUTION_JOB_SQL = _tumbling_sql(_MSG, 100) + f"SELECT {_TUMBLING_COLS} FROM tw"
+
+STREAM_CHECKPOINT_RESUME_SQL = TUMBLING_ATTRIBUTION_JOB_SQL
+
+BATCH_LABEL_SQL = _tumbling_sql(_MSG, 100) + f"""
+SELECT window_end, count(*) AS n_rows, {_LABEL} || '_' || count(*) AS label FROM tw GROUP BY window_end
+"""
+
+SINK_TEXT_BATCHES_SQL = _tumbling_sql(_MSG, 100) + f"""
+SELECT {_LABEL} || '_' || count(*) OVER (PARTITION BY window_end) AS folder, detail AS line FROM tw
+"""
+
+SINK_KAFKA_SQL = _tumbling_sql(_MSG, 100) + f"SELECT '{DETAIL_TOPIC}' AS topic, NULL::BLOB AS key, encode(detail) AS value FROM tw"
+
+STREAM_ADVERTISER_CTR_SQL = _tumbling_sql(_MSG, 300) + """
+SELECT window_start, aduserid, count(*) AS n_imp, count(click_a_1) AS n_clicked FROM tw GROUP BY window_start, aduserid
+"""
+
+TUMBLING_SLICE_JOB_SQL = _tumbling_sql(_MSG, 360) + _slice_sql("tw") + """
+SELECT window_start, sid, pos, slot, t, in_head, detail FROM sl
+"""
+
+SINK_KEYED_TEXT_SQL = _tumbling_sql(_MSG, 360) + _slice_sql("tw") + f"""
+SELECT {_LABEL} || '_' || lo || '_' || hi || '_' || cutoff AS folder, '(' || t || ',' || detail || ')' AS text FROM sl
+"""
+
+SLIDING_SLICE_JOB_SQL = _sliding_sql(_MSG, True) + _slice_sql("sw") + """
+SELECT window_start, sid, infoid, t, (click_a_1 IS NOT NULL OR click_b_1 IS NOT NULL) AS clicked, detail FROM sl WHERE in_head
+"""
+
+STREAM_HEAD_SLICE_SQL = _sliding_sql(_MSG, True) + _slice_sql("sw") + """,
+n AS (SELECT window_start, count(*) AS n_rows FROM sw GROUP BY window_start),
+s AS (SELECT window_start, any_value(lo) AS lo, any_value(hi) AS hi, any_value(cutoff) AS cutoff,
+        count(*) FILTER (WHERE in_head) AS slice_rows,
+        count(*) FILTER (WHERE in_head AND (click_a_1 IS NOT NULL OR click_b_1 IS NOT NULL)) AS slice_clicked
+      FROM sl GROUP BY window_start)
+SELECT window_start, n_rows, lo, hi, cutoff, slice_rows, slice_clicked FROM n LEFT JOIN s USING (window_start)
+"""
+
+STREAM_ATTRIBUTE_ONCE_SQL = _MSG + f""",
+imp_p AS (SELECT *, {_floor_sql('arrival_ts', 60)} AS pane_start FROM imps_l),
+imp_first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pane_start, sid, infoid
+              ORDER BY arrival_ts, seq, ad_index) AS rn FROM imp_p) WHERE rn = 1),
+a_c AS (SELECT * FROM (SELECT f.pane_start, f.sid, f.infoid, c.p1, c.p2, row_number() OVER (PARTITION BY f.pane_start, f.sid, f.infoid
+          ORDER BY c.arrival_ts DESC, c.seq DESC) AS rn
+        FROM imp_first f JOIN clicks_a c ON c.sid = f.sid AND c.infoid = f.infoid
+          AND c.arrival_ts >= f.pane_start AND c.arrival_ts < f.pane_start + INTERVAL 360 SECOND) WHERE rn = 1),
+b_c AS (SELECT * FROM (SELECT f.pane_start, f.sid, f.infoid, c.p1, c.p2, row_number() OVER (PARTITION BY f.pane_start, f.sid, f.infoid
+          ORDER BY c.arrival_ts DESC, c.seq DESC) AS rn
+        FROM imp_first f JOIN clicks_b c ON c.sid = f.sid AND c.infoid = f.infoid
+          AND c.arrival_ts >= f.pane_start AND c.arrival_ts < f.pane_start + INTERVAL 360 SECOND) WHERE rn = 1)
+SELECT f.pane_start, f.sid, f.infoid, f.pos, f.slot, a.p1 AS click_a_1, a.p2 AS click_a_2, b.p1 AS click_b_1, b.p2 AS click_b_2,
+  f.imp_line || chr(1) || coalesce(a.p1, '-') || chr(1) || coalesce(a.p2, '-') || chr(1) || coalesce(b.p1, '-') || chr(1)
+    || coalesce(b.p2, '-') AS detail
+FROM imp_first f LEFT JOIN a_c a USING (pane_start, sid, infoid) LEFT JOIN b_c b USING (pane_start, sid, infoid)
+"""
+
+CLICK_ONLY_STREAM_SQL = _MSG + f"""
+SELECT {_floor_sql('arrival_ts', 360)} AS window_start, source AS topic, partition, "offset", line_index,
+  f[13] AS sid, f[21] AS pos, f[22] AS slot, line
+FROM dec WHERE kind = 'click_a'
+"""
+
+STREAM_CLICKS_PER_WINDOW_SQL = _MSG + f"""
+SELECT {_floor_sql('arrival_ts', 60)} AS window_start, f[17] AS infoid, count(*) AS n_clicks, count(DISTINCT f[13]) AS n_sids
+FROM dec WHERE kind = 'click_a' GROUP BY 1, 2
+"""
+
+STREAM_MALFORMED_QUARANTINE_SQL = _MSG + """
+SELECT source AS topic, partition, "offset", line_index, arrival_ts AS timestamp, reason, line FROM dec WHERE reason IS NOT NULL
+"""
+
+SOURCE_KAFKA_TOPICS_SQL = """
+SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp, decode(value) AS text
+FROM feed_messages WHERE topic IN ('adlog.search', 'adlog.click')
+"""
+
+STREAM_LATE_RECORD_REPORT_SQL = """
+WITH msgs AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp FROM feed_messages),
+g AS (SELECT topic, partition, (epoch_us(max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(timestamp)) / 1e6 AS gap FROM msgs)
+SELECT topic, partition, count(*) AS n_records, count(*) FILTER (WHERE gap > 60) AS n_late,
+  coalesce(max(gap) FILTER (WHERE gap > 60), 0) AS max_behind_s
+FROM g GROUP BY topic, partition
+"""
+
+STREAM_DEDUP_CLICKS_SQL = _MSG + """,
+c AS (SELECT source AS topic, partition, "offset", line_index, arrival_ts AS timestamp, f[13] AS sid, f[21] AS pos, f[22] AS slot, line,
+        lag(arrival_ts) OVER (PARTITION BY f[13], f[21], f[22] ORDER BY arrival_ts, source, partition, "offset", line_index) AS prev
+      FROM dec WHERE kind = 'click_a')
+SELECT topic, partition, "offset", line_index, timestamp, sid, pos, slot, line FROM c
+WHERE prev IS NULL OR epoch_us(timestamp) - epoch_us(prev) > 600000000
+"""
+
+STREAM_TUMBLING_ATTRIBUTION_SQL = _tumbling_sql(_LOG, 100) + """
+SELECT window_start, sid, pos, slot, infoid, click_a_1, click_a_2, detail FROM tw
+"""
+
+STREAM_SLIDING_ATTRIBUTION_SQL = _sliding_sql(_LOG, False) + """
+SELECT window_start, sid, infoid, pos, slot, click_a_1, click_a_2, detail FROM sw
+"""
+
+SOURCE_LINE_STREAM_SQL = _LOG + f"""
+SELECT {_floor_sql('arrival_ts', 60)} AS pane_start, kind, count(*) AS n FROM dec GROUP BY 1, 2
+"""
+
+_TOKEN_WINDOWS = _TOK + f""",
+tw AS (SELECT t.*, k AS pane_index, {_floor_sql('arrival_ts', 1, 'k')} AS window_start
+       FROM tagged t, (SELECT unnest(range(0, 12)) AS k))
+"""
+
+TOKEN_WINDOW_JOB_SQL = _TOKEN_WINDOWS + """
+SELECT window_start, window_start + INTERVAL 12 SECOND AS window_end, key, count(*)::INTEGER AS n,
+  string_agg(value, '??' ORDER BY arrival_ts, seq, token_index) AS joined
+FROM tw GROUP BY window_start, key
+"""
+
+STREAM_SLIDING_REDUCE_SQL = _TOKEN_WINDOWS + """
+SELECT window_start, key, count(*) AS n, count(*) FILTER (WHERE starts_with(token, '#')) AS n_pre FROM tw GROUP BY window_start, key
+"""
+
+STREAM_WINDOW_ROWS_SQL = _TOKEN_WINDOWS + """
+SELECT window_start, seq, token_index, pane_index::INTEGER AS pane_index, key, value FROM tw
+"""
+
+STREAM_DELAYED_REDUCE_SQL = _TOK + f"""
+SELECT {_floor_sql('arrival_ts', 1)} AS pane_start, {_floor_sql('arrival_ts', 1)} + INTERVAL 12 SECOND AS emit_at, key,
+  string_agg(value, '??' ORDER BY arrival_ts, seq, token_index) AS joined
+FROM tagged GROUP BY 1, 2, 3
+"""
