@@ -27,7 +27,9 @@ def parse_ad_list(text: Column | str) -> Column:
     """
     t = col_(text)
     parsed = F.from_json(t, AD_MAP_LIST)
-    bracketed = F.coalesce(F.regexp_like(t, F.lit("^\\s*\\[[\\s\\S]*\\]\\s*$")), F.lit(False))
+    bracketed = F.coalesce(
+        F.regexp_like(t, F.lit("^\\s*\\[")) & F.regexp_like(t, F.lit("\\]\\s*$")), F.lit(False)
+    )
     return F.when(bracketed, parsed)
 
 

@@ -19,10 +19,21 @@ from adtrail.functions.fields import field, join_fields, kind_of, payload, split
 IMPRESSION_ATTRS = ("sid", "stime", "infoid", "pos", "slot", "adtype", "aduserid", "price", "bid")
 
 
+def materialize(df: DataFrame, name: str, expr) -> DataFrame:
+    """Add column `name` = `expr`, evaluated exactly once per row.
+
+    A one-element explode produces the column, so later filters on it cannot be pushed
+    below and re-evaluate the expression: the optimizer otherwise inlines a column's
+    expression into every predicate that uses it, which for a split line or a parsed
+    JSON list repeats the costliest work of the decoder.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Add fields (array), n_fields and kind (by field count alone)."""
     return (
-        lines.withColumn("fields", split_fields("line"))
+        materialize(lines, "fields", split_fields("line"))
         .withColumn("n_fields", F.size("fields").cast("int"))
         .withColumn("kind", kind_of("n_fields"))
     )
@@ -33,10 +44,11 @@ def decode(lines: DataFrame) -> DataFrame:
 
     Adds `ads` (array<map<string,string>> for searches whose list parses, else NULL) and
     `reason` (NULL for lines that decode; field_count, bad_json or missing_ad_key).
+    The list is parsed once per line.
     """
     df = classify(lines)
-    df = df.withColumn(
-        "ads", F.when(F.col("kind") == L.KIND_SEARCH, J.parse_ad_list(field("fields", L.SEARCH_AD_LIST)))
+    df = materialize(
+        df, "ads", F.when(F.col("kind") == L.KIND_SEARCH, J.parse_ad_list(field("fields", L.SEARCH_AD_LIST)))
     )
     return df.withColumn("reason", J.ad_list_reason("n_fields", "ads"))
 
@@ -61,14 +73,16 @@ def impressions(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     impression's 34 fields joined by the separator.
     """
     s = valid_searches(decoded)
+    # posexplode_outer adds no inferred filter on the list (which would re-evaluate it
+    # below the explode); empty lists give one NULL row, dropped here.
     exploded = s.select(
         *keep,
         field("fields", L.SEARCH_SID).alias("sid"),
         field("fields", L.SEARCH_STIME).alias("stime"),
         F.slice("fields", 1, L.N_SEARCH_CARRIED).alias("search_fields"),
-        F.posexplode("ad_list").alias("ad_index", "ad"),
+        F.posexplode_outer("ad_list").alias("ad_index", "ad"),
     )
-    exploded = exploded.filter(F.col("ad.slot") != F.lit(""))
+    exploded = exploded.filter(F.col("ad").isNotNull() & (F.col("ad.slot") != F.lit("")))
     ad_cols = [F.col("ad")[k].alias(k) for k in L.AD_KEYS]
     imp_line = F.concat_ws(
         L.SEP, F.array_join("search_fields", L.SEP), *[F.col("ad")[k] for k in L.AD_KEYS]

@@ -20,9 +20,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than cores over all cores.
+
+    Decoding is CPU-bound (splitting lines, parsing JSON); a small table stored in a
+    few row groups would otherwise be decoded by a few tasks.  A large input already
+    has at least as many splits as cores and is left as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log-line table with its order column."""
-    return S.with_log_order(S.read_log_lines(spark, table_path(data_dir, "log_lines")))
+    return S.with_log_order(spread(S.read_log_lines(spark, table_path(data_dir, "log_lines"))))
 
 
 def decoded_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def test_json_array_size(spark):
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.text(alphabet=st.characters(blacklist_characters=SEP + "-"), max_size=6), min_size=34, max_size=34))
+@given(st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters=SEP + "-"), max_size=6),
+                min_size=34, max_size=34))
 def test_detail_line_round_trip(spark, fields):
     from adtrail.operators.decode import encode_detail
 
