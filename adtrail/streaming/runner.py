@@ -6,9 +6,10 @@ key).agg(...) in update mode -> foreachBatch.  The batch function
 1. writes the micro-batch's updated rows to its own epoch folder of a result store
    (overwrite, so a micro-batch replayed after a failure rewrites the same folder and
    the store stays exactly-once);
-2. hands every window that has closed - its end is behind the watermark, so no accepted
-   record can change it - to an `emit` callback once (file folders, a topic), recording
-   the emitted windows in the store so a restarted query does not emit them again.
+2. hands the windows that closed in this micro-batch - their end passed the watermark,
+   so no accepted record can change them - to an `emit` callback (file folders, a topic).
+   The watermark of every epoch is recorded, so a replayed or restarted micro-batch
+   emits the same range of windows again, overwriting the same outputs.
 
 The complete result is the latest row per (window, key) across epochs.  A bounded
 replay calls `finish()` after its last micro-batch to emit the windows still open.
@@ -29,6 +30,8 @@ from pyspark.sql.utils import AnalysisException
 
 EPOCH = "_epoch"
 MAX_TS = "_max_ts"
+HOUR = "_end_hour"
+FINAL_EPOCH = 1 << 40  # epoch number under which finish() writes its outputs
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -95,15 +98,28 @@ class StreamRun:
         self.lateness_us = allowed_lateness_s * 1_000_000
         self.emit = emit
         self.store = f"{run_dir}/store"
-        self.emitted_log = f"{run_dir}/emitted"
         self.progress = f"{run_dir}/progress"
         self.checkpoint = f"{run_dir}/checkpoint"
 
     # ---- result store -------------------------------------------------------------
     def _write_epoch(self, df: DataFrame, epoch: int) -> None:
-        df.withColumn(EPOCH, F.lit(epoch).cast("bigint")).write.mode("overwrite").parquet(
-            f"{self.store}/{EPOCH}={epoch}"
-        )
+        """Write the micro-batch's rows as epoch `epoch`; a replay replaces exactly them.
+
+        Windowed results are partitioned by the hour of their window end, so emitting
+        the windows that close reads only the hours that close.
+        """
+        out = df.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
+        parts = [EPOCH]
+        if self.window_end is not None:
+            out = out.withColumn(HOUR, F.floor(F.unix_seconds(self.window_end) / 3600).cast("bigint"))
+            parts = [HOUR, EPOCH]
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(self.store))
+
+    def _compact(self, df: DataFrame) -> DataFrame:
+        df = df.drop(HOUR) if HOUR in df.columns else df
+        df = latest_per_key(df, self.key) if self.key else df.drop(EPOCH)
+        return df.drop(MAX_TS) if MAX_TS in df.columns else df
 
     def result(self, schema_of: DataFrame | None = None) -> DataFrame:
         """The complete result: the latest row per key (or every row in append mode)."""
@@ -112,59 +128,48 @@ class StreamRun:
             if schema_of is None:
                 raise RuntimeError("the stream produced no micro-batch")
             return self.spark.createDataFrame([], schema_of.schema).drop(MAX_TS)
-        if self.key:
-            df = latest_per_key(df, self.key)
-        else:
-            df = df.drop(EPOCH)
-        return df.drop(MAX_TS) if MAX_TS in df.columns else df
+        return self._compact(df)
 
     # ---- closing windows ----------------------------------------------------------
-    def _max_event_us(self, batch: DataFrame, epoch: int) -> int | None:
-        """Greatest event time seen so far, kept as one small row per epoch."""
-        if MAX_TS in batch.columns:
-            m = batch.agg(F.max(F.unix_micros(MAX_TS))).first()[0]
-            if m is not None:
-                self.spark.createDataFrame([(epoch, m)], "e bigint, m bigint").write.mode("overwrite").parquet(
-                    f"{self.progress}/e={epoch}"
-                )
+    def _progress_before(self, epoch: int) -> tuple[int | None, int | None]:
+        """(greatest event time, last emitted watermark) recorded by epochs before `epoch`."""
         prog = _read_parquet_or_none(self.spark, self.progress)
         if prog is None:
-            return None
-        return prog.agg(F.max("m")).first()[0]
+            return None, None
+        row = prog.filter(F.col("e") < epoch).agg(F.max("m"), F.max("wm")).first()
+        return row[0], row[1]
 
-    def _emitted_windows(self) -> DataFrame | None:
-        return _read_parquet_or_none(self.spark, self.emitted_log)
-
-    def _emit_closed(self, epoch: int, watermark_us: int | None) -> None:
-        if self.emit is None or self.window_end is None:
-            return
+    def _emit_range(self, epoch: int, lo_us: int | None, hi_us: int | None) -> None:
+        """Emit the windows whose end lies in (lo_us, hi_us] (open bounds when None)."""
         raw = _read_parquet_or_none(self.spark, self.store)
         if raw is None:
             return
-        if watermark_us is not None:
-            raw = raw.filter(F.unix_micros(self.window_end) <= F.lit(watermark_us))
-        done = self._emitted_windows()
-        if done is not None:
-            raw = raw.join(done.select(self.window_end).distinct(), self.window_end, "left_anti")
-        rows = latest_per_key(raw, self.key) if self.key else raw.drop(EPOCH)
-        rows = rows.drop(MAX_TS) if MAX_TS in rows.columns else rows
-        rows = rows.persist()
-        try:
-            if rows.isEmpty():
-                return
-            self.emit(rows, epoch)
-            rows.select(self.window_end).distinct().write.mode("overwrite").parquet(
-                f"{self.emitted_log}/e={epoch}"
-            )
-        finally:
-            rows.unpersist()
+        end_us = F.unix_micros(self.window_end)
+        if lo_us is not None:
+            raw = raw.filter((F.col(HOUR) >= lo_us // 3_600_000_000) & (end_us > F.lit(lo_us)))
+        if hi_us is not None:
+            raw = raw.filter((F.col(HOUR) <= hi_us // 3_600_000_000) & (end_us <= F.lit(hi_us)))
+        # The emit callback computes the rows once for all its sinks (see sinks.fanout).
+        self.emit(self._compact(raw), epoch)
 
     def _batch(self, df: DataFrame, epoch: int) -> None:
         self._write_epoch(df, epoch)
-        if self.emit is not None and self.window_end is not None:
-            m = self._max_event_us(df, epoch)
-            if m is not None:
-                self._emit_closed(epoch, m - self.lateness_us)
+        if self.emit is None or self.window_end is None:
+            return
+        # Read back from the epoch just written: an action on the micro-batch DataFrame
+        # itself would run the stateful plan again.
+        written = self.spark.read.parquet(self.store).filter(F.col(EPOCH) == epoch)
+        m_batch = written.agg(F.max(F.unix_micros(MAX_TS))).first()[0] if MAX_TS in written.columns else None
+        m_prev, wm_prev = self._progress_before(epoch)
+        seen = [x for x in (m_batch, m_prev) if x is not None]
+        if not seen:
+            return
+        m = max(seen)
+        wm = m - self.lateness_us
+        if wm_prev is None or wm > wm_prev:
+            self._emit_range(epoch, wm_prev, wm)
+        self.spark.createDataFrame([(epoch, m, max(wm, wm_prev or wm))], "e bigint, m bigint, wm bigint").write.mode(
+            "overwrite").parquet(f"{self.progress}/e={epoch}")
 
     # ---- running ------------------------------------------------------------------
     def start(self, stream_df: DataFrame, available_now: bool = True, processing_time: str | None = None):
@@ -186,8 +191,11 @@ class StreamRun:
         return self
 
     def finish(self) -> None:
-        """Emit every window not yet emitted: the input is known to be complete."""
-        self._emit_closed(epoch=1 << 40, watermark_us=None)
+        """Emit every window the watermark has not closed: the input is complete."""
+        if self.emit is None or self.window_end is None:
+            return
+        _, wm_prev = self._progress_before(1 << 62)
+        self._emit_range(FINAL_EPOCH, wm_prev, None)
 
     def emitted_rows(self) -> DataFrame | None:
         """Rows handed to `emit`, recorded by the emit callbacks under run_dir/emitted_rows."""

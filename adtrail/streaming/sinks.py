@@ -33,9 +33,13 @@ def labelled_by_window(rows: DataFrame, window_end: str = "window_end", *extra:
 
 
 def write_window_folders(rows: DataFrame, out_dir: str, text: str = "detail", label: str = "label") -> None:
-    """Write each window's lines as text into its own folder `<out_dir>/label=<label>/`."""
+    """Write each window's lines as text into its own folder `<out_dir>/label=<label>/`.
+
+    Rows are first gathered by label, so each window is one file written by one task.
+    """
     (
         rows.select(F.col(label).alias("label"), F.col(text).alias("value"))
+        .repartition("label")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("label")
