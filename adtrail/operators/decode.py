@@ -119,34 +119,63 @@ def click_b_records(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
+RECORD_FIELDS = ("kind", "ad_index", "sid", "pos", "slot", "infoid", "stime", "adtype", "aduserid", "price", "bid",
+                 "imp_line", "p1", "p2")
+
+
+def _record(**values) -> "F.Column":
+    null_s = F.lit(None).cast("string")
+    cols = []
+    for name in RECORD_FIELDS:
+        v = values.get(name)
+        if v is None:
+            v = F.lit(None).cast("int") if name == "ad_index" else null_s
+        cols.append(v.alias(name))
+    return F.struct(*cols)
+
+
 def keyed_records(decoded: DataFrame, keep: tuple[str, ...] = (), feeds: tuple[str, ...] = (L.KIND_CLICK_A,)) -> DataFrame:
     """Impressions and clicks of the chosen feeds in one frame, ready for attribution.
 
+    Every line turns into an array of records - the impressions of a valid search, the
+    single record of a click line, nothing for other lines - and one explode yields
+    them, so the input is read once for all record kinds.
+
     Columns: keep..., kind, ad_index (NULL for clicks), sid, pos, slot, infoid, and the
     impression attributes stime, adtype, aduserid, price, bid and imp_line (NULL for
     clicks), p1 and p2 (NULL for impressions).
     """
-    null_s = F.lit(None).cast("string")
-    imp = impressions(decoded, keep).select(
-        *keep, F.lit(L.KIND_IMPRESSION).alias("kind"), "ad_index", "sid", "pos", "slot", "infoid",
-        "stime", "adtype", "aduserid", "price", "bid", "imp_line", null_s.alias("p1"), null_s.alias("p2"),
+    kind = F.col("kind")
+    valid_search = (kind == L.KIND_SEARCH) & F.col("reason").isNull()
+    sid = field("fields", L.SEARCH_SID)
+    stime = field("fields", L.SEARCH_STIME)
+    carried = F.array_join(F.slice("fields", 1, L.N_SEARCH_CARRIED), L.SEP)
+    imps = F.filter(
+        F.transform(
+            J.ad_structs("ads"),
+            lambda ad, i: _record(
+                kind=F.lit(L.KIND_IMPRESSION), ad_index=i, sid=sid, pos=ad["pos"], slot=ad["slot"],
+                infoid=ad["infoid"], stime=stime, adtype=ad["adtype"], aduserid=ad["aduserid"], price=ad["price"],
+                bid=ad["bid"], imp_line=F.concat_ws(L.SEP, carried, *[ad[k] for k in L.AD_KEYS]),
+            ),
+        ),
+        lambda r: r["slot"] != F.lit(""),
     )
-    parts = [imp]
-    for kind, fn in ((L.KIND_CLICK_A, click_a_records), (L.KIND_CLICK_B, click_b_records)):
-        if kind not in feeds:
-            continue
-        c = fn(decoded, keep)
-        parts.append(
-            c.select(
-                *keep, F.lit(kind).alias("kind"), F.lit(None).cast("int").alias("ad_index"), "sid", "pos", "slot",
-                "infoid", *[null_s.alias(a) for a in ("stime", "adtype", "aduserid", "price", "bid", "imp_line")],
-                "p1", "p2",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_line = F.when(valid_search, imps)
+    if L.KIND_CLICK_A in feeds:
+        per_line = per_line.when(kind == L.KIND_CLICK_A, F.array(_record(
+            kind=F.lit(L.KIND_CLICK_A), sid=field("fields", L.CLICK_A_SID), pos=field("fields", L.CLICK_A_POS),
+            slot=field("fields", L.CLICK_A_SLOT), infoid=field("fields", L.CLICK_A_INFOID),
+            p1=payload("fields", L.CLICK_A_PAYLOAD_1), p2=payload("fields", L.CLICK_A_PAYLOAD_2),
+        )))
+    if L.KIND_CLICK_B in feeds:
+        per_line = per_line.when(kind == L.KIND_CLICK_B, F.array(_record(
+            kind=F.lit(L.KIND_CLICK_B), sid=field("fields", L.CLICK_B_SID), infoid=field("fields", L.CLICK_B_INFOID),
+            p1=payload("fields", L.CLICK_B_PAYLOAD_1), p2=payload("fields", L.CLICK_B_PAYLOAD_2),
+        )))
+    wanted = (kind == L.KIND_SEARCH) | kind.isin(*feeds)
+    out = decoded.filter(wanted).select(*keep, F.explode(per_line).alias("_r"))
+    return out.select(*keep, *[F.col("_r")[c].alias(c) for c in RECORD_FIELDS])
 
 
 def encode_detail(imp_line, a1, a2, b1, b2):

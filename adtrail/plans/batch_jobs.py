@@ -30,6 +30,26 @@ def batch_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def attribute_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions left-joined to their latest click A on (sid, pos, slot), one row per key."""
+    return batch_attribution_job(spark, data_dir)
+
+
+def run_batch_attribution_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The batch job end to end: attribute the whole log set, write the detail lines as
+    text under `out_dir/detail`, and return the smallest and largest search time of the
+    written rows (one row: n_timed, lo, hi).
+
+    The detail rows are written first and the bounds computed from the written files,
+    so the attribution runs once.
+    """
+    rows = batch_attribution_job(spark, data_dir)
+    rows.select("stime", "detail").write.mode("overwrite").parquet(f"{out_dir}/rows")
+    written = spark.read.parquet(f"{out_dir}/rows")
+    written.select("detail").write.mode("overwrite").text(f"{out_dir}/detail")
+    return time_bounds(timed(written))
+
+
 def time_bounds(rows: DataFrame, t: str = "t") -> DataFrame:
     """One row: n_timed, lo, hi of a time column (numbers, not text)."""
     return rows.agg(
@@ -65,6 +85,10 @@ def attribute_two_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL over log_lines (DuckDB dialect).
+ATTRIBUTE_BY_SLOT_SQL = L_SQL.SLOT_ATTRIBUTION_SQL + """
+SELECT sid, pos, slot, infoid, stime, click_a_1, click_a_2, detail FROM slot_attr
+"""
+
 BATCH_ATTRIBUTION_SQL = L_SQL.SLOT_ATTRIBUTION_SQL + """
 SELECT sid, pos, slot, infoid, stime, click_a_1, click_a_2, detail FROM slot_attr
 """

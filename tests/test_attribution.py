@@ -106,3 +106,21 @@ def test_orphans_and_rejections(log):
     orphans = {r.seq for r in A.orphan_clicks(clicks, D.impressions(log)).collect()}
     assert orphans == {6, 10}
     assert {(r.seq, r.reason) for r in D.rejected(log).collect()} == {(8, "field_count")}
+
+
+def test_batch_job_writes_detail_lines_and_bounds(spark, tmp_path):
+    import os
+
+    from conftest import sf_dir
+    from adtrail.plans.batch_jobs import batch_attribution_job, run_batch_attribution_job
+
+    data = sf_dir("sf0.001")
+    bounds = run_batch_attribution_job(spark, data, str(tmp_path / "job")).first()
+    rows = batch_attribution_job(spark, data)
+    lines = spark.read.text(str(tmp_path / "job" / "detail"))
+    assert lines.count() == rows.count()
+    assert all(r.value.count(SEP) == 37 for r in lines.collect())
+    t = rows.select(F.trim("stime").try_cast("long").alias("t")).filter("t is not null").agg(
+        F.count("t"), F.min("t"), F.max("t")).first()
+    assert (bounds.n_timed, bounds.lo, bounds.hi) == tuple(t)
+    assert os.path.isdir(tmp_path / "job" / "detail")

@@ -21,6 +21,7 @@ BATCH = {
     "split_payload_lines": (records.split_payload_lines, records.SPLIT_PAYLOAD_LINES_SQL),
     "union_streams": (records.union_streams, records.UNION_STREAMS_SQL),
     "batch_attribution_job": (batch_jobs.batch_attribution_job, batch_jobs.BATCH_ATTRIBUTION_SQL),
+    "attribute_by_slot": (batch_jobs.attribute_by_slot, batch_jobs.ATTRIBUTE_BY_SLOT_SQL),
     "attribute_by_item": (batch_jobs.attribute_by_item, batch_jobs.ATTRIBUTE_BY_ITEM_SQL),
     "attribute_two_feeds": (batch_jobs.attribute_two_feeds, batch_jobs.ATTRIBUTE_TWO_FEEDS_SQL),
     "drop_orphan_clicks": (keyed_jobs.drop_orphan_clicks, keyed_jobs.DROP_ORPHAN_CLICKS_SQL),
