@@ -52,12 +52,16 @@ def _misra_gries(k: int):
 
     def summarize(batches):
         summary = pd.Series(dtype="int64")
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             summary = summary.add(pdf["key"].value_counts(), fill_value=0)
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"key": summary.index.astype(str), "count": summary.values.astype("int64")})
+        # One extra row with a NULL key carries the partition's row count.
+        yield pd.DataFrame({"key": [*summary.index.astype(str), None],
+                            "count": [*summary.values.astype("int64"), rows]})
 
     return summarize
 
@@ -72,9 +76,10 @@ def heavy_hitters(keys: DataFrame, phi: float, k: int) -> DataFrame:
     # Summed per-partition summaries keep every estimate within N / (k + 1) below the
     # true count, as each partition's decrements total at most its rows / (k + 1).
     merged = partial.groupBy("key").agg(F.sum("count").alias("est"))
-    n = keys.agg(F.count("*").alias("n")).withColumn("_j", F.lit(1))
+    # N is the sum of the partitions' row counts (the NULL-key rows): one pass over keys.
+    n = merged.filter(F.col("key").isNull()).select(F.col("est").alias("n"), F.lit(1).alias("_j"))
     # n is one row: a broadcast join of one row attaches it to every candidate.
-    scored = merged.withColumn("_j", F.lit(1)).join(F.broadcast(n), "_j")
+    scored = merged.filter(F.col("key").isNotNull()).withColumn("_j", F.lit(1)).join(F.broadcast(n), "_j")
     threshold = F.col("n") * phi - F.col("n") / (k + 1)
     return scored.filter(F.col("est") >= threshold).select("key", "est")
 

@@ -74,13 +74,19 @@ def flatten_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         field("fields", L.SEARCH_SID).alias("sid"),
         F.transform(F.filter("ad_list", lambda a: a["slot"] != F.lit("")), lambda a: a["infoid"]).alias("items"),
     ).dropDuplicates(["seq"])
-    counts = searches.groupBy("sid").agg(F.count("*").alias("n_searches"))
-    lists = K.ordered_list(
-        searches.filter(F.col("items").isNotNull()), ("sid",), F.col("ord"), F.col("items"),
-        bucket=floor_time("arrival_ts", 3600), out="_lists",
-    ).select("sid", F.flatten("_lists").alias("items"))
-    return counts.join(lists, "sid", "left").select(
-        "sid", "n_searches", F.coalesce("items", F.array().cast("array<string>")).alias("items")
+    # Per (sid, hour): the count of searches and the sorted lists of the readable ones;
+    # then per sid: the counts summed and the hour lists concatenated in hour order.
+    per_hour = searches.groupBy("sid", floor_time("arrival_ts", 3600).alias("_b")).agg(
+        F.count("*").alias("_n"),
+        F.array_sort(F.collect_list(F.when(F.col("items").isNotNull(), F.struct("ord", "items")))).alias("_l"),
+    )
+    per_hour = per_hour.select("sid", "_b", "_n", F.flatten(F.transform("_l", lambda x: x["items"])).alias("_items"))
+    per_sid = per_hour.groupBy("sid").agg(
+        F.sum("_n").cast("bigint").alias("n_searches"),
+        F.array_sort(F.collect_list(F.struct(F.col("_b").alias("b"), F.col("_items").alias("l")))).alias("_p"),
+    )
+    return per_sid.select(
+        "sid", "n_searches", F.flatten(F.transform("_p", lambda x: x["l"])).alias("items")
     )
 
 

@@ -181,8 +181,8 @@ def click_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             cond = cond & (delay < hi)
         bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
     g = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n"))
-    total = rows.agg(F.count("*").alias("_total"))
-    return with_total(g, total).select("bucket", "n", (F.col("n") / F.col("_total")).alias("share"))
+    # The share is taken over the bucket counts themselves (at most five rows).
+    return g.select("bucket", "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
 
 
 def _unique_click_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +260,8 @@ def hot_key_report(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
         F.count("*").alias("n_records"), F.count_if(F.col("kind") == L.KIND_SEARCH).alias("n_searches")
     )
     top = g.orderBy(F.col("n_records").desc(), F.col("sid").asc()).limit(k)
-    total = recs.agg(F.count("*").alias("_total"))
+    # The total comes from the per-sid counts, so the shuffle feeding them is reused.
+    total = g.agg(F.sum("n_records").alias("_total"))
     return with_total(top, total).select(
         "sid", "n_records", "n_searches", (F.col("n_records") / F.col("_total")).alias("share")
     )
