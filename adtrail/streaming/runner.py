@@ -31,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 EPOCH = "_epoch"
 MAX_TS = "_max_ts"
 HOUR = "_end_hour"
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 FINAL_EPOCH = 1 << 40  # epoch number under which finish() writes its outputs
 
 
@@ -178,8 +179,21 @@ class StreamRun:
             .foreachBatch(self._batch)
             .option("checkpointLocation", self.checkpoint)
         )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
-        return w.start()
+        if not available_now:
+            return w.trigger(processingTime=processing_time or "10 seconds").start()
+        # A bounded replay needs no extra micro-batch when only the watermark moves: this
+        # runner emits closed windows itself and finish() flushes the rest.  The query
+        # keeps the setting it started with, so the session's own value is restored.
+        conf = self.spark.conf
+        prev = conf.get(NO_DATA_BATCHES, None)
+        conf.set(NO_DATA_BATCHES, "false")
+        try:
+            return w.trigger(availableNow=True).start()
+        finally:
+            if prev is None:
+                conf.unset(NO_DATA_BATCHES)
+            else:
+                conf.set(NO_DATA_BATCHES, prev)
 
     def run(self, stream_df: DataFrame, finish: bool = True) -> "StreamRun":
         """Process everything available now; with finish=True the input is complete and
