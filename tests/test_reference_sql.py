@@ -104,6 +104,13 @@ def test_batch_query_matches_reference_sql_on_odd_rows(spark, name):
     _check(spark, fn, sql, sf_dir("odd"))
 
 
+@pytest.mark.parametrize("name", ["tumbling_attribution_job", "stream_dedup_clicks", "click_only_stream",
+                                  "stream_malformed_quarantine"])
+def test_stream_job_matches_reference_sql_on_odd_rows(spark, name):
+    fn, sql = STREAMS[name]
+    _check(spark, fn, sql, sf_dir("odd"))
+
+
 @pytest.mark.parametrize("name", sorted(STREAMS))
 def test_stream_job_matches_reference_sql(spark, name):
     fn, sql = STREAMS[name]
