@@ -41,12 +41,13 @@ def run_batch_attribution_job(spark: SparkSession, data_dir: str, out_dir: str)
     written rows (one row: n_timed, lo, hi).
 
     The detail rows are written first and the bounds computed from the written files,
-    so the attribution runs once.
+    so the attribution runs once.  `out_dir` must not exist yet: the job never replaces
+    files it did not write in this run.
     """
     rows = batch_attribution_job(spark, data_dir)
-    rows.select("stime", "detail").write.mode("overwrite").parquet(f"{out_dir}/rows")
+    rows.select("stime", "detail").write.mode("errorifexists").parquet(f"{out_dir}/rows")
     written = spark.read.parquet(f"{out_dir}/rows")
-    written.select("detail").write.mode("overwrite").text(f"{out_dir}/detail")
+    written.select("detail").write.mode("errorifexists").text(f"{out_dir}/detail")
     return time_bounds(timed(written))
 
 

@@ -422,3 +422,67 @@ SELECT d.f[6] AS sid, count(*) AS n_searches, sum((SELECT count(*) FROM imps i W
   min(d.arrival_ts) AS first_ts, max(d.arrival_ts) AS last_ts
 FROM dec d WHERE d.kind = 'search' GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+def window_click_loss(spark: SparkSession, data_dir: str, sizes_s: tuple[int, ...] = (100, 360)) -> DataFrame:
+    """How many clicked impression keys a tumbling-window attribution loses, per window size.
+
+    For every (sid, pos, slot) with an impression: clicked_whole when any click A record of
+    the key exists in the whole log set; clicked_in_window when one exists in the window of
+    the key's earliest impression.  A key is lost when it is clicked in the whole set but
+    not in that window (its click came a window later, or earlier).  Two aggregations per
+    size, no join: per (key, window) the first impression and the click count, then per
+    key the window of the first impression.
+    """
+    from adtrail.plans.logs import log_keyed_records
+
+    recs = log_keyed_records(spark, data_dir, feeds=(L.KIND_CLICK_A,)).select(
+        *A.SLOT_KEY, "kind", "arrival_ts", "ord", "ad_index")
+    is_imp = F.col("kind") == L.KIND_IMPRESSION
+    parts = []
+    for size in sizes_s:
+        per_window = recs.groupBy(*A.SLOT_KEY, floor_time("arrival_ts", size).alias("w")).agg(
+            F.min(F.when(is_imp, F.struct("ord", "ad_index"))).alias("first_imp"),
+            F.count_if(F.col("kind") == L.KIND_CLICK_A).alias("n_click"),
+        )
+        per_key = per_window.groupBy(*A.SLOT_KEY).agg(
+            F.min("first_imp").alias("first_imp"),
+            F.min_by(F.col("n_click") > 0, F.col("first_imp")).alias("clicked_in_window"),
+            (F.sum("n_click") > 0).alias("clicked_whole"),
+        ).filter(F.col("first_imp").isNotNull())
+        parts.append(per_key.agg(
+            F.lit(size).alias("window_s"),
+            F.count("*").alias("n_keys"),
+            F.count_if("clicked_whole").alias("n_clicked_whole"),
+            F.count_if("clicked_in_window").alias("n_clicked_in_window"),
+            F.count_if(F.col("clicked_whole") & ~F.col("clicked_in_window")).alias("n_lost"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("lost_share", (F.col("n_lost") / F.col("n_clicked_whole")).cast("double"))
+
+
+WINDOW_CLICK_LOSS_SQL = _P + """,
+recs AS (
+  SELECT sid, pos, slot, 'impression' AS kind, arrival_ts, seq, ad_index FROM imps
+  UNION ALL SELECT sid, pos, slot, 'click_a', arrival_ts, seq, NULL FROM clicks_a
+),
+sizes AS (SELECT unnest([100, 360]) AS s),
+first_imp AS (
+  SELECT s, sid, pos, slot, arg_min(epoch_us(arrival_ts) // (s * 1000000), (arrival_ts, seq, ad_index)) AS w
+  FROM recs, sizes WHERE kind = 'impression' GROUP BY s, sid, pos, slot
+),
+per_key AS (
+  SELECT f.s, f.sid, f.pos, f.slot,
+    EXISTS (SELECT 1 FROM clicks_a c WHERE c.sid = f.sid AND c.pos = f.pos AND c.slot = f.slot) AS clicked_whole,
+    EXISTS (SELECT 1 FROM clicks_a c WHERE c.sid = f.sid AND c.pos = f.pos AND c.slot = f.slot
+            AND epoch_us(c.arrival_ts) // (f.s * 1000000) = f.w) AS clicked_in_window
+  FROM first_imp f
+)
+SELECT s AS window_s, count(*) AS n_keys, count(*) FILTER (WHERE clicked_whole) AS n_clicked_whole,
+  count(*) FILTER (WHERE clicked_in_window) AS n_clicked_in_window,
+  count(*) FILTER (WHERE clicked_whole AND NOT clicked_in_window) AS n_lost,
+  (count(*) FILTER (WHERE clicked_whole AND NOT clicked_in_window)) / (count(*) FILTER (WHERE clicked_whole)) AS lost_share
+FROM per_key GROUP BY s
+"""

@@ -55,6 +55,7 @@ BATCH = {
     "ads_per_search_histogram": (reports.ads_per_search_histogram, reports.ADS_PER_SEARCH_HISTOGRAM_SQL),
     "late_search_report": (reports.late_search_report, reports.LATE_SEARCH_REPORT_SQL),
     "sid_collision_report": (reports.sid_collision_report, reports.SID_COLLISION_REPORT_SQL),
+    "window_click_loss": (reports.window_click_loss, reports.WINDOW_CLICK_LOSS_SQL),
 }
 
 STREAMS = {
