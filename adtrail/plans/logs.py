@@ -27,8 +27,12 @@ def spread(df: DataFrame) -> DataFrame:
     few row groups would otherwise be decoded by a few tasks.  A large input already
     has at least as many splits as cores and is left as it is, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a Spark Connect session exposes neither; leave the input as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -430,36 +430,34 @@ def window_click_loss(spark: SparkSession, data_dir: str, sizes_s: tuple[int, ..
     For every (sid, pos, slot) with an impression: clicked_whole when any click A record of
     the key exists in the whole log set; clicked_in_window when one exists in the window of
     the key's earliest impression.  A key is lost when it is clicked in the whole set but
-    not in that window (its click came a window later, or earlier).  Two aggregations per
-    size, no join: per (key, window) the first impression and the click count, then per
-    key the window of the first impression.
+    not in that window (its click came a window later, or earlier).  One pass for all
+    sizes and no join: per (size, key, window) the first impression and the click count,
+    then per (size, key) the window of the first impression.
     """
     from adtrail.plans.logs import log_keyed_records
 
     recs = log_keyed_records(spark, data_dir, feeds=(L.KIND_CLICK_A,)).select(
         *A.SLOT_KEY, "kind", "arrival_ts", "ord", "ad_index")
+    # Every record once per window size: one pass over the input for all sizes.
+    recs = recs.select("*", F.explode(F.array(*[F.lit(s) for s in sizes_s])).alias("window_s"))
+    us = F.unix_micros("arrival_ts")
+    window = us - F.pmod(us, F.col("window_s") * F.lit(1_000_000))
     is_imp = F.col("kind") == L.KIND_IMPRESSION
-    parts = []
-    for size in sizes_s:
-        per_window = recs.groupBy(*A.SLOT_KEY, floor_time("arrival_ts", size).alias("w")).agg(
-            F.min(F.when(is_imp, F.struct("ord", "ad_index"))).alias("first_imp"),
-            F.count_if(F.col("kind") == L.KIND_CLICK_A).alias("n_click"),
-        )
-        per_key = per_window.groupBy(*A.SLOT_KEY).agg(
-            F.min("first_imp").alias("first_imp"),
-            F.min_by(F.col("n_click") > 0, F.col("first_imp")).alias("clicked_in_window"),
-            (F.sum("n_click") > 0).alias("clicked_whole"),
-        ).filter(F.col("first_imp").isNotNull())
-        parts.append(per_key.agg(
-            F.lit(size).alias("window_s"),
-            F.count("*").alias("n_keys"),
-            F.count_if("clicked_whole").alias("n_clicked_whole"),
-            F.count_if("clicked_in_window").alias("n_clicked_in_window"),
-            F.count_if(F.col("clicked_whole") & ~F.col("clicked_in_window")).alias("n_lost"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    per_window = recs.groupBy("window_s", *A.SLOT_KEY, window.alias("w")).agg(
+        F.min(F.when(is_imp, F.struct("ord", "ad_index"))).alias("first_imp"),
+        F.count_if(F.col("kind") == L.KIND_CLICK_A).alias("n_click"),
+    )
+    per_key = per_window.groupBy("window_s", *A.SLOT_KEY).agg(
+        F.min("first_imp").alias("first_imp"),
+        F.min_by(F.col("n_click") > 0, F.col("first_imp")).alias("clicked_in_window"),
+        (F.sum("n_click") > 0).alias("clicked_whole"),
+    ).filter(F.col("first_imp").isNotNull())
+    out = per_key.groupBy(F.col("window_s").cast("int").alias("window_s")).agg(
+        F.count("*").alias("n_keys"),
+        F.count_if("clicked_whole").alias("n_clicked_whole"),
+        F.count_if("clicked_in_window").alias("n_clicked_in_window"),
+        F.count_if(F.col("clicked_whole") & ~F.col("clicked_in_window")).alias("n_lost"),
+    )
     return out.withColumn("lost_share", (F.col("n_lost") / F.col("n_clicked_whole")).cast("double"))
 
 
