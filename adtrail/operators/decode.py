@@ -9,15 +9,12 @@ streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail import layout as L
 from adtrail.functions import ads_json as J
-from adtrail.functions.fields import field, join_fields, kind_of, payload, split_fields
-
-IMPRESSION_ATTRS = ("sid", "stime", "infoid", "pos", "slot", "adtype", "aduserid", "price", "bid")
-
+from adtrail.functions.fields import field, join_fields, kind_of, payload, split_fields, wire
 
 def materialize(df: DataFrame, name: str, expr) -> DataFrame:
     """Add column `name` = `expr`, evaluated exactly once per row.
@@ -123,7 +120,7 @@ RECORD_FIELDS = ("kind", "ad_index", "sid", "pos", "slot", "infoid", "stime", "a
                  "imp_line", "p1", "p2")
 
 
-def _record(**values) -> "F.Column":
+def _record(**values) -> Column:
     null_s = F.lit(None).cast("string")
     cols = []
     for name in RECORD_FIELDS:
@@ -180,6 +177,4 @@ def keyed_records(decoded: DataFrame, keep: tuple[str, ...] = (), feeds: tuple[s
 
 def encode_detail(imp_line, a1, a2, b1, b2):
     """The 38-field detail line: impression fields, then four payloads, '-' where missing."""
-    from adtrail.functions.fields import wire
-
     return join_fields(imp_line, wire(a1), wire(a2), wire(b1), wire(b2))

@@ -15,7 +15,7 @@ from adtrail import layout as L
 from adtrail.functions.fields import epoch_ms, field, floor_time, head_cutoff as cutoff_expr, plain_int, time_value
 from adtrail.operators import attribution as A
 from adtrail.operators import decode as D
-from adtrail.plans.batch_jobs import attribute_two_feeds, batch_attribution_job, item_attribution, slot_attribution
+from adtrail.plans.batch_jobs import attribute_two_feeds, batch_attribution_job, slot_attribution
 from adtrail.plans.logs import DECODED_LOG_LINES_SQL, ITEM_ATTRIBUTION_SQL, SLOT_ATTRIBUTION_SQL, decoded_logs, log_lines
 from adtrail.plans.records import reject_malformed
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from adtrail import layout as L
 from adtrail.functions import tokens as T
-from adtrail.functions.fields import floor_time, head_cutoff, time_value
+from adtrail.functions.fields import field, floor_time, head_cutoff, time_value
 from adtrail.operators import attribution as A
 from adtrail.operators import decode as D
 from adtrail.plans.logs import DECODED_LOG_LINES_SQL as _LOG
@@ -39,10 +39,10 @@ from adtrail.streaming.runner import MAX_TS, StreamRun, new_run_dir
 
 DEFAULT_LATENESS_S = 600
 
+DETAIL_TOPIC = "adlog.detail"
+
 # Executors need the state functions but not this package.
 cloudpickle.register_pickle_by_value(state_fns)
-DETAIL_TOPIC = "adlog.detail"
-MSG_KEEP = ("arrival_ts", "ord", "topic", "partition", "offset", "line_index", "timestamp")
 
 
 # ---- inputs ---------------------------------------------------------------------------
@@ -392,8 +392,6 @@ def click_only_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click A lines of the mixed topics, keyed by (sid, pos, slot), in 360-second windows."""
     lines = _unique_message_lines(message_stream(spark, data_dir))
     dec = D.classify(lines).filter(F.col("kind") == L.KIND_CLICK_A)
-    from adtrail.functions.fields import field
-
     out = dec.select(
         floor_time("timestamp", 360).alias("window_start"), "topic", "partition", "offset", "line_index",
         field("fields", L.CLICK_A_SID).alias("sid"), field("fields", L.CLICK_A_POS).alias("pos"),
