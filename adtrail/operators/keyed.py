@@ -23,18 +23,22 @@ def ordered_list(
     value: Column,
     bucket: Column | None = None,
     out: str = "items",
+    distinct: bool = False,
 ) -> DataFrame:
     """One row per key with `out` = array of `value` sorted by `order`.
 
     With `bucket` (a column increasing with `order`, e.g. the time pane), lists are
     sorted per (key, bucket) first and then concatenated in bucket order, which is the
-    merge of pane lists a sliding window does.
+    merge of pane lists a sliding window does.  With `distinct`, equal (order, value)
+    pairs count once: copies of a record fall into the same bucket, so they are removed
+    while collecting, with no deduplication shuffle of their own.
     """
     pair = F.struct(order.alias("o"), value.alias("v"))
+    collect = F.collect_set if distinct else F.collect_list
     if bucket is None:
-        g = df.groupBy(*key).agg(F.array_sort(F.collect_list(pair)).alias("_l"))
+        g = df.groupBy(*key).agg(F.array_sort(collect(pair)).alias("_l"))
         return g.select(*key, F.transform("_l", lambda x: x["v"]).alias(out))
-    per_bucket = df.groupBy(*key, bucket.alias("_b")).agg(F.array_sort(F.collect_list(pair)).alias("_l"))
+    per_bucket = df.groupBy(*key, bucket.alias("_b")).agg(F.array_sort(collect(pair)).alias("_l"))
     per_bucket = per_bucket.select(*key, "_b", F.transform("_l", lambda x: x["v"]).alias("_l"))
     merged = per_bucket.groupBy(*key).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_b").alias("b"), F.col("_l").alias("l")))).alias("_p")

@@ -46,20 +46,22 @@ def collect_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (sid, pos, slot): every impression and click A record in order, duplicates included.
 
     Lists are sorted per (key, hour of arrival) first, then concatenated by hour, so a
-    hot key's sort is spread over its hours.
+    hot key's sort is spread over its hours.  Replayed copies of a record are equal in
+    order and member, so the per-hour set removes them; distinct records always stay.
     """
-    r = _narrow_keyed(spark, data_dir, A.SLOT_KEY, (L.KIND_CLICK_A,))
+    r = log_keyed_records(spark, data_dir, feeds=(L.KIND_CLICK_A,))
     member = F.struct(F.col("kind"), F.col("seq"), F.col("ad_index"))
     order = F.struct(F.col("ord"), F.col("ad_index"))
-    return K.ordered_list(r, A.SLOT_KEY, order, member, bucket=floor_time("arrival_ts", 3600), out="members")
+    return K.ordered_list(r, A.SLOT_KEY, order, member, bucket=floor_time("arrival_ts", 3600), out="members",
+                          distinct=True)
 
 
 def merge_lists_by_key(spark: SparkSession, data_dir: str, pane_seconds: int = 60) -> DataFrame:
     """Per (sid, infoid): the record seqs of each 60-second pane, pane lists concatenated in pane order."""
-    r = _narrow_keyed(spark, data_dir, A.ITEM_KEY, (L.KIND_CLICK_A, L.KIND_CLICK_B))
+    r = log_keyed_records(spark, data_dir, feeds=(L.KIND_CLICK_A, L.KIND_CLICK_B))
     order = F.struct(F.col("ord"), F.col("ad_index"))
     return K.ordered_list(
-        r, A.ITEM_KEY, order, F.col("seq"), bucket=floor_time("arrival_ts", pane_seconds), out="seqs"
+        r, A.ITEM_KEY, order, F.col("seq"), bucket=floor_time("arrival_ts", pane_seconds), out="seqs", distinct=True
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adtrail.functions import tokens as T
 from adtrail.functions.fields import floor_time
 from adtrail.operators import keyed as K
-from adtrail.plans.logs import table_path
+from adtrail.plans.logs import spread, table_path
 from adtrail.sources.tokens import read_token_lines
 
 
@@ -37,9 +37,12 @@ def concat_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     Values are ordered per (key, minute) first and the minute lists concatenated, so the
     hot key's sort is spread over its minutes.
     """
-    toks = tag_tokens_of(unique_token_lines(spark, data_dir))
+    lines = spread(read_token_lines(spark, table_path(data_dir, "token_lines")))
+    toks = tag_tokens_of(lines)
     order = F.struct("arrival_ts", "seq", "token_index")
-    lists = K.ordered_list(toks, ("key",), order, F.col("value"), bucket=floor_time("arrival_ts", 60), out="values")
+    # Copies of a line share seq and token positions, so the per-minute set removes them.
+    lists = K.ordered_list(toks, ("key",), order, F.col("value"), bucket=floor_time("arrival_ts", 60), out="values",
+                           distinct=True)
     return lists.select(
         "key", F.size("values").cast("bigint").alias("n"), F.array_join("values", T.JOIN_SEP).alias("joined")
     )
