@@ -19,18 +19,19 @@ AD_MAP_LIST = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 AD_STRUCT = T.StructType([T.StructField(k, T.StringType()) for k in L.AD_KEYS])
 
 
-def parse_ad_list(text: Column | str) -> Column:
-    """The list as array<map<string,string>>, NULL unless it is a JSON array of objects or nulls.
+def bracketed(text: Column | str) -> Column:
+    """True when the text starts with '[' and ends with ']' (white space around allowed).
 
-    from_json accepts trailing text after a complete array, so the text must also end
-    with the closing bracket.
+    Spark's JSON reader accepts trailing text after a complete array; this check keeps
+    such text from passing as an array.
     """
     t = col_(text)
-    parsed = F.from_json(t, AD_MAP_LIST)
-    bracketed = F.coalesce(
-        F.regexp_like(t, F.lit("^\\s*\\[")) & F.regexp_like(t, F.lit("\\]\\s*$")), F.lit(False)
-    )
-    return F.when(bracketed, parsed)
+    return F.coalesce(F.regexp_like(t, F.lit("^\\s*\\[")) & F.regexp_like(t, F.lit("\\]\\s*$")), F.lit(False))
+
+
+def parse_ad_list(text: Column | str) -> Column:
+    """The list as array<map<string,string>>, NULL unless it is a JSON array of objects or nulls."""
+    return F.when(bracketed(text), F.from_json(col_(text), AD_MAP_LIST))
 
 
 def has_all_ad_keys(ads: Column | str) -> Column:
@@ -66,4 +67,4 @@ def ad_list_reason(n_fields: Column | str, ads: Column | str) -> Column:
 
 def json_array_size(text: Column | str) -> Column:
     """Number of elements of a JSON array, whatever they hold; 0 when the text is not one."""
-    return F.coalesce(F.json_array_length(col_(text)), F.lit(0))
+    return F.coalesce(F.when(bracketed(text), F.json_array_length(col_(text))), F.lit(0))
