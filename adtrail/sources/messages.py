@@ -43,8 +43,15 @@ def kafka_source_options(bootstrap_servers: str, topics: Iterable[str], starting
     return opts
 
 
-def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str], **extra: str) -> DataFrame:
-    """Subscribe to topics on a Kafka cluster (needs the spark-sql-kafka package)."""
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str],
+                      min_partitions: int | None = None, **extra: str) -> DataFrame:
+    """Subscribe to topics on a Kafka cluster (needs the spark-sql-kafka package).
+
+    `min_partitions` splits the topic partitions' offset ranges so that decoding uses at
+    least that many tasks even when the topics have fewer partitions.
+    """
+    if min_partitions:
+        extra["minPartitions"] = str(min_partitions)
     return spark.readStream.format("kafka").options(**kafka_source_options(bootstrap_servers, topics, **extra)).load()
 
 

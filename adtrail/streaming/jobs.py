@@ -46,16 +46,26 @@ cloudpickle.register_pickle_by_value(state_fns)
 
 
 # ---- inputs ---------------------------------------------------------------------------
+def _replay(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
+    """A stored table read as a stream, its records spread over the cores.
+
+    A table file arrives as a few splits, which would leave decoding to a few tasks; a
+    Kafka source gets the same spread from its minPartitions option instead.
+    """
+    stream = table_stream(spark, data_dir, table, max_files_per_trigger)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
+
+
 def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return table_stream(spark, data_dir, "feed_messages", max_files_per_trigger)
+    return _replay(spark, data_dir, "feed_messages", max_files_per_trigger)
 
 
 def log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return table_stream(spark, data_dir, "log_lines", max_files_per_trigger)
+    return _replay(spark, data_dir, "log_lines", max_files_per_trigger)
 
 
 def token_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return table_stream(spark, data_dir, "token_lines", max_files_per_trigger)
+    return _replay(spark, data_dir, "token_lines", max_files_per_trigger)
 
 
 def message_records(msgs: DataFrame, feeds=(L.KIND_CLICK_A,), lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:

@@ -150,8 +150,13 @@ class StreamRun:
             raw = raw.filter((F.col(HOUR) >= lo_us // 3_600_000_000) & (end_us > F.lit(lo_us)))
         if hi_us is not None:
             raw = raw.filter((F.col(HOUR) <= hi_us // 3_600_000_000) & (end_us <= F.lit(hi_us)))
-        # The emit callback computes the rows once for all its sinks (see sinks.fanout).
-        self.emit(self._compact(raw), epoch)
+        # Persisted: emit callbacks use the rows more than once (per-window bounds and
+        # counts joined back, several sinks).
+        rows = self._compact(raw).persist()
+        try:
+            self.emit(rows, epoch)
+        finally:
+            rows.unpersist()
 
     def _batch(self, df: DataFrame, epoch: int) -> None:
         self._write_epoch(df, epoch)
