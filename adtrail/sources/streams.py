@@ -22,6 +22,18 @@ def parquet_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder, through the session's Hadoop file system (any scheme)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table file `<data_dir>/<table>.parquet` read as a stream."""
+    """The table `<data_dir>/<table>.parquet` read as a stream: the folder of its files when
+    it is a folder, else the single file picked from `data_dir`."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    if is_dir(spark, path):
+        return parquet_stream(spark, path, "*.parquet", max_files_per_trigger)
     return parquet_stream(spark, data_dir, f"{table}.parquet", max_files_per_trigger)
