@@ -124,3 +124,16 @@ def test_batch_job_writes_detail_lines_and_bounds(spark, tmp_path):
         F.count("t"), F.min("t"), F.max("t")).first()
     assert (bounds.n_timed, bounds.lo, bounds.hi) == tuple(t)
     assert os.path.isdir(tmp_path / "job" / "detail")
+
+
+def test_quarantine_table_and_strict_mode(spark, log, tmp_path):
+    import pyspark.errors
+
+    from adtrail.plans.records import rejected_lines, write_quarantine
+
+    rej = rejected_lines(log).select("seq", "source", "reason", "line").dropDuplicates(["seq"])
+    write_quarantine(rej, str(tmp_path / "quarantine"))
+    back = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert [(r.seq, r.reason) for r in back] == [(8, "field_count")]
+    with pytest.raises(pyspark.errors.PySparkException):
+        rejected_lines(log, strict=True).collect()
