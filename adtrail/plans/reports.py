@@ -185,32 +185,52 @@ def click_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("bucket", "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
 
 
-def _unique_click_a(spark: SparkSession, data_dir: str) -> DataFrame:
-    dec = decoded_logs(spark, data_dir)
-    return D.click_a_records(dec, keep=("seq", "arrival_ts")).select(
-        "seq", "arrival_ts", *A.SLOT_KEY
-    ).dropDuplicates(["seq"])
+def repeated_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impression keys with more than one click A record: count and seconds from first to last.
 
+    One aggregation per key over impressions and clicks read in one pass, no join: the
+    distinct click records (copies count once), their first and last arrival, and whether
+    the key has an impression.  The distinct count groups by (key, seq) first, so a hot
+    key is spread over its records.
+    """
+    from adtrail.plans.logs import log_keyed_records
 
-def repeated_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impression keys with more than one click A record: count and seconds from first to last."""
-    clicks = _unique_click_a(spark, data_dir)
-    imps = D.impressions(decoded_logs(spark, data_dir))
-    matched = A.matched_clicks(clicks, imps, A.SLOT_KEY)
-    g = matched.groupBy(*A.SLOT_KEY).agg(
-        F.count("*").alias("n_clicks"),
-        ((F.unix_micros(F.max("arrival_ts")) - F.unix_micros(F.min("arrival_ts"))) / 1e6).alias("span_s"),
+    recs = log_keyed_records(spark, data_dir, feeds=(L.KIND_CLICK_A,))
+    is_click = F.col("kind") == L.KIND_CLICK_A
+    g = recs.groupBy(*A.SLOT_KEY).agg(
+        F.count_distinct(F.when(is_click, F.col("seq"))).alias("n_clicks"),
+        F.min(F.when(is_click, F.col("arrival_ts"))).alias("_first"),
+        F.max(F.when(is_click, F.col("arrival_ts"))).alias("_last"),
+        F.max((F.col("kind") == L.KIND_IMPRESSION).cast("int")).alias("_has_imp"),
+    )
+    g = g.filter((F.col("_has_imp") == 1) & (F.col("n_clicks") >= 2))
+    return g.select(
+        *A.SLOT_KEY, "n_clicks",
+        ((F.unix_micros("_last") - F.unix_micros("_first")) / 1e6).alias("span_s"),
     )
-    return g.filter(F.col("n_clicks") >= 2)
 
 
 def orphan_click_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour of arrival: click A records and those whose key has no impression anywhere."""
-    clicks = _unique_click_a(spark, data_dir)
-    keys = D.impressions(decoded_logs(spark, data_dir)).select(*A.SLOT_KEY).distinct().withColumn("_has", F.lit(True))
-    marked = clicks.join(keys, list(A.SLOT_KEY), "left")
-    g = marked.groupBy(floor_time("arrival_ts", 3600).alias("hour")).agg(
-        F.count("*").alias("n_clicks"), F.count_if(F.col("_has").isNull()).alias("n_orphans")
+    """Per hour of arrival: click A records and those whose key has no impression anywhere.
+
+    One pass, no join: per (key, hour) the distinct click records and whether an
+    impression of the key arrived in that hour; the key's impression flag is then taken
+    over its few hour rows (a window over one key's hours, not its records), and the
+    clicks are summed per hour.
+    """
+    from adtrail.plans.logs import log_keyed_records
+
+    recs = log_keyed_records(spark, data_dir, feeds=(L.KIND_CLICK_A,))
+    is_click = F.col("kind") == L.KIND_CLICK_A
+    per_hour = recs.groupBy(*A.SLOT_KEY, floor_time("arrival_ts", 3600).alias("hour")).agg(
+        F.count_distinct(F.when(is_click, F.col("seq"))).alias("n"),
+        F.max((F.col("kind") == L.KIND_IMPRESSION).cast("int")).alias("imp_here"),
+    )
+    key_hours = Window.partitionBy(*A.SLOT_KEY)
+    per_hour = per_hour.withColumn("orphan", F.max("imp_here").over(key_hours) == 0)
+    g = per_hour.filter(F.col("n") > 0).groupBy("hour").agg(
+        F.sum("n").cast("bigint").alias("n_clicks"),
+        F.sum(F.when(F.col("orphan"), F.col("n")).otherwise(0)).cast("bigint").alias("n_orphans"),
     )
     return g.withColumn("orphan_rate", (F.col("n_orphans") / F.col("n_clicks")).cast("double"))
 
