@@ -77,9 +77,8 @@ def heavy_hitters(keys: DataFrame, phi: float, k: int) -> DataFrame:
     # true count, as each partition's decrements total at most its rows / (k + 1).
     merged = partial.groupBy("key").agg(F.sum("count").alias("est"))
     # N is the sum of the partitions' row counts (the NULL-key rows): one pass over keys.
-    n = merged.filter(F.col("key").isNull()).select(F.col("est").alias("n"), F.lit(1).alias("_j"))
-    # n is one row: a broadcast join of one row attaches it to every candidate.
-    scored = merged.filter(F.col("key").isNotNull()).withColumn("_j", F.lit(1)).join(F.broadcast(n), "_j")
+    n = merged.filter(F.col("key").isNull()).select("est").scalar()
+    scored = merged.filter(F.col("key").isNotNull()).withColumn("n", n)
     threshold = F.col("n") * phi - F.col("n") / (k + 1)
     return scored.filter(F.col("est") >= threshold).select("key", "est")
 

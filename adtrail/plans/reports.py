@@ -1,8 +1,8 @@
 """Metrics and reports over the attributed log set.
 
 Reports that end in a handful of rows (hours, buckets, a top-k) compute their totals as
-one-row aggregates and attach them with a broadcast join of that single row, so no
-report gathers its input in one task.
+one-row aggregates and attach them as scalar subqueries, so no report gathers its input
+in one task and no join is needed for a total.
 """
 
 from __future__ import annotations
@@ -21,8 +21,14 @@ from adtrail.plans.records import reject_malformed
 
 
 def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (broadcast of one row)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    """Attach the columns of a one-row aggregate to every row.
+
+    The aggregate is a scalar subquery (one struct value), so no join is planned.
+    """
+    packed = total.select(F.struct(*total.columns).alias("_t")).scalar()
+    return df.withColumn("_t", packed).select(
+        *df.columns, *[F.col("_t")[c].alias(c) for c in total.columns]
+    )
 
 
 def timed_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
