@@ -13,7 +13,7 @@ from adtrail.plans.logs import table_path
 from adtrail.streaming.runner import new_run_dir
 
 #: Characters of text that one step of a task handles at a time (more only for one longer text).
-STEP_CHARS = 16 << 20
+STEP_CHARS = 8 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
