@@ -15,11 +15,13 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm.tables import gather, offsets, read_table, steps
+from adtrail.llm.tables import filter_texts, gather, offsets, read_table, steps
 
+SHARE, RECALL = 0.2, 0.99  # edited words of a match at most; matches that share a key
 #: Items searched for in one pass over the documents; a larger benchmark takes several passes.
 ITEMS_PER_PASS = 20_000
 SAMPLED = 4  # places of the embedding in a key
@@ -68,7 +70,7 @@ class Benchmark:
 
     def __init__(self, ids: list[int], texts: list[str], share: float, recall: float):
         codes, item, self.vocabulary = word_codes(pa.array(texts, pa.large_string()), None)
-        self.ids, self.share = np.array(ids, np.int64), share
+        self.ids, self.share = pa.array(ids, pa.int64()), share
         self.sizes = np.bincount(item, minlength=len(ids))
         self.width = int(self.sizes.max(initial=0))
         self.words = np.full((len(ids), self.width), -1, np.int64)
@@ -154,26 +156,39 @@ class Benchmark:
         return list(found)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2, recall: float = 0.99) -> DataFrame:
+def prepared(benchmark: DataFrame, share: float, recall: float) -> Iterator[Broadcast[Benchmark]]:
+    """The benchmark's items (item_id, text), broadcast in blocks of ITEMS_PER_PASS."""
+    items = iter(benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator())
+    while block := list(islice(items, ITEMS_PER_PASS)):
+        ids, texts = zip(*block, strict=True)
+        yield benchmark.sparkSession.sparkContext.broadcast(Benchmark(list(ids), list(texts), share, recall))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, recall: float = RECALL) -> DataFrame:
     """One row for each document and benchmark item that it repeats: (doc_id, item_id, start_word, n_words, edits).
 
     A window of as many words as the item matches if at most `share` of them were edited; the closest
     one is returned, the first among equals. Items and texts that are null or without words match
     nothing. Repeated documents or items give a row each.
     """
-    items = iter(benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator())
     found = docs.sparkSession.createDataFrame([], MATCHES)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    while block := list(islice(items, ITEMS_PER_PASS)):
-        shared = docs.sparkSession.sparkContext.broadcast(Benchmark([-1 if r[0] is None else r[0] for r in block], [r[1] for r in block], share, recall))
-        found = found.unionByName(texts.mapInArrow(lambda batches, own=shared: matches(batches, own.value), MATCHES))
+    for items in prepared(benchmark, share, recall):
+        found = found.unionByName(texts.mapInArrow(lambda batches, own=items: matches(batches, own.value), MATCHES))
     return found
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, recall: float = RECALL) -> DataFrame:
+    """The documents, all columns, that repeat no benchmark item."""
+    for items in prepared(benchmark, share, recall):
+        docs = filter_texts(docs, lambda batch, own=items: ~np.isin(np.arange(batch.num_rows), own.value.search(batch["text"])[0]))
+    return docs
+
+
 def matches(batches: Iterator[pa.RecordBatch], items: Benchmark) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
         text, item, start, words, edits = items.search(batch["text"])
-        columns = [batch["doc_id"].take(pa.array(text)), pa.array(items.ids[item]), pa.array(start), pa.array(words, pa.int32()), pa.array(edits, pa.int32())]
+        columns = [batch["doc_id"].take(pa.array(text)), items.ids.take(pa.array(item)), pa.array(start), pa.array(words, pa.int32()), pa.array(edits, pa.int32())]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start_word", "n_words", "edits"])
 
 

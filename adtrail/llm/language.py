@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm.tables import offsets, read_table, steps
+from adtrail.llm.tables import filter_texts, offsets, read_table, steps
 
 ORDER = 5
 EDGE = "\n"  # start and end of a word
@@ -229,6 +229,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(predict, out)
 
 
+def known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents, all columns, whose language `identify` accepts."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def accepted(batch: pa.RecordBatch) -> np.ndarray:
+        found, letters = shared.value.entropies(batch["text"])
+        return (letters > 0) & (found.min(axis=1) <= shared.value.limits[found.argmin(axis=1)])
+
+    return filter_texts(docs, accepted)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))

@@ -32,6 +32,7 @@ PATTERNS = {
     "sentence ends": r"\pL[.!?](\s|$)",
     "lines": r"\n",
 }
+SCORES = "doc_id long, text_score double, metadata_score double, score double, keep boolean"
 ROUNDS = 2
 SURE = 0.95
 #: Expected number of labelled documents to learn from; more are sampled by a hash of doc_id.
@@ -73,8 +74,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...
     """
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").cast("int").alias("label"))
     n = known.count()
-    if not n:
-        raise ValueError("no document is labelled")
     plain = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"category{i}") for i, c in enumerate(categories)]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.log1p(F.coalesce(F.col(size), F.lit(0)).cast("double")).alias("amount"), *plain)
     schema = "doc_id long, amount double, " + "".join(f"category{i} string, " for i in range(len(categories))) + "wording array<double>"
@@ -85,10 +84,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     joined = rows.join(known, "doc_id", "left").withColumn("part", F.when(F.col("label").isNotNull(), F.pmod(place, F.lit(5))))
     joined = materialise(joined, "labelled-features")
-    sample = joined.where((F.col("label").isNotNull()) & (place < int(1_000_000 * min(1, LABELLED / n))))
+    sample = joined.where((F.col("label").isNotNull()) & (place < int(1_000_000 * min(1, LABELLED / max(n, 1)))))
     learn, check = sample.where("part > 0"), sample.where("part = 0")
     if learn.isEmpty() or check.isEmpty():  # a handful of labels
         learn = check = sample
+    if sample.isEmpty():
+        if joined.isEmpty():
+            return docs.sparkSession.createDataFrame([], SCORES)
+        raise ValueError("no document is labelled")
     views = {"wording": learn, "origin": learn}
     for k in range(rounds + 1):
         models = {view: fit(own, view) for view, own in views.items()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,3 +55,14 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions start, start+1, ... of every run of the given length, one run after another."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+def filter_texts(docs: DataFrame, keeps: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The rows of `docs`, all columns, that `keeps` marks in each step; there null texts are empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", batch["text"].cast(pa.string())).filter(pa.array(keeps(batch)))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm.language import identify, train
+from adtrail.llm.decontamination import without_leaks
+from adtrail.llm.language import known_languages, train
 from adtrail.llm.line_dedup import drop_boilerplate
 from adtrail.llm.packing import packed_documents
 from adtrail.llm.simhash import near_duplicates
@@ -19,8 +20,7 @@ from adtrail.llm.tables import materialise, read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that fit a language's model; rejected ones, and those without a letter, go."""
-    accepted = identify(docs, train(docs)).where("accepted").select("doc_id").distinct()
-    return docs.join(accepted, "doc_id", "left_semi")
+    return known_languages(docs, train(docs))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,6 +35,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
 
 
+def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that repeat no item of the benchmark table."""
+    return without_leaks(docs, read_table(spark, data_dir, "benchmark"))
+
+
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' tokens, packed into sequences of 2048."""
     return packed_documents(docs, tokenizer_path("word_bpe_49k.json"))
@@ -44,6 +49,7 @@ STAGES = [
     ("language", known_language),
     ("line dedup", without_boilerplate),
     ("near-duplicates", one_of_each_group),
+    ("decontamination", without_benchmarks),
     ("packing", packed),
 ]
 
