@@ -23,8 +23,8 @@ ORDER = 5
 EDGE = "\n"  # start and end of a word
 UNKNOWN = "und"
 #: Expected number of training documents of each language; one in five of them calibrates.
-TRAINING_DOCS = 3000
-SCORED_CHARS = 1 << 20
+TRAINING_DOCS = 2000
+SCORED_CHARS = 1 << 18
 
 
 def distinct_words(texts: pa.LargeStringArray) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -195,6 +195,7 @@ def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own)), pa.array(list(own)), pa.array(list(own.values()), pa.int64())], ["lang", "gram", "n"])
 
     grams = chosen.where("part > 0").mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    grams = grams.where((F.col("n") > 1) | (F.length("gram") < ORDER))  # most n-grams seen once are noise
     counts = {lang: {} for lang in sizes}
     for lang, gram, n in zip(*(c.to_pylist() for c in grams.toArrow().columns), strict=True):
         counts[lang][gram] = n

@@ -56,7 +56,7 @@ def strings(texts: pa.Array) -> list[str]:
 
 
 #: Words that a worker keeps with their ids, a few dozen MB, as the next texts hold most of them again.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 NOTHING_KNOWN = (pa.array([], pa.large_string()), ragged([]))
 
 

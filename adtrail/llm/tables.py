@@ -43,6 +43,7 @@ def steps(batches: Iterator[pa.RecordBatch], text: str = "text", chars: int = ST
         cuts = [0, *(np.flatnonzero(np.diff(step)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(a, b - a)
+            pa.default_memory_pool().release_unused()  # workers live on, and share their executor's memory
 
 
 def offsets(lists: pa.LargeListArray | pa.ListArray) -> np.ndarray:
