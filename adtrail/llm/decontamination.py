@@ -75,7 +75,12 @@ class Benchmark:
         self.width = int(self.sizes.max(initial=0))
         self.words = np.full((len(ids), self.width), -1, np.int64)
         self.words[item, np.arange(len(item)) - (np.cumsum(self.sizes) - self.sizes)[item]] = codes
-        self.runs = {q: np.unique(self.runs_of(codes, item, q)[0]) for q in RUNS}
+        self.runs, self.own_runs = {}, {}  # of all items, and of those of each size
+        for q in RUNS:
+            runs, at = self.runs_of(codes, item, q)
+            self.runs[q] = np.unique(runs)
+            for size in np.unique(self.sizes):
+                self.own_runs[q, int(size)] = np.unique(runs[self.sizes[item[at]] == size])
         # Tables until a pair at the largest distance shares a key with probability `recall`.
         self.tables = math.ceil(math.log(1 - recall) / math.log(1 - (1 - FAR_SHARE) ** SAMPLED))
         rng = np.random.default_rng(1)
@@ -120,17 +125,19 @@ class Benchmark:
     def search(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
         """Columns text, item, first word, words and edits: the best match of each item in each text."""
         codes, text, _ = word_codes(texts, self.vocabulary)
-        totals = {}  # how many runs of words before each place are some item's
-        for q, own in self.runs.items():
+        shared = {}  # runs of words that are some item's, and where they start
+        for q, known in self.runs.items():
             runs, at = self.runs_of(codes, text, q)
-            known = np.zeros(len(codes) + 1, np.int32)
-            known[at[np.isin(runs, own)] + 1] = 1
-            totals[q] = np.cumsum(known, dtype=np.int32)
+            some = np.isin(runs, known)
+            shared[q] = runs[some], at[some]
         starts, sizes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for size in np.unique(self.sizes[self.filled]).tolist():
             # An edit changes q runs of q words at most, so a match keeps the others.
             enough, edits = np.ones(max(0, len(codes) - size + 1), bool), int(self.share * size)
-            for q, total in totals.items():
+            for q, (runs, at) in shared.items():
+                total = np.zeros(len(codes) + 1, np.int32)
+                total[at[np.isin(runs, self.own_runs[q, size])] + 1] = 1
+                np.cumsum(total, out=total)
                 enough &= total[max(0, size - q + 1) :][: len(enough)] - total[: len(enough)] >= size - q + 1 - q * edits
             own = np.flatnonzero(enough)
             starts.append(own[text[own] == text[own + size - 1]])
