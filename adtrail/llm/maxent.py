@@ -192,16 +192,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     table = docs.sparkSession.sparkContext.broadcast(fit_classes(count_contexts(blocks, frequent)).astype(np.float32))
 
-    found = words.join(counts.select("hash", "n"), "hash").groupBy("block")
-    known = found.agg(F.collect_list(F.struct("number", "n")).alias("known")).select("block", F.col("known.number").alias("numbers"), F.col("known.n").alias("counts"))
-    blocks = blocks.drop("trained").join(known, "block", "left")
+    # Only hashes meet the counts here, and only word numbers, endings and counts meet again in a block.
+    hashes = blocks.select("block", F.posexplode("hashes").alias("number", "hash"))
+    found = hashes.join(counts.select("hash", "n"), "hash").withColumn("own", F.create_map(*(F.lit(x) for pair in frequent.items() for x in pair))[F.col("hash")])
+    known = found.groupBy("block").agg(F.collect_list(F.struct("number", "n")).alias("known"), F.collect_list(F.when(F.col("own").isNotNull(), F.struct("number", "own"))).alias("own"))
+    known = known.select("block", F.col("known.number").alias("numbers"), F.col("known.n").alias("counts"), F.col("own.number").alias("frequent"), F.col("own.own").alias("classes"))
+    blocks = blocks.drop("trained", "hashes").join(known, "block", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            sizes, numbers, classes = row["sizes"], word_numbers(row), classes_of(row, frequent)
+            sizes, numbers, classes = row["sizes"], word_numbers(row), row["endings"].astype(np.int64)
             n = np.zeros(len(classes))
             if row["numbers"] is not None:
                 n[row["numbers"]] = row["counts"]
+                classes[row["frequent"]] = row["classes"]
             base = np.log10((n + 1) / (size["n"] + size["v"] + 1))
             own = np.where(classes < FREQUENT, 0, np.log10((n + 1) / (in_class.sum(axis=0)[classes] + 1)))
             token = classes[numbers]
