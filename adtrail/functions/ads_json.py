@@ -14,24 +14,28 @@ from pyspark.sql import types as T
 from adtrail import layout as L
 from adtrail.functions.fields import col_
 
-AD_MAP_LIST = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
-
 AD_STRUCT = T.StructType([T.StructField(k, T.StringType()) for k in L.AD_KEYS])
 
 
-def bracketed(text: Column | str) -> Column:
-    """True when the text starts with '[' and ends with ']' (white space around allowed).
+END = '[{"end":"1"}]'
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_array(text: Column | str, element: str) -> Column:
+    """The text as an array of `element`, NULL unless all of it is one JSON array.
 
-    Spark's JSON reader accepts trailing text after a complete array; this check keeps
-    such text from passing as an array.
+    Spark's JSON reader ignores what follows a complete value.  The text is therefore read
+    as the first of two elements, and must leave the second, a known end mark, in its place.
     """
-    t = col_(text)
-    return F.coalesce(F.regexp_like(t, F.lit("^\\s*\\[")) & F.regexp_like(t, F.lit("\\]\\s*$")), F.lit(False))
+    read = F.from_json(F.concat(F.lit("["), col_(text), F.lit(f",{END}]")), f"array<array<{element}>>", STRICT)
+    end = F.from_json(F.lit(END), f"array<{element}>")
+    whole = lambda a: (F.size(a) == 2) & (F.to_json(F.get(a, F.lit(1))) == F.to_json(end))
+    return F.get(F.transform(F.array(read), lambda a: F.when(whole(a), F.get(a, F.lit(0)))), F.lit(0))
 
 
 def parse_ad_list(text: Column | str) -> Column:
     """The list as array<map<string,string>>, NULL unless it is a JSON array of objects or nulls."""
-    return F.when(bracketed(text), F.from_json(col_(text), AD_MAP_LIST))
+    return parse_array(text, "map<string,string>")
 
 
 def has_all_ad_keys(ads: Column | str) -> Column:
@@ -67,4 +71,4 @@ def ad_list_reason(n_fields: Column | str, ads: Column | str) -> Column:
 
 def json_array_size(text: Column | str) -> Column:
     """Number of elements of a JSON array, whatever they hold; 0 when the text is not one."""
-    return F.coalesce(F.when(bracketed(text), F.json_array_length(col_(text))), F.lit(0))
+    return F.coalesce(F.array_size(parse_array(text, "string")), F.lit(0))

@@ -48,6 +48,10 @@ def payload(fields: Column | str, pos: int) -> Column:
     return F.when(v == F.lit(L.MISSING), F.lit(None).cast("string")).otherwise(v)
 
 
+#: Timestamps count microseconds in 64 bits.
+LATEST_MS = 2.0**63 / 1000
+
+
 def wire(c: Column | str) -> Column:
     """A value as written on the wire: NULL becomes '-'."""
     return F.coalesce(col_(c), F.lit(L.MISSING))
@@ -59,20 +63,21 @@ def join_fields(*cols: Column) -> Column:
     return F.concat_ws(L.SEP, *cols)
 
 
-def is_time_text(c: Column | str) -> Column:
-    """True when the text, trimmed of white space, is a base-10 integer."""
-    return F.coalesce(F.regexp_like(F.trim(col_(c)), F.lit("^[+-]?[0-9]+$")), F.lit(False))
-
-
 def time_value(c: Column | str) -> Column:
-    """The integer of a time text (epoch ms), NULL when it is not one."""
-    return F.when(is_time_text(c), F.trim(col_(c)).try_cast("bigint"))
+    """The integer of a time text (epoch ms), NULL unless it is base-10 digits within white space."""
+    digits = F.regexp_extract(col_(c), r"^\s*([+-]?[0-9]+)\s*\z", 1)
+    return digits.try_cast("bigint")
 
 
 def plain_int(c: Column | str) -> Column:
     """The value of text that is a base-10 integer without sign or spaces, else NULL."""
-    v = col_(c)
-    return F.when(F.coalesce(F.regexp_like(v, F.lit("^[0-9]+$")), F.lit(False)), v.try_cast("bigint"))
+    return F.regexp_extract(col_(c), r"^([0-9]+)\z", 1).try_cast("bigint")
+
+
+def event_time(ms: Column | str) -> Column:
+    """The timestamp of epoch milliseconds, NULL beyond what a timestamp can hold."""
+    ms = col_(ms)
+    return F.when(F.abs(ms.cast("double")) < LATEST_MS, F.timestamp_millis(ms))
 
 
 def int_div(num: Column, divisor: int) -> Column:

@@ -22,7 +22,7 @@ from adtrail.plans.batch_jobs import slot_attribution
 
 HELD_OUT_BUCKETS = 2  # of 10: 20% held out
 CATEGORICAL = ("slot", "pos", "slot_pos", "adtype", "subid", "platform", "channel")
-NUMERIC = ("q_num", "log_bid", "log_price", "ad_rank")
+NUMERIC = ("q_num", "log_bid", "log_price")
 
 
 def _features(rows: DataFrame) -> DataFrame:
@@ -40,7 +40,6 @@ def _features(rows: DataFrame) -> DataFrame:
         num(F.get(fields, F.lit(L.IMP_AD_OFFSET + 6))).alias("q_num"),
         F.log1p(F.greatest(num(F.col("bid")), F.lit(0.0))).alias("log_bid"),
         F.log1p(F.greatest(num(F.col("price")), F.lit(0.0))).alias("log_price"),
-        F.col("imp_ad_index").cast("double").alias("ad_rank"),
     )
 
 

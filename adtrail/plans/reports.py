@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from adtrail import layout as L
-from adtrail.functions.fields import epoch_ms, field, floor_time, head_cutoff as cutoff_expr, plain_int, time_value
+from adtrail.functions.fields import epoch_ms, event_time, field, floor_time, head_cutoff as cutoff_expr, plain_int, time_value
 from adtrail.operators import attribution as A
 from adtrail.operators import decode as D
 from adtrail.plans.batch_jobs import attribute_two_feeds, batch_attribution_job, slot_attribution
@@ -40,7 +40,7 @@ def timed_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric search time of each attributed row; rows without a readable time dropped."""
     rows = timed_attribution(spark, data_dir)
-    return rows.select("sid", "pos", "slot", "t", F.timestamp_millis("t").alias("event_ts"), "detail")
+    return rows.select("sid", "pos", "slot", "t", event_time("t").alias("event_ts"), "detail")
 
 
 def event_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

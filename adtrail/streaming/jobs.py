@@ -16,10 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from adtrail import layout as L
 from adtrail.functions import tokens as T
@@ -34,16 +32,12 @@ from adtrail.sources import logs as S
 from adtrail.sources import messages as M
 from adtrail.sources.streams import table_stream
 from adtrail.streaming import sinks as K
-from adtrail.streaming import state_fns
 from adtrail.streaming.runner import MAX_TS, StreamRun, new_run_dir
 
 DEFAULT_LATENESS_S = 600
 
 DETAIL_TOPIC = "adlog.detail"
 
-# Executors need the state functions but not this package.
-cloudpickle.register_pickle_by_value(state_fns)
-
 
 # ---- inputs ---------------------------------------------------------------------------
 def _replay(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -372,16 +366,23 @@ def stream_sliding_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.result()
 
 
-def source_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1,
-                       lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:
+def collected(spark: SparkSession, rows: DataFrame, name: str, record_id: Sequence[str]) -> DataFrame:
+    """All rows of a stream, appended to its store as they come, without copies of a record.
+
+    Copies are removed when the store is read, so no row is dropped for being late, and the
+    result does not depend on how the input was cut into files and micro-batches.
+    """
+    run = StreamRun(spark, new_run_dir(spark, name), key=None, output_mode="append").run(rows)
+    return run.result().dropDuplicates(list(record_id))
+
+
+def source_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Log lines read as an unbounded stream of files, a bounded number per trigger:
     records per 60-second pane of arrival and kind."""
-    lines = log_stream(spark, data_dir, max_files_per_trigger).withWatermark("arrival_ts", f"{lateness_s} seconds")
-    lines = lines.dropDuplicatesWithinWatermark(["seq"])
-    recs = D.classify(lines)
+    recs = D.classify(log_stream(spark, data_dir, max_files_per_trigger)).select("seq", "arrival_ts", "kind")
+    recs = collected(spark, recs, "line-stream", ["seq"])
     g = recs.groupBy(F.window("arrival_ts", "60 seconds").alias("w"), "kind").agg(F.count("*").alias("n"))
-    g = g.select(F.col("w.start").alias("pane_start"), "kind", "n")
-    return StreamRun(spark, new_run_dir(spark, "line-stream"), key=("pane_start", "kind")).run(g).result()
+    return g.select(F.col("w.start").alias("pane_start"), "kind", "n")
 
 
 # ---- message stream views -----------------------------------------------------------------
@@ -392,10 +393,8 @@ def _unique_message_lines(msgs: DataFrame, lateness_s: int = DEFAULT_LATENESS_S)
 
 def source_kafka_topics(spark: SparkSession, data_dir: str, topics: Sequence[str] = ("adlog.search", "adlog.click")) -> DataFrame:
     """Records of the chosen topics, from the earliest offset, value as text and key dropped."""
-    msgs = message_stream(spark, data_dir).withWatermark("timestamp", f"{DEFAULT_LATENESS_S} seconds")
-    msgs = msgs.dropDuplicatesWithinWatermark(list(M.RECORD_ID))
-    out = M.topic_texts(msgs, topics)
-    return StreamRun(spark, new_run_dir(spark, "topics"), key=None, output_mode="append").run(out).result()
+    msgs = message_stream(spark, data_dir).filter(F.col("topic").isin(list(topics)))
+    return M.topic_texts(collected(spark, msgs, "topics", M.RECORD_ID), topics)
 
 
 def click_only_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,43 +442,47 @@ def stream_advertiser_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- per-partition and per-key state --------------------------------------------------------
-LATE_STATE = "max_ts long, n_records long, n_late long, max_behind_us long"
-LATE_OUT = "topic string, partition int, n_records long, n_late long, max_behind_s double"
+OFFSET_BLOCK = 100_000
 
 
-def stream_late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic partition: records, records more than a minute behind an earlier offset,
-    and the greatest such lag, to size the stream's delay allowance.
+def late_records(msgs: DataFrame, behind_s: int = 60) -> DataFrame:
+    """Per topic partition: records, records more than `behind_s` behind an earlier offset, and
+    the greatest such lag.
 
-    A per-partition state keeps the running maximum timestamp; the Kafka source delivers
-    each partition in offset order.  Each micro-batch's rows are sorted by offset.
+    The latest time before a record is the later of two: that of all earlier blocks of offsets,
+    and that of the earlier offsets in its own block.  No task orders a whole partition.
     """
-    msgs = message_stream(spark, data_dir).withWatermark("timestamp", f"{DEFAULT_LATENESS_S} seconds")
-    msgs = msgs.dropDuplicatesWithinWatermark(list(M.RECORD_ID))
-    rows = msgs.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
-    out = rows.groupBy("topic", "partition").applyInPandasWithState(
-        state_fns.late_records, LATE_OUT, LATE_STATE, "update", GroupStateTimeout.NoTimeout
+    part = ["topic", "partition"]
+    rows = msgs.select(*part, "offset", F.unix_micros("timestamp").alias("ts"), F.floor(F.col("offset") / OFFSET_BLOCK).alias("block"))
+    blocks = rows.groupBy(*part, "block").agg(F.max("ts").alias("latest"))
+    before = blocks.select(*part, "block", F.max("latest").over(Window.partitionBy(*part).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    within = F.max("ts").over(Window.partitionBy(*part, "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1))
+    gaps = rows.withColumn("within", within).join(before, [*part, "block"])
+    gaps = gaps.select(*part, ((F.greatest("within", "before") - F.col("ts")) / 1e6).alias("gap"))
+    late = F.col("gap") > behind_s
+    return gaps.groupBy(*part).agg(
+        F.count("*").alias("n_records"), F.count_if(late).alias("n_late"),
+        F.coalesce(F.max(F.when(late, F.col("gap"))), F.lit(0.0)).alias("max_behind_s"),
     )
-    return StreamRun(spark, new_run_dir(spark, "late-records"), key=("topic", "partition")).run(out).result()
 
 
-DEDUP_STATE = "last_us long"
-DEDUP_OUT = ("topic string, partition int, offset long, line_index int, timestamp timestamp, "
-             "sid string, pos string, slot string, line string")
-
-
-def stream_dedup_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click A lines of the message stream, without those repeating a click on the same
-    (sid, pos, slot) within ten minutes.  State per key holds the last click time and
-    expires with the watermark."""
-    lines = _unique_message_lines(message_stream(spark, data_dir))
-    clicks = D.click_a_records(D.classify(lines), keep=("topic", "partition", "offset", "line_index", "timestamp", "line"))
-    clicks = clicks.select("topic", "partition", "offset", "line_index", "timestamp", *A.SLOT_KEY, "line",
-                           F.unix_micros("timestamp").alias("ts_us"))
-    out = clicks.groupBy(*A.SLOT_KEY).applyInPandasWithState(
-        state_fns.dedup_clicks, DEDUP_OUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return StreamRun(spark, new_run_dir(spark, "dedup-clicks"), key=None, output_mode="append").run(out).result()
+def stream_late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the message stream that arrive more than a minute behind their partition,
+    to size the stream's delay allowance."""
+    msgs = message_stream(spark, data_dir).select(*M.RECORD_ID, "timestamp")
+    return late_records(collected(spark, msgs, "late-records", M.RECORD_ID))
+
+
+def stream_dedup_clicks(spark: SparkSession, data_dir: str, horizon_s: int = 600) -> DataFrame:
+    """Click A lines of the message stream, without those whose key (sid, pos, slot) had another
+    click at most ten minutes before."""
+    place = ["topic", "partition", "offset", "line_index"]
+    lines = D.classify(M.message_lines(message_stream(spark, data_dir)))
+    clicks = D.click_a_records(lines, keep=(*place, "timestamp", "line")).select(*place, "timestamp", *A.SLOT_KEY, "line")
+    clicks = collected(spark, clicks, "dedup-clicks", place)
+    before = F.lag("timestamp").over(Window.partitionBy(*A.SLOT_KEY).orderBy("timestamp", *place))
+    gap = F.unix_micros("timestamp") - F.unix_micros("before")
+    return clicks.withColumn("before", before).filter(F.col("before").isNull() | (gap > horizon_s * 1_000_000)).drop("before")
 
 
 # ---- token demo streams ------------------------------------------------------------------

@@ -21,6 +21,9 @@ KAFKA_PRODUCER_OPTIONS = {
 }
 
 
+ROWS_PER_FILE = 1_000_000
+
+
 def labelled_by_window(rows: DataFrame, window_end: str = "window_end", *extra: Column) -> DataFrame:
     """Add `label`: the window end (UTC, yyyy_MM_dd_HH_mm_ss), extra parts, and the row count.
 
@@ -35,11 +38,13 @@ def labelled_by_window(rows: DataFrame, window_end: str = "window_end", *extra:
 def write_window_folders(rows: DataFrame, out_dir: str, text: str = "detail", label: str = "label") -> None:
     """Write each window's lines as text into its own folder `<out_dir>/label=<label>/`.
 
-    Rows are first gathered by label, so each window is one file written by one task.
+    A label ends in its window's row count.  A window is written as one file for each
+    ROWS_PER_FILE of them, by as many tasks.
     """
+    parts = F.ceil(F.substring_index("label", "_", -1).try_cast("bigint") / ROWS_PER_FILE)
     (
         rows.select(F.col(label).alias("label"), F.col(text).alias("value"))
-        .repartition("label")
+        .repartition("label", F.pmod(F.xxhash64("value"), F.greatest(F.coalesce(parts, F.lit(1)), F.lit(1))))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("label")
