@@ -191,6 +191,37 @@ def click_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("bucket", "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
 
 
+def attribution_delay_by_advertiser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advertiser: how long after an impression its attributed click arrives, with exact percentiles.
+
+    Delays are ranked inside each minute of delay, after a count of the minutes before it, so the
+    largest advertiser's delays are ranked by many tasks.
+    """
+    rows = slot_attribution(spark, data_dir).filter(F.col("click_a_ord").isNotNull())
+    delay = F.unix_micros(F.col("click_a_ord.arrival_ts")) - F.unix_micros(F.col("imp_ord.arrival_ts"))
+    rows = rows.select("aduserid", delay.alias("us")).withColumn("minute", F.floor(F.col("us") / 60e6))
+    values = rows.groupBy("aduserid", "minute", "us").agg(F.count("*").alias("n"))
+    own = Window.partitionBy("aduserid")
+    minutes = values.groupBy("aduserid", "minute").agg(F.sum("n").alias("here")).select(
+        "aduserid", "minute", F.sum("here").over(own).alias("total"),
+        (F.sum("here").over(own.orderBy("minute")) - F.col("here")).alias("before"),
+    )
+    in_minute = F.sum("n").over(Window.partitionBy("aduserid", "minute").orderBy("us"))
+    ranked = values.withColumn("rank", in_minute).join(minutes, ["aduserid", "minute"])
+    rank, total, seconds = F.col("before") + F.col("rank"), F.col("total"), F.col("us") / 1e6
+
+    def percentile(p: int):
+        return F.min(F.when(rank * 100 >= total * p, seconds)).alias(f"p{p}_s")
+
+    def share_under(limit: int):
+        return (F.sum(F.when(F.abs(seconds) < limit, F.col("n")).otherwise(0)) / F.sum("n")).alias(f"share_{limit}")
+
+    return ranked.groupBy("aduserid").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("us") < 0, F.col("n")).otherwise(0)).alias("n_before"),
+        *map(percentile, (50, 90, 99)), F.max(seconds).alias("max_s"), *map(share_under, (100, 360)),
+    )
+
+
 def repeated_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impression keys with more than one click A record: count and seconds from first to last.
 
@@ -510,3 +541,12 @@ SELECT s AS window_s, count(*) AS n_keys, count(*) FILTER (WHERE clicked_whole)
   (count(*) FILTER (WHERE clicked_whole AND NOT clicked_in_window)) / (count(*) FILTER (WHERE clicked_whole)) AS lost_share
 FROM per_key GROUP BY s
 """
+
+ATTRIBUTION_DELAY_SQL = _S + """, delays AS (
+  SELECT aduserid, (epoch_us(click_arrival_ts) - epoch_us(imp_arrival_ts)) / 1e6 AS d FROM slot_attr WHERE click_seq IS NOT NULL
+)
+SELECT aduserid, count(*) AS n, count(*) FILTER (d < 0) AS n_before, quantile_disc(d, 0.5) AS p50_s,
+  quantile_disc(d, 0.9) AS p90_s, quantile_disc(d, 0.99) AS p99_s, max(d) AS max_s,
+  count(*) FILTER (abs(d) < 100) / count(*) AS share_100, count(*) FILTER (abs(d) < 360) / count(*) AS share_360
+FROM delays GROUP BY aduserid
+"""

@@ -4,7 +4,7 @@ import pytest
 
 import oracle
 from conftest import sf_dir
-from adtrail.plans import batch_jobs, keyed_jobs, records, reports, tokens
+from adtrail.plans import batch_jobs, keyed_jobs, records, reports, searches, tokens
 from adtrail.streaming import jobs as streams
 
 BATCH = {
@@ -56,6 +56,10 @@ BATCH = {
     "late_search_report": (reports.late_search_report, reports.LATE_SEARCH_REPORT_SQL),
     "sid_collision_report": (reports.sid_collision_report, reports.SID_COLLISION_REPORT_SQL),
     "window_click_loss": (reports.window_click_loss, reports.WINDOW_CLICK_LOSS_SQL),
+    "attribution_delay_by_advertiser": (reports.attribution_delay_by_advertiser, reports.ATTRIBUTION_DELAY_SQL),
+    "shared_sid_attribution_job": (searches.shared_sid_attribution_job, searches.SHARED_SID_ATTRIBUTION_SQL),
+    "search_demand_report": (searches.search_demand_report, searches.SEARCH_DEMAND_SQL),
+    "auction_overlap_report": (searches.auction_overlap_report, searches.AUCTION_OVERLAP_SQL),
 }
 
 STREAMS = {
@@ -99,7 +103,9 @@ def test_batch_query_matches_reference_sql(spark, name):
 
 
 @pytest.mark.parametrize("name", ["batch_attribution_job", "attribute_two_feeds", "reject_malformed", "collect_by_key",
-                                  "flatten_lists", "hourly_traffic", "split_payload_lines", "concat_by_key"])
+                                  "flatten_lists", "hourly_traffic", "split_payload_lines", "concat_by_key",
+                                  "attribution_delay_by_advertiser", "shared_sid_attribution_job", "search_demand_report",
+                                  "auction_overlap_report"])
 def test_batch_query_matches_reference_sql_on_odd_rows(spark, name):
     fn, sql = BATCH[name]
     _check(spark, fn, sql, sf_dir("odd"))
