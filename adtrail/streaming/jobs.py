@@ -14,7 +14,7 @@ sinks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,10 +126,14 @@ def run_tumbling_attribution(
     topic: str = DETAIL_TOPIC,
     bootstrap_servers: str | None = None,
     lateness_s: int = DEFAULT_LATENESS_S,
-    finish: bool = True,
+    finish: bool = False,
+    every: str | None = None,
 ) -> StreamRun:
     """The tumbling job: every final window's detail lines go to a folder named by the
-    window end and row count, and to `topic` as messages without key."""
+    window end and row count, and to `topic` as messages without key.
+
+    Windows that still fill are published only with finish=True, for an input that is complete.
+    With `every` the job keeps running, with a micro-batch at that interval."""
     folders = f"{run_dir}/windows"
     to_topic = K.topic_writer(topic, bootstrap_servers, f"{run_dir}/outbox")
 
@@ -143,11 +147,11 @@ def run_tumbling_attribution(
 
     run = StreamRun(spark, run_dir, key=("window_start", *A.SLOT_KEY), window_end="window_end",
                     allowed_lateness_s=lateness_s, emit=emit)
-    return run.run(tumbling_attribution_stream(msgs, size, lateness_s), finish=finish)
+    return run.run(tumbling_attribution_stream(msgs, size, lateness_s), finish=finish, every=every)
 
 
 def _tumbling_run(spark: SparkSession, data_dir: str, size: str = "100 seconds") -> StreamRun:
-    return run_tumbling_attribution(spark, message_stream(spark, data_dir), new_run_dir(spark, "tumbling"), size)
+    return run_tumbling_attribution(spark, message_stream(spark, data_dir), new_run_dir(spark, "tumbling"), size, finish=True)
 
 
 def tumbling_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +231,7 @@ def table_stream_dir(spark: SparkSession, folder: str, like: DataFrame) -> DataF
 # ---- slices of windows ----------------------------------------------------------------
 def run_tumbling_slice(spark: SparkSession, msgs: DataFrame, run_dir: str, size: str = "360 seconds",
                        topic: str = DETAIL_TOPIC, bootstrap_servers: str | None = None,
-                       lateness_s: int = DEFAULT_LATENESS_S) -> StreamRun:
+                       lateness_s: int = DEFAULT_LATENESS_S, finish: bool = False, every: str | None = None) -> StreamRun:
     """360-second tumbling slot attribution: every timed row goes to the window's folder as
     '(t,detail)', only the rows in the earliest tenth of the stime span to the topic."""
     to_topic = K.topic_writer(topic, bootstrap_servers, f"{run_dir}/outbox")
@@ -243,18 +247,18 @@ def run_tumbling_slice(spark: SparkSession, msgs: DataFrame, run_dir: str, size:
 
     run = StreamRun(spark, run_dir, key=("window_start", *A.SLOT_KEY), window_end="window_end",
                     allowed_lateness_s=lateness_s, emit=emit)
-    return run.run(tumbling_attribution_stream(msgs, size, lateness_s))
+    return run.run(tumbling_attribution_stream(msgs, size, lateness_s), finish=finish, every=every)
 
 
 def tumbling_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """360-second tumbling slot attribution with each window's earliest-tenth slice marked."""
-    run = run_tumbling_slice(spark, message_stream(spark, data_dir), new_run_dir(spark, "tumbling-slice"))
+    run = run_tumbling_slice(spark, message_stream(spark, data_dir), new_run_dir(spark, "tumbling-slice"), finish=True)
     return _timed_slice(run.result()).select("window_start", *A.SLOT_KEY, "t", "in_head", "detail")
 
 
 def sink_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The '(t,detail)' lines the tumbling slice job wrote, with their folder."""
-    run = run_tumbling_slice(spark, message_stream(spark, data_dir), new_run_dir(spark, "keyed-text"))
+    run = run_tumbling_slice(spark, message_stream(spark, data_dir), new_run_dir(spark, "keyed-text"), finish=True)
     return K.read_window_folders(spark, f"{run.run_dir}/windows").select("folder", F.col("line").alias("text"))
 
 
@@ -267,7 +271,8 @@ def sliding_two_feed_stream(msgs: DataFrame, lateness_s: int = DEFAULT_LATENESS_
 
 
 def run_sliding_slice(spark: SparkSession, msgs: DataFrame, run_dir: str, topic: str = DETAIL_TOPIC,
-                      bootstrap_servers: str | None = None, lateness_s: int = DEFAULT_LATENESS_S) -> StreamRun:
+                      bootstrap_servers: str | None = None, lateness_s: int = DEFAULT_LATENESS_S,
+                      finish: bool = False, every: str | None = None) -> StreamRun:
     """360-second windows every 60 s, item key, both feeds; each window's earliest-tenth
     slice goes to a folder named by end, bounds, row count and clicked count, and to the topic."""
     to_topic = K.topic_writer(topic, bootstrap_servers, f"{run_dir}/outbox")
@@ -286,7 +291,7 @@ def run_sliding_slice(spark: SparkSession, msgs: DataFrame, run_dir: str, topic:
 
     run = StreamRun(spark, run_dir, key=("window_start", *A.ITEM_KEY), window_end="window_end",
                     allowed_lateness_s=lateness_s, emit=emit)
-    return run.run(sliding_two_feed_stream(msgs, lateness_s))
+    return run.run(sliding_two_feed_stream(msgs, lateness_s), finish=finish, every=every)
 
 
 def _clicked() -> Column:
@@ -295,14 +300,14 @@ def _clicked() -> Column:
 
 def sliding_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """360/60-second item attribution with both feeds, each window cut to its earliest tenth."""
-    run = run_sliding_slice(spark, message_stream(spark, data_dir), new_run_dir(spark, "sliding-slice"))
+    run = run_sliding_slice(spark, message_stream(spark, data_dir), new_run_dir(spark, "sliding-slice"), finish=True)
     head = _timed_slice(run.result()).filter("in_head")
     return head.select("window_start", *A.ITEM_KEY, "t", _clicked().alias("clicked"), "detail")
 
 
 def stream_head_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sliding window: rows, time bounds, cutoff and the size of the earliest-tenth slice."""
-    run = run_sliding_slice(spark, message_stream(spark, data_dir), new_run_dir(spark, "head-slice"))
+    run = run_sliding_slice(spark, message_stream(spark, data_dir), new_run_dir(spark, "head-slice"), finish=True)
     rows = run.result().withColumn("t", time_value("stime"))
     n = rows.groupBy("window_start").agg(F.count("*").alias("n_rows"))
     sl = _timed_slice(run.result())
@@ -486,9 +491,15 @@ def stream_dedup_clicks(spark: SparkSession, data_dir: str, horizon_s: int = 600
 
 
 # ---- token demo streams ------------------------------------------------------------------
-def _token_stream(spark: SparkSession, data_dir: str, lateness_s: int = 120) -> DataFrame:
-    lines = token_stream(spark, data_dir).withWatermark("arrival_ts", f"{lateness_s} seconds")
-    return tag_tokens_of(lines.dropDuplicatesWithinWatermark(["seq"]))
+TOKEN_LATENESS_S = 120
+
+
+def tokens_of_stream(lines: DataFrame, lateness_s: int = TOKEN_LATENESS_S) -> DataFrame:
+    return tag_tokens_of(lines.withWatermark("arrival_ts", f"{lateness_s} seconds").dropDuplicatesWithinWatermark(["seq"]))
+
+
+def _token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tokens_of_stream(token_stream(spark, data_dir))
 
 
 def _joined(values: str = "_vals") -> Column:
@@ -528,18 +539,39 @@ def stream_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return StreamRun(spark, new_run_dir(spark, "window-rows"), key=None, output_mode="append").run(rows).result()
 
 
-def stream_delayed_reduce(spark: SparkSession, data_dir: str, pane_s: int = 1, delay_s: int = 12) -> DataFrame:
-    """Each 1-second pane of tokens reduced by key, to be emitted 12 seconds after the pane starts."""
-    toks = _token_stream(spark, data_dir)
-    g = toks.groupBy(F.window("arrival_ts", f"{pane_s} seconds").alias("w"), "key").agg(
-        F.collect_list(F.struct(F.struct("arrival_ts", "seq", "token_index").alias("o"), F.col("value").alias("v"))).alias("_vals")
+def join_values(values: Column) -> Column:
+    return F.array_join(values, T.JOIN_SEP)
+
+
+def run_delayed_reduce(spark: SparkSession, lines: DataFrame, run_dir: str, reducer: Callable[[Column], Column] = join_values,
+                       pane_s: int = 1, delay_s: int = 12, lateness_s: int = TOKEN_LATENESS_S,
+                       finish: bool = False, every: str | None = None) -> StreamRun:
+    """Reduce the tokens of each pane and key, and emit every pane once, `delay_s` seconds after its start.
+
+    `reducer` makes one value of the array of a key's token values in stream order. Time is that of
+    the latest record less the allowed lateness, so a pane is complete when it is emitted.
+    """
+    if pane_s <= 0 or delay_s <= 0 or delay_s % pane_s:
+        raise ValueError(f"a delay of {delay_s} s is not a multiple of panes of {pane_s} s")
+    placed = F.struct("arrival_ts", "seq", "token_index", "value")
+    panes = tokens_of_stream(lines, lateness_s).groupBy(F.window("arrival_ts", f"{pane_s} seconds").alias("w"), "key").agg(
+        F.collect_list(placed).alias("_tokens"), F.max("arrival_ts").alias(MAX_TS)
     )
-    g = g.select(
-        F.col("w.start").alias("pane_start"),
-        (F.col("w.start") + F.expr(f"INTERVAL {delay_s} SECONDS")).alias("emit_at"),
-        "key", _joined().alias("joined"),
+    values = F.transform(F.array_sort("_tokens"), lambda x: x["value"])
+    panes = panes.select(
+        F.col("w.start").alias("pane_start"), (F.col("w.start") + F.expr(f"INTERVAL {delay_s} SECONDS")).alias("emit_at"),
+        "key", reducer(values).alias("joined"), MAX_TS,
     )
-    return StreamRun(spark, new_run_dir(spark, "delayed-reduce"), key=("pane_start", "key")).run(g).result()
+    run = StreamRun(spark, run_dir, key=("pane_start", "key"), window_end="emit_at", allowed_lateness_s=lateness_s,
+                    emit=lambda rows, epoch: _record_emitted(run_dir, rows, epoch))
+    return run.run(panes, finish=finish, every=every)
+
+
+def stream_delayed_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token values of each 1-second pane and key joined with '??', as emitted 12 seconds after the pane's start."""
+    run = run_delayed_reduce(spark, token_stream(spark, data_dir), new_run_dir(spark, "delayed-reduce"), finish=True)
+    emitted = run.emitted_rows()
+    return (run.result() if emitted is None else emitted).select("pane_start", "emit_at", "key", "joined")
 
 
 # ---- reference SQL (DuckDB dialect) -----------------------------------------------------

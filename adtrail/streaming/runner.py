@@ -32,7 +32,7 @@ EPOCH = "_epoch"
 MAX_TS = "_max_ts"
 HOUR = "_end_hour"
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-FINAL_EPOCH = 1 << 40  # epoch number under which finish() writes its outputs
+FINAL_EPOCH = 1 << 40  # added to the last epoch number for the outputs of finish()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -200,21 +200,31 @@ class StreamRun:
             else:
                 conf.set(NO_DATA_BATCHES, prev)
 
-    def run(self, stream_df: DataFrame, finish: bool = True) -> "StreamRun":
-        """Process everything available now; with finish=True the input is complete and
-        the windows still open are emitted too."""
-        q = self.start(stream_df, available_now=True)
-        q.awaitTermination()
+    def run(self, stream_df: DataFrame, finish: bool = True, every: str | None = None) -> "StreamRun":
+        """Process everything available now, or with `every` (such as "10 seconds") keep running until stopped.
+
+        finish=True says that the input is complete, so the windows still open are emitted too.
+        """
+        self.start(stream_df, available_now=every is None, processing_time=every).awaitTermination()
         if finish:
             self.finish()
         return self
 
     def finish(self) -> None:
-        """Emit every window the watermark has not closed: the input is complete."""
-        if self.emit is None or self.window_end is None:
+        """Emit every window the watermark has not closed: the input is complete.
+
+        What was emitted is recorded, so a later run over more input does not emit it again.
+        """
+        store = _read_parquet_or_none(self.spark, self.store)
+        if self.emit is None or self.window_end is None or store is None:
+            return
+        last_epoch, last_end = store.agg(F.max(EPOCH), F.max(F.unix_micros(self.window_end))).first()
+        latest, emitted = self._progress_before(1 << 62)
+        if last_epoch is None or (emitted is not None and last_end <= emitted):
             return
-        _, wm_prev = self._progress_before(1 << 62)
-        self._emit_range(FINAL_EPOCH, wm_prev, None)
+        self._emit_range(FINAL_EPOCH + last_epoch, emitted, None)
+        self.spark.createDataFrame([(-1, latest, max(last_end, emitted or last_end))], "e bigint, m bigint, wm bigint").write.mode(
+            "overwrite").parquet(f"{self.progress}/e=-1")
 
     def emitted_rows(self) -> DataFrame | None:
         """Rows handed to `emit`, recorded by the emit callbacks under run_dir/emitted_rows."""

@@ -58,7 +58,7 @@ def test_windows_emitted_once_with_late_rows(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(staged)
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(staged)
     run_dir = new_run_dir(spark, "runner-test")
-    run = J.run_tumbling_attribution(spark, stream, run_dir, lateness_s=300)
+    run = J.run_tumbling_attribution(spark, stream, run_dir, lateness_s=300, finish=True)
 
     emitted = spark.read.parquet(f"{run_dir}/emitted_rows").collect()
     got = sorted((r.window_start.replace(tzinfo=None), r.sid, r.click_a_1) for r in emitted)
