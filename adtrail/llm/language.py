@@ -1,8 +1,8 @@
 """Language identification by interpolated Kneser-Ney character models.
 
 Each language has a model of the letters inside words, from the start of a word to its end. All
-models share one sorted array of n-gram hashes for each order, with a column of log probabilities
-for each language. A task looks each distinct word up once and sums the words of a text.
+models share one sorted array of n-gram hashes for each order, with the log probabilities of the
+languages that have the n-gram. Spark counts and smooths the n-grams. A task looks each distinct word up once and sums the words of a text.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm.tables import filter_texts, offsets, read_table, steps
+from adtrail.llm.tables import filter_texts, gather, materialise, offsets, read_table, steps
 
 ORDER = 5
 EDGE = "\n"  # start and end of a word
 UNKNOWN = "und"
 #: Expected number of training documents of each language; one in five of them calibrates.
-TRAINING_DOCS = 2000
+TRAINING_DOCS = 3000
 SCORED_CHARS = 1 << 18
 
 
@@ -48,40 +48,72 @@ def codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def kneser_ney(counts: dict[str, int]) -> tuple[dict[str, float], dict[str, float]]:
-    """Interpolated probabilities of all n-grams, and the weight that each context leaves to the shorter one.
+def kneser_ney(grams: DataFrame) -> list[DataFrame]:
+    """For n = 1 ... ORDER, (lang, gram, chance, weight) of all n-grams, interpolated.
 
-    `counts` holds n-grams of full order, and shorter ones that begin at a word's start. Below full
-    order an n-gram counts by how many different letters come before it, except at a word's start.
+    `grams` (lang, gram, n) holds n-grams of full order, and shorter ones that begin at a word's start.
+    Below full order an n-gram counts by how many different letters come before it, except at a word's
+    start. `weight` is what an n-gram leaves to the shorter context when it comes before a letter.
     """
-    levels = [Counter() for _ in range(ORDER + 1)]
-    for gram, n in counts.items():
-        levels[len(gram)][gram] += n
-    for n in range(ORDER, 1, -1):
-        for gram in levels[n]:
-            levels[n - 1][gram[1:]] += 1
-    total = sum(levels[1].values())
-    chance = {g: (n + 0.5) / (total + 0.5 * (len(levels[1]) + 1)) for g, n in levels[1].items()}
-    weight = {"": 0.5 / (total + 0.5 * (len(levels[1]) + 1))}  # an unseen letter
-    for level in levels[2:]:
-        sizes = Counter(level.values())
-        discount = sizes[1] / (sizes[1] + 2 * sizes[2]) if sizes[1] else 0.5
-        totals, kinds = defaultdict(int), defaultdict(int)
-        for gram, n in level.items():
-            totals[gram[:-1]] += n
-            kinds[gram[:-1]] += 1
-        weight |= {c: discount * kinds[c] / totals[c] for c in totals}
-        for gram, n in level.items():
-            chance[gram] = max(n - discount, 0) / totals[gram[:-1]] + weight[gram[:-1]] * chance[gram[1:]]
-    return chance, weight
+    ends = F.explode(F.sequence(F.lit(1), F.length("gram"))).alias("start")
+    whole = F.sum(F.when(F.col("start") == 1, F.col("n"))).alias("n")
+    seen = grams.select("lang", "gram", "n", ends).groupBy("lang", F.expr("substring(gram, start)").alias("gram")).agg(whole)
+    shorter = F.struct(F.expr("substring(gram, 2)").alias("gram"), F.lit(1).cast("long").alias("n"))
+    counts = seen.select("lang", F.explode(F.array(F.struct("gram", "n"), shorter)).alias("own")).select("lang", "own.*")
+    counts = counts.where("n IS NOT NULL AND gram <> ''").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = materialise(counts.withColumn("size", F.length("gram")), "letter-counts")
+
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    sizes = counts.groupBy("lang", "size").agg(F.sum("n").alias("letters"), F.count("*").alias("kinds"), F.when(once > 0, once / (once + 2 * twice)).otherwise(0.5).alias("discount"))
+    sizes = materialise(sizes, "letter-discounts")
+    contexts = counts.where("size > 1").groupBy("lang", "size", F.expr("left(gram, size - 1)").alias("gram")).agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
+    contexts = contexts.join(F.broadcast(sizes.select("lang", "size", "discount")), ["lang", "size"]).withColumn("weight", F.expr("discount * followers / total"))
+
+    levels = []
+    for n in range(1, ORDER + 1):
+        own = counts.where(F.col("size") == n)
+        if n == 1:
+            all_letters = F.broadcast(sizes.where("size = 1").select("lang", "letters", "kinds"))
+            own = own.join(all_letters, "lang").withColumn("chance", F.expr("(n + 0.5D) / (letters + 0.5D * (kinds + 1))"))
+        else:
+            before = levels[-1].select("lang", F.col("gram").alias("context"), "total", "discount", F.col("weight").alias("left_over"))
+            after = levels[-1].select("lang", F.col("gram").alias("suffix"), F.col("chance").alias("lower"))
+            own = own.withColumn("context", F.expr("left(gram, size - 1)")).withColumn("suffix", F.expr("substring(gram, 2)"))
+            own = own.join(before, ["lang", "context"]).join(after, ["lang", "suffix"])
+            own = own.withColumn("chance", F.expr("greatest(n - discount, 0) / total + left_over * lower"))
+        following = contexts.where(F.col("size") == n + 1).select("lang", "gram", "total", "discount", "weight")
+        own = own.select("lang", "gram", "chance").join(following, ["lang", "gram"], "left")
+        levels.append(materialise(own, "letter-chances"))
+    return [x.select("lang", "gram", "chance", F.coalesce("weight", F.lit(1.0)).alias("weight")) for x in levels]
+
+
+def unseen_letters(letters: DataFrame) -> dict[str, float]:
+    """The probability that the single letters of each language leave to an unseen one."""
+    return {r["lang"]: max(r["rest"], 1e-12) for r in letters.groupBy("lang").agg((1 - F.sum("chance")).alias("rest")).collect()}
+
+
+def hashed(grams: DataFrame, n: int, languages: list[str]) -> pa.Table:
+    """(hash, language, chance, weight) of n-grams: the language's number, and natural logs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                own = ngram_hashes(codes("".join(batch["gram"].to_pylist())))[n - 1][n - 1 :: n]
+                number = pc.index_in(batch["lang"], pa.array(languages)).cast(pa.int16())
+                logs = [pa.array(np.log(np.maximum(batch[x].to_numpy(), 1e-12)).astype(np.float32)) for x in ("chance", "weight")]
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), number, *logs], ["hash", "language", "chance", "weight"])
+
+    return grams.mapInArrow(run, "hash long, language short, chance float, weight float").toArrow()
 
 
 @dataclass
 class LanguageModel:
-    """languages; hashes, chances and weights by order (rows as in the hashes, a column per language)."""
+    """Sorted n-gram hashes of each order, and where the entries of each begin: one for each language that has it."""
 
     languages: list[str]
     hashes: list[np.ndarray]
+    begins: list[np.ndarray]
+    owners: list[np.ndarray]  # the language of each entry
     chances: list[np.ndarray]
     weights: list[np.ndarray]
     unseen: np.ndarray
@@ -89,24 +121,18 @@ class LanguageModel:
     sharpness: float = 1.0
 
     @classmethod
-    def fit(cls, counts: dict[str, dict[str, int]]) -> LanguageModel:
-        languages = sorted(counts)
-        models = [kneser_ney(counts[x]) for x in languages]
-        rows = [[], [], []]
-        for n in range(1, ORDER + 1):
-            grams = sorted({g for chance, weight in models for x in (chance, weight) for g in x if len(g) == n})
-            found = ngram_hashes(codes("".join(grams)))[n - 1][n - 1 :: n] if grams else np.empty(0, np.uint64)
+    def fit(cls, grams: DataFrame) -> LanguageModel:
+        """Learn from n-gram counts (lang, gram, n) as in kneser_ney()."""
+        levels = kneser_ney(grams)
+        unseen = unseen_letters(levels[0])
+        languages, parts = sorted(unseen), []
+        for n, level in enumerate(levels, 1):
+            table = hashed(level, n, languages)
+            found = table["hash"].to_numpy().view(np.uint64)
             order = np.argsort(found)
-            table = np.full((2, len(grams), len(languages)), [[[np.nan]], [[0.0]]])
-            for k, model in enumerate(models):
-                for part, own in enumerate(model):
-                    known = [(i, own[g]) for i, g in enumerate(grams) if g in own]
-                    if known:
-                        at, value = zip(*known, strict=True)
-                        table[part, list(at), k] = np.log(np.maximum(value, 1e-12))
-            for out, new in zip(rows, (found, *table.astype(np.float32)), strict=True):
-                out.append(new[order])
-        return cls(languages, *rows, np.log([w[""] for _, w in models]).astype(np.float32))
+            keys, begins = np.unique(found[order], return_index=True)
+            parts.append((keys, np.append(begins, len(found)), *(table[x].to_numpy()[order] for x in ("language", "chance", "weight"))))
+        return cls(languages, *map(list, zip(*parts, strict=True)), np.log([unseen[x] for x in languages]).astype(np.float32))
 
     def word_scores(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of each word (row) in each language (column), and the words' letters and ends."""
@@ -122,18 +148,21 @@ class LanguageModel:
             # letters since the word's start, with the edge before it; an edge closes the word before it
             start = np.maximum.accumulate(np.where(edge, place, 0))
             depth = place - np.where(edge, np.concatenate([[0], start[:-1]]), start) + 1
-            value, weight = np.broadcast_to(self.unseen, (len(letters), len(self.unseen))), None
+            value, weight = np.broadcast_to(self.unseen, (len(letters), len(self.unseen))), 0
             for n, own in enumerate(ngram_hashes(letters)):
                 keys = self.hashes[n]
-                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                found = (keys[at] == own) if len(keys) else np.zeros(len(own), bool)
-                lower = value if weight is None else value + weight
-                seen = np.where(found[:, None], self.chances[n][at], np.nan)
-                new = np.where(np.isnan(seen), lower, seen)
-                value = np.where((depth > n)[:, None], new, value)
+                value = np.where((depth > n)[:, None], value + weight, value)
+                at = np.searchsorted(keys, own)
+                at[at == len(keys)] = 0
+                found = np.flatnonzero((keys[at] == own) & (depth > n)) if len(keys) else np.empty(0, np.int64)
+                first = self.begins[n][at[found]]
+                many = self.begins[n][at[found] + 1] - first
+                entries, row = gather(first, many), np.repeat(found, many)
+                value[row, self.owners[n][entries]] = self.chances[n][entries]
                 # what stands before the next letter is its context
-                weight = np.where(found[:, None], self.weights[n][at], 0)
-                weight = np.concatenate([np.zeros((1, weight.shape[1]), np.float32), weight[:-1]])
+                weight = np.zeros(value.shape, np.float32)
+                inner = row + 1 < len(letters)
+                weight[row[inner] + 1, self.owners[n][entries[inner]]] = self.weights[n][entries[inner]]
             scores[a:b] = np.add.reduceat(value[1:], np.concatenate([[0], np.flatnonzero(edge)[1:-1]]))
         scores[sizes == 0] = 0
         return scores, sizes
@@ -195,11 +224,10 @@ def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own)), pa.array(list(own)), pa.array(list(own.values()), pa.int64())], ["lang", "gram", "n"])
 
     grams = chosen.where("part > 0").mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    grams = grams.where((F.col("n") > 1) | (F.length("gram") < ORDER))  # most n-grams seen once are noise
-    counts = {lang: {} for lang in sizes}
-    for lang, gram, n in zip(*(c.to_pylist() for c in grams.toArrow().columns), strict=True):
-        counts[lang][gram] = n
-    model = LanguageModel.fit({k: v for k, v in counts.items() if v} or {k: {EDGE + k[:1]: 1} for k in counts})
+    some = materialise(grams, "letter-grams")
+    if some.isEmpty():
+        some = docs.sparkSession.createDataFrame([(k, EDGE + k[:1], 1) for k in sizes], some.schema)
+    model = LanguageModel.fit(some)
     held = chosen.where(F.col("part") == 0).where(F.col("lang").isin(model.languages)).select("text", "lang").toArrow()
     model.calibrate(held["text"].to_pylist(), held["lang"].to_pylist())
     return model

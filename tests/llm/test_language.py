@@ -4,6 +4,7 @@ import random
 
 from adtrail.llm.language import EDGE, codes, identify, kneser_ney, ngram_hashes, train
 
+GRAMS = "lang string, gram string, n long"
 DOCS = "doc_id long, text string, lang string, score string"
 SOUNDS = {"aa": ["ba", "do", "ki", "mu", "ra", "te"], "bb": ["sch", "ung", "ein", "ver", "ach", "ze"], "cc": ["eau", "oi", "ment", "tion", "qu", "re"]}
 
@@ -34,7 +35,9 @@ def test_probabilities_sum_to_one_and_scores_follow_them(spark):
         for end in range(2, len(word) + 1):
             gram = word[max(0, end - 5) : end]
             counts[gram] = counts.get(gram, 0) + 1
-    chance, weight = kneser_ney(counts)
+    levels = [r for level in kneser_ney(spark.createDataFrame([("aa", g, n) for g, n in counts.items()], GRAMS)) for r in level.collect()]
+    chance, weight = {r.gram: r.chance for r in levels}, {r.gram: r.weight for r in levels}
+    weight[""] = 1 - sum(p for g, p in chance.items() if len(g) == 1)
 
     def p(context, letter):
         if not context:
@@ -45,3 +48,10 @@ def test_probabilities_sum_to_one_and_scores_follow_them(spark):
     for context in ("", EDGE, EDGE + "ba", "bado"):
         assert abs(sum(p(context, x) for x in letters) + (p(context, "?") if not context else 0) - 1) < 0.02
     assert len(set(ngram_hashes(codes("abcabc"))[2][2:].tolist())) == 3
+
+
+def test_ngrams_seen_once_are_learned(spark):
+    words = "badoki kimura dotera"
+    model = train(spark.createDataFrame([(i, words if i == 1 else "mu", "aa", "x") for i in range(10)], DOCS))
+    five = set(model.hashes[4].tolist())
+    assert {int(ngram_hashes(codes(w[k : k + 5]))[4][4]) for w in words.split() for k in range(len(w) - 4)} <= five
