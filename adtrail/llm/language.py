@@ -25,6 +25,12 @@ UNKNOWN = "und"
 #: Expected number of training documents of each language; one in five of them calibrates.
 TRAINING_DOCS = 3000
 SCORED_CHARS = 1 << 18
+#: Texts are calibrated on their first words too, so that short ones have limits of their own.
+FIRST_WORDS = (1, 3, 10, 30, 100, 300, 1000)
+#: Accepted texts lie at most SPREAD times as far above their language's median as this quantile does.
+QUANTILE, SPREAD = 0.9, 4
+#: Nats a letter above the median that are always accepted: texts that mix known languages reach 0.85, those in another one start near 1.2.
+MIXED = 0.9
 
 
 def distinct_words(texts: pa.LargeStringArray) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -117,7 +123,7 @@ class LanguageModel:
     chances: list[np.ndarray]
     weights: list[np.ndarray]
     unseen: np.ndarray
-    limits: np.ndarray | None = None  # largest accepted cross-entropy of each language
+    limits: list[tuple[np.ndarray, np.ndarray]] | None = None  # of each language: letters, and the largest accepted cross-entropy there
     sharpness: float = 1.0
 
     @classmethod
@@ -167,9 +173,13 @@ class LanguageModel:
         scores[sizes == 0] = 0
         return scores, sizes
 
-    def entropies(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    def entropies(self, texts: pa.LargeStringArray, first_words: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per letter of every text (row) in each language, and the texts' letters."""
         words, numbers, bounds = distinct_words(texts)
+        if first_words:
+            sizes = np.diff(bounds)
+            numbers = numbers[np.arange(len(numbers)) - np.repeat(bounds[:-1], sizes) < first_words]
+            bounds = np.concatenate([[0], np.cumsum(np.minimum(sizes, first_words))])
         scores, sizes = self.word_scores(words)
         filled = np.diff(bounds) > 0
         total, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
@@ -179,21 +189,36 @@ class LanguageModel:
         return -total / np.maximum(letters, 1)[:, None], letters
 
     def calibrate(self, texts: list[str], languages: list[str]) -> None:
-        """Set the largest accepted cross-entropies and the sharpness of the scores on texts the model has not seen."""
-        found, letters = self.entropies(pa.array(texts, pa.large_string()))
-        true = np.array([self.languages.index(x) for x in languages], np.int64)
-        found, true = found[letters > 0], true[letters > 0]
-        self.limits = np.full(len(self.languages), np.inf)
-        for k in range(len(self.languages)):
-            if (own := found[true == k, k]).size:
-                middle = np.median(own)
-                self.limits[k] = middle + 2 * max(own.max() - middle, 0.5)
+        """Set the largest accepted cross-entropies and the sharpness of the scores on texts the model has not seen.
+
+        A few texts with a wrong language among them do not move the limits.
+        """
+        texts = pa.array(texts, pa.large_string())
+        labels = np.array([self.languages.index(x) for x in languages], np.int64)
+        points = [[] for _ in self.languages]
+        for first_words in (*FIRST_WORDS, None):
+            found, letters = self.entropies(texts, first_words)
+            for k, own in enumerate(points):
+                if (some := (labels == k) & (letters > 0)).any():
+                    middle, high = np.quantile(found[some, k], [0.5, QUANTILE])
+                    few = 0.5 / np.sqrt(some.sum())  # the fewer texts, the less their quantile tells
+                    own.append((np.median(letters[some]), middle + max(SPREAD * (high - middle + few), MIXED)))
+        self.limits = [tuple(np.array(sorted(own) or [(1, np.inf)]).T) for own in points]
+        found, true = found[letters > 0], labels[letters > 0]
         if len(true):
             loss = {}
             for sharpness in (1, 2, 4, 8, 16, 32):
                 loss[sharpness] = -np.log(np.maximum(softmax(-sharpness * found)[np.arange(len(true)), true], 1e-9)).mean()
             self.sharpness = min(loss, key=loss.get)
 
+    def accepted(self, found: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """Whether texts fit their best language about as well as its own texts of that length do."""
+        best, limit = found.argmin(axis=1), np.empty(len(found))
+        for k, (sizes, limits) in enumerate(self.limits):
+            own = best == k
+            limit[own] = np.interp(np.log(np.maximum(letters[own], 1)), np.log(sizes), limits)
+        return (letters > 0) & (found.min(axis=1) <= limit)
+
 
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=1, keepdims=True))
@@ -251,7 +276,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             row = np.arange(len(best))
             score = np.where(some, softmax(-own.sharpness * found)[row, best], 0.0)
             least = found[row, best]
-            columns = [names[np.where(some, best, -1)], score, np.where(some, least, 0.0), some & (least <= own.limits[best])]
+            columns = [names[np.where(some, best, -1)], score, np.where(some, least, 0.0), own.accepted(found, letters)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, columns)], ["doc_id", "lang_pred", "score", "cross_entropy", "accepted"])
 
     out = "doc_id long, lang_pred string, score double, cross_entropy double, accepted boolean"
@@ -263,8 +288,7 @@ def known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def accepted(batch: pa.RecordBatch) -> np.ndarray:
-        found, letters = shared.value.entropies(batch["text"])
-        return (letters > 0) & (found.min(axis=1) <= shared.value.limits[found.argmin(axis=1)])
+        return shared.value.accepted(*shared.value.entropies(batch["text"]))
 
     return filter_texts(docs, accepted)
 

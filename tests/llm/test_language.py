@@ -55,3 +55,14 @@ def test_ngrams_seen_once_are_learned(spark):
     model = train(spark.createDataFrame([(i, words if i == 1 else "mu", "aa", "x") for i in range(10)], DOCS))
     five = set(model.hashes[4].tolist())
     assert {int(ngram_hashes(codes(w[k : k + 5]))[4][4]) for w in words.split() for k in range(len(w) - 4)} <= five
+
+
+def test_a_few_wrong_labels_do_not_open_the_limits(spark):
+    rng = random.Random(6)
+    model = train(spark.createDataFrame([(i, made_up(rng, lang), lang, "x") for i in range(60) for lang in ("aa", "bb")], DOCS))
+    own = [made_up(rng, "aa", n) for n in (5, 20, 60, 200) for _ in range(50)]
+    foreign = [made_up(rng, "cc", n) for n in (20, 60, 200) for _ in range(2)]  # labelled "aa" by mistake
+    model.calibrate(own + foreign, ["aa"] * len(own + foreign))
+    new = [made_up(rng, "aa", n) for n in (5, 20, 60, 200) for _ in range(20)] + [made_up(rng, "cc", n) for n in (20, 60, 200) for _ in range(20)]
+    got = identify(spark.createDataFrame([(i, x, None, None) for i, x in enumerate(new)], DOCS), model).where("lang_pred = 'aa'").collect()
+    assert {r.doc_id for r in got if r.accepted} == set(range(80))
