@@ -24,6 +24,7 @@ STEPS = 20
 BLOCK = 1000
 LEADERS = 2048
 STARTS = 3
+LONGEST = 1e15  # largest component in a graph, in units of the usual one
 
 EDGES = "node long, near long, distance float"
 
@@ -44,9 +45,28 @@ def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
 
 
 def stacked(structs: pa.StructArray, field: str) -> np.ndarray:
-    """Rows of half-precision vectors as a matrix."""
-    values = structs.field(field)
-    return np.frombuffer(b"".join(values.to_pylist()), np.float16).reshape(len(values), -1).astype(np.float32)
+    """Rows of shortened() vectors as a matrix."""
+    values = structs.field(field).to_pylist()
+    rows = np.frombuffer(b"".join(values), short_type(len(values[0]) // 2 - 2))
+    return rows["parts"].astype(np.float32) * rows["scale"][:, None]
+
+
+def short_type(length: int) -> np.dtype:
+    return np.dtype([("scale", np.float32), ("parts", np.float16, (length,))])
+
+
+def shortened(x: np.ndarray) -> list[bytes]:
+    """Each row in half precision relative to its own largest component, after that component."""
+    rows = np.empty(len(x), short_type(x.shape[1]))
+    rows["scale"] = np.abs(x).max(axis=1)
+    rows["parts"] = x / np.maximum(rows["scale"], np.finfo(np.float32).tiny)[:, None]
+    return [r.tobytes() for r in rows]
+
+
+def scaled(vectors: list, unit: float) -> np.ndarray:
+    """Vectors as rows in single precision, in units of `unit`; very long ones keep their direction only, so that squares stay finite."""
+    x = np.stack(vectors) / unit
+    return (x * np.minimum(1, LONGEST / np.abs(x).max(axis=1, keepdims=True))).astype(np.float32)
 
 
 def squared(x: np.ndarray) -> np.ndarray:
@@ -103,19 +123,19 @@ def both_ways(graph: DataFrame) -> DataFrame:
 
 def neighbour_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """(node, near, distance) with DEGREE neighbours of each row of nodes (node, vector)."""
-    largest = nodes.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
+    usual = nodes.agg(F.percentile_approx(F.array_max(F.transform("vector", F.abs)), 0.5)).first()[0] or 1.0
     leaders = nodes.orderBy(F.xxhash64("node")).limit(LEADERS * STARTS).select("vector").toArrow()["vector"].to_pylist()
-    leaders = np.array(leaders, np.float32) / largest
+    leaders = scaled(leaders, usual) if leaders else np.empty((0, 0), np.float32)
     few = max(1, min(LEADERS, nodes.count() // BLOCK))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Vectors in half precision, and the nearest leader in each of the first graph's starts."""
         for batch in batches:
             if batch.num_rows:
-                x = np.stack([v.values.to_numpy() for v in batch["vector"]]).astype(np.float32) / largest
+                x = scaled([v.values.to_numpy() for v in batch["vector"]], usual)
                 own = [leaders[k::STARTS][:few] for k in range(STARTS)]
                 blocks = np.stack([np.argmin((y**2).sum(axis=1) - 2 * x @ y.T, axis=1) if len(y) else np.zeros(len(x), np.int64) for y in own], axis=1)
-                yield pa.RecordBatch.from_arrays([batch["node"], pa.array([v.tobytes() for v in x.astype(np.float16)], pa.binary()), pa.array(list(blocks))], ["node", "short", "blocks"])
+                yield pa.RecordBatch.from_arrays([batch["node"], pa.array(shortened(x), pa.binary()), pa.array(list(blocks))], ["node", "short", "blocks"])
 
     short = materialise(nodes.select("node", "vector").mapInArrow(shorten, "node long, short binary, blocks array<long>"), "short-vectors")
     member = F.struct("node", "short")

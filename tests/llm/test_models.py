@@ -79,3 +79,13 @@ def test_fewer_candidates_than_asked(spark):
     got = nearest(spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0])], schema), F.col("vec_id") == 0, 10)
     assert [(r.rank, r.vec_id) for r in got.orderBy("rank").collect()] == [(1, 1), (2, 2)]
     assert nearest(spark.createDataFrame([], schema), F.col("vec_id") == 0, 10).count() == 0
+
+
+def test_one_huge_vector_leaves_the_others_their_neighbours(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 12))
+    x[7] *= 1e9
+    got = nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).collect()
+    found = {(r.query_id, r.vec_id) for r in got}
+    want = {(q, int(i)) for q in range(0, 3000, 100) for i in np.argsort(((x - x[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(found & want) >= 0.95 * len(want)
