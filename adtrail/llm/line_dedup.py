@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.tables import materialise, read_table
 
+#: Site-wide lines can stand on a twelfth of a host's pages only, as not every page of a site has the same frame.
+RATIO = 0.04
+
 
 def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
@@ -25,8 +28,9 @@ def boilerplate_lines(pages: DataFrame, host: str, ratio: float, min_pages: int)
     return frequent.groupBy("_host").agg(F.collect_set("_line").alias("_drop"))
 
 
-def drop_boilerplate(pages: DataFrame, host: str = "source", ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
-    """Drop the lines that more than `ratio` of their host's pages hold, and at least `min_pages` of them.
+def drop_boilerplate(pages: DataFrame, host: str = "source", ratio: float = RATIO, min_pages: int = 3) -> DataFrame:
+    """Drop the lines that more than `ratio` of their host's pages hold, and at least `min_pages` of them,
+    so that a few pages of a small host may share a line.
 
     Lines are compared without spaces around them; blank lines stay. The result has the columns of
     `pages` with the new text, and lines_dropped. A page whose every line is boilerplate keeps its

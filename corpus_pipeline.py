@@ -24,7 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that a tenth of their source's documents share."""
+    """All documents, without the lines that are boilerplate of their source."""
     cleaned = drop_boilerplate(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

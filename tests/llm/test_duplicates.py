@@ -31,6 +31,15 @@ def test_lines_frequent_on_their_host_go(spark):
     assert drop_boilerplate(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_boilerplate_on_few_pages_goes_from_every_host(spark):
+    # Made-up hosts of 200 pages with a footer on 5 to 15% of them, and a small host whose two pages share a line.
+    shares = {"a": 10, "b": 17, "c": 20, "d": 30}
+    rows = [(i, f"{host} text {i}" + "\nfooter" * (i < n), host, 1, "x") for host, n in shares.items() for i in range(200)]
+    rows += [(i, f"small text {i}" + "\nfooter" * (i < 2), "small", 1, "x") for i in range(10)]
+    got = drop_boilerplate(spark.createDataFrame(rows, DOCS)).where("text LIKE '%footer%'").collect()
+    assert sorted((r.source, r.doc_id) for r in got) == [("small", 0), ("small", 1)]
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(1)
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(60)] + [(5, 5)]
