@@ -42,12 +42,16 @@ DISGUISE = re.compile(
     rf"(?P<at>{AT}|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s|{DOT})))"
     rf"|(?P<dot>{DOT}|(?<=\w)\s+dot\s+(?=\w))"
     rf"|\b(?P<plus>plus)\s+(?={DIGIT_WORD}\b|[0-9])"
-    rf"|\b(?P<digits>{DIGIT_WORD}(?:[\s-]+{DIGIT_WORD})+)\b"
+    rf"|\b(?P<digits>{DIGIT_WORD}(?:[\s-]+{DIGIT_WORD})*)\b"
     rf"|(?P<hidden>[{INVISIBLE}])|(?P<letter>[{re.escape(''.join(LOOKALIKES))}])",
     re.IGNORECASE,
 )
+#: What stands before or after a single digit word that is part of a number.
+BEFORE_DIGIT = re.compile(rf"(?:[0-9][\s-]+|\w\s+dot\s+|\bplus\s+|{DOT})\Z", re.IGNORECASE)
+AFTER_DIGIT = re.compile(rf"[\s-]+[0-9]|\s+dot\s+\w|{DOT}", re.IGNORECASE)
+NEARBY = 20  # characters looked at before a digit word
 #: Texts without any of this hold no disguise. Runs outside Python for a whole batch.
-SUSPECT = rf"(?i)[\[({{<]\s*(at|@|dot|\.)\s*[\])}}>]|\sdot\s|\bplus\s|\b{DIGIT_WORD}[\s-]+{DIGIT_WORD}\b|[{INVISIBLE}\x{{370}}-\x{{52f}}\x{{ff01}}-\x{{ff5e}}]"
+SUSPECT = rf"(?i)[\[({{<]\s*(at|@|dot|\.)\s*[\])}}>]|\sdot\s|\bplus\s|\b{DIGIT_WORD}[\s-]+({DIGIT_WORD}\b|[0-9])|[0-9][\s-]+{DIGIT_WORD}\b|[{INVISIBLE}\x{{370}}-\x{{52f}}\x{{ff01}}-\x{{ff5e}}]"
 
 
 def luhn(digits: str) -> bool:
@@ -100,6 +104,8 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
 
     for m in DISGUISE.finditer(text):
         a, b = m.span()
+        if m[0].lower() in DIGITS and not (BEFORE_DIGIT.search(text[max(0, a - NEARBY) : a]) or AFTER_DIGIT.match(text, b)):
+            continue  # a word like any other
         add(text[last:a], range(last, a), range(last + 1, a + 1))
         last = b
         if m.lastgroup == "digits":
@@ -112,7 +118,7 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Spans of the source that only the rewritten text shows; none overlaps a plain one of its kind."""
+    """Spans of the source that only the rewritten text shows; none lies within a plain one of its kind."""
     new, starts, ends = rewrite(text)
     found = {}
     for kind, spans in plain_spans(new).items():
@@ -121,7 +127,7 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
         for a, b in mapped:
             while k < len(own) and own[k][1] <= a:
                 k += 1
-            if k == len(own) or own[k][0] >= b:
+            if k == len(own) or a < own[k][0] or b > own[k][1]:
                 found[kind].append((a, b))
     return found
 

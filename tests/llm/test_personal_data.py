@@ -40,6 +40,11 @@ def test_plain_identifiers(text, want):
         ("jаnе＠ехаmрlе.соm!", {"email": "jаnе＠ехаmрlе.соm"}),
         ("call plus four four two zero seven nine four six zero nine five eight ok", {"phone": "plus four four two zero seven nine four six zero nine five eight"}),
         ("host 10 dot 0 dot 0 dot 7", {"ip": "10 dot 0 dot 0 dot 7"}),
+        ("to jаne@example.com now", {"email": "jаne@example.com"}),  # Cyrillic а
+        ("jane dot smith@example.com", {"email": "jane dot smith@example.com"}),
+        ("at one nine two dot one six eight dot zero dot one", {"ip": "one nine two dot one six eight dot zero dot one"}),
+        ("at 10 dot zero dot 0 [dot] seven", {"ip": "10 dot zero dot 0 [dot] seven"}),
+        ("one of 1.2.3.4 and two more", {}),
         ("we met at noon. The dot at the end, one two three.", {}),
         ("look at example.com", {}),
         ("a@b.cd and x@y.zw", {}),
