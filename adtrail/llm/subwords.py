@@ -38,10 +38,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> Subwords:
-    """One encoder for each worker process and file."""
+def load(path: str, plain: bool = False) -> Subwords:
+    """One encoder for each worker process and file; a `plain` one reads the strings of special tokens as text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
-    return Subwords(path)
+    return Subwords(path, plain)
 
 
 def ragged(lists: list[list[int]]) -> pa.LargeListArray:
@@ -71,8 +71,9 @@ class ByteLetters(dict):
 
 
 class Subwords:
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         self.full = Tokenizer.from_file(path)
+        self.full.encode_special_tokens = plain
         self.spaced = bool(self.full.encode(" ", add_special_tokens=False).ids)  # white space is part of a token
         change = self.full.normalizer.normalize_str if self.full.normalizer else str
         self.lowers, self.composes = change("A") == "a", change("é") == "é"
@@ -113,6 +114,21 @@ class Subwords:
         found = [self.word_ids(strings(plain)), self.whole_ids([" " * self.spaced + w for w in strings(other)])]
         self.known = tuple(pa.concat_arrays(x) for x in zip(self.known, (plain, found[0]), (other, found[1]), strict=True))
 
+    def places(self, words: pa.LargeStringArray) -> pa.Array:
+        """Where distinct words stand among the known ones, once those missing are learned."""
+        if len(self.known[0]) > KNOWN_WORDS:
+            self.known = NOTHING_KNOWN
+        place = pc.index_in(words, self.known[0])
+        if place.null_count:
+            self.learn(words.filter(pc.is_null(place)))
+            place = pc.index_in(words, self.known[0])
+        return place
+
+    def word_lists(self, words: pa.LargeStringArray) -> pa.LargeListArray:
+        """Ids of each of the distinct words, none with a space in it, as they stand after a space."""
+        place = self.places(words)
+        return self.known[1].take(place)
+
     def encode(self, texts: pa.LargeStringArray, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and how many each has; `end` closes every text if given."""
         n = len(texts)
@@ -121,18 +137,11 @@ class Subwords:
             whole |= pc.match_substring_regex(texts, JOINED_SPACE).to_numpy(zero_copy_only=False)
         else:
             texts = pc.replace_substring(texts, "\n", " ")
-        if len(self.known[0]) > KNOWN_WORDS:
-            self.known = NOTHING_KNOWN
         pieces = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         bounds = offsets(pieces)
         flat = pieces.flatten()
         coded = flat.dictionary_encode()
-        codes, words = coded.indices.to_numpy(), coded.dictionary
-        place = pc.index_in(words, self.known[0])
-        if place.null_count:
-            self.learn(words.filter(pc.is_null(place)))
-            place = pc.index_in(words, self.known[0])
-        codes = place.to_numpy()[codes].astype(np.int64)
+        codes = self.places(coded.dictionary).to_numpy()[coded.indices.to_numpy()].astype(np.int64)
         parts = [self.known[1]]
         if self.spaced:  # the first word of a text has no space before it
             codes[bounds[:-1]] = len(parts[0]) + np.arange(n)

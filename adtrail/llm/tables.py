@@ -46,6 +46,27 @@ def steps(batches: Iterator[pa.RecordBatch], text: str = "text", chars: int = ST
             pa.default_memory_pool().release_unused()  # workers live on, and share their executor's memory
 
 
+ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary()}
+
+
+def batches_of(rows: Iterator[tuple], names: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Rows with columns `names` ("a long, b binary") as Arrow batches of about `size` bytes of binary values, and 10,000 rows at most."""
+    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (c.split() for c in names.split(", "))])
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
+
+    held, filled = [], 0
+    for row in rows:
+        held.append(row)
+        filled += sum(len(x) for x in row if isinstance(x, bytes))
+        if filled >= size or len(held) == 10_000:
+            yield batch(held)
+            held, filled = [], 0
+    if held:
+        yield batch(held)
+
+
 def offsets(lists: pa.LargeListArray | pa.ListArray) -> np.ndarray:
     """Where each list begins in `lists.flatten()`, and the end of the last."""
     own = lists.offsets.to_numpy()
