@@ -33,10 +33,11 @@ JUDGED = 2_000_000
 #: Bytes of text for each word, at least: an upper bound of the corpus' windows.
 BYTES_A_WORD = 4
 
-#: A block's windows, or (in `members`) its documents: ids, text hashes and words as rows of a matrix.
-WINDOWS = "block long, places binary, hashes binary, members binary"
-SENT = "part int, answered boolean, " + WINDOWS
-OWNED = "block long, hash long, doc_id long"
+#: What a row tells of a block: windows to be judged, windows found to repeat, windows that go as the found one
+#: of their hash does, or (in `hashes`) the ids, text hashes and words of its documents, as rows of a matrix.
+ASKED, FOUND, ALIKE, DOCUMENTS = range(4)
+WINDOWS = "block long, kind int, places binary, hashes binary"
+SENT = "part int, " + WINDOWS + ", owners binary"
 REMOVED = "doc_id long, text_hash long, n_words long, n_removed long, removed binary"
 #: Documents without an id come after all others.
 NO_ID = np.iinfo(np.int64).max
@@ -82,67 +83,97 @@ def word_hashes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.
     return np.arange(len(codes)) + text, known[codes], np.bincount(text, minlength=len(texts))
 
 
-def sent(block: int, places: np.ndarray, hashes: np.ndarray, parts: int) -> Iterator[tuple]:
-    """A block's windows, dealt by ranges of their hashes.
+def dealt(block: int, places: np.ndarray, hashes: np.ndarray, parts: int, owners: np.ndarray | None = None) -> Iterator[tuple]:
+    """Windows to be judged, by ranges of their hashes; hashes beyond the last place are only told."""
+    part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else ():
+        owned = None if owners is None else pa.compress(owners[own].tobytes(), "zstd", asbytes=True)
+        yield int(part[own[0]]), block, ASKED, packed(places[own[own < len(places)]]), hashes[own].tobytes(), owned
 
-    Those that repeat within the block are answered already, and go with any part.
-    """
-    if not len(places):
-        return
+
+def ask_repeated(block: int, docs: bytes, places: np.ndarray, hashes: np.ndarray, parts: int) -> Iterator[tuple]:
+    """Ask which windows come again in another block; those that repeat within this one are found already."""
     order = np.argsort(hashes)
-    new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+    new = np.append(True, np.diff(hashes[order]) != 0)[: len(order)]
+    last = np.append(new[1:], True)[: len(order)]
     single = np.empty(len(order), bool)
-    single[order] = new & np.append(new[1:], True)
-    told = hashes[order][new & ~np.append(new[1:], True)]
+    single[order] = new & last
     if not single.all():
-        yield block % parts, True, block, packed(places[~single]), hashes[~single].tobytes(), None
-    places, values = places[single], np.concatenate([hashes[single], told])
-    part = ((values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-        # hashes without a place are told, not asked
-        yield int(part[own[0]]), False, block, packed(places[own[own < len(places)]]), values[own].tobytes(), None
+        yield block % parts, block, FOUND, packed(places[~single]), hashes[~single].tobytes(), None
+    yield from dealt(block, places[single], np.concatenate([hashes[single], hashes[order][new & ~last]]), parts)
 
 
-def judged(rows: Iterator[dict]) -> Iterator[tuple]:
-    """The windows of each part whose hash comes twice; rows are sorted by part, answered ones first."""
-    for _, group in groupby(rows, lambda r: r["part"]):
-        asked = []
-        for r in group:
-            if r["answered"]:
-                yield r["block"], r["places"], r["hashes"], r["members"]
-            else:
-                asked.append((r["block"], unpacked(r["places"]), np.frombuffer(r["hashes"], np.uint64)))
-        if not asked:
-            continue
-        hashes = np.concatenate([h for *_, h in asked])
-        # told hashes count twice, as they repeat already
-        order = np.argsort(hashes)
-        new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
-        told = np.concatenate([np.arange(len(h)) >= len(p) for _, p, h in asked])
-        run = np.cumsum(new) - 1
-        repeated = np.empty(len(order), bool)
-        repeated[order] = (np.bincount(run) + np.bincount(run, told[order]) > 1)[run]
-        begin = 0
-        for block, places, own in asked:
-            some = repeated[begin : begin + len(places)]
-            begin += len(own)
-            if some.any():
-                yield block, packed(places[some]), own[: len(places)][some].tobytes(), None
+def judge_repeated(asked: list[dict]) -> Iterator[tuple]:
+    """The windows whose hash comes twice; a told hash repeats by itself."""
+    windows = [(unpacked(r["places"]), np.frombuffer(r["hashes"], np.uint64)) for r in asked]
+    hashes, told = np.concatenate([h for _, h in windows]), np.concatenate([np.arange(len(h)) >= len(p) for p, h in windows])
+    order = np.argsort(hashes)
+    run = np.cumsum(np.append(False, np.diff(hashes[order]) != 0))
+    repeated = np.empty(len(order), bool)
+    repeated[order] = (np.bincount(run) + np.bincount(run, told[order]) > 1)[run]
+    begin = 0
+    for r, (places, own) in zip(asked, windows, strict=True):
+        some = repeated[begin : begin + len(places)]
+        begin += len(own)
+        if some.any():
+            yield r["block"], FOUND, packed(places[some]), own[: len(places)][some].tobytes()
+
+
+def ask_owners(block: int, docs: bytes, places: np.ndarray, hashes: np.ndarray, parts: int) -> Iterator[tuple]:
+    """Ask which windows a smaller doc_id of another block has; a smaller one in this block settles it.
+
+    One window is asked for each hash, however many copies there are.
+    """
+    members, _, own = owners(docs, places)
+    ids = members[0][own]
+    order = np.lexsort((ids, hashes))
+    new = np.append(True, np.diff(hashes[order]) != 0)[: len(order)]
+    least = ids[order][new][np.cumsum(new) - 1]
+    later, first = np.empty(len(order), bool), np.empty(len(order), bool)
+    later[order], first[order] = ids[order] > least, new
+    for kind, some in ((FOUND, later), (ALIKE, ~later & ~first)):
+        if some.any():
+            yield block % parts, block, kind, packed(places[some]), b"" if kind == FOUND else hashes[some].tobytes(), None
+    yield from dealt(block, places[first], hashes[first], parts, ids[first])
+
+
+def judge_owners(asked: list[dict]) -> Iterator[tuple]:
+    """The windows that a smaller doc_id has too."""
+    windows = [(unpacked(r["places"]), np.frombuffer(r["hashes"], np.uint64)) for r in asked]
+    hashes = np.concatenate([h for _, h in windows])
+    ids = np.concatenate([np.frombuffer(pa.decompress(r["owners"], len(r["hashes"]), "zstd", asbytes=True), np.int64) for r in asked])
+    order = np.lexsort((ids, hashes))
+    new = np.append(True, np.diff(hashes[order]) != 0)
+    later = np.empty(len(order), bool)
+    later[order] = ids[order] > ids[order][new][np.cumsum(new) - 1]
+    begin = 0
+    for r, (places, own) in zip(asked, windows, strict=True):
+        some = later[begin : begin + len(places)]
+        begin += len(own)
+        if some.any():
+            yield r["block"], FOUND, packed(places[some]), own[some].tobytes()
+
+
+def owners(docs: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's documents (see DOCUMENTS), the place where each begins, and the document of each window."""
+    members = np.frombuffer(docs, np.int64).reshape(3, -1)
+    begins = np.cumsum(members[2] + 1) - members[2] - 1
+    return members, begins, np.searchsorted(begins, places, "right") - 1
 
 
 def whole_blocks(rows: Iterator[dict]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
-    """(block, members, places, hashes) in order of place, for rows sorted by block."""
+    """(block, documents, places, hashes) in order of place, for rows sorted by block."""
     for block, group in groupby(rows, lambda r: r["block"]):
-        members, parts = b"", [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+        docs, parts = b"", [(np.empty(0, np.int64), np.empty(0, np.uint64))]
         for r in group:
-            if r["members"] is not None:
-                members = r["members"]
+            if r["kind"] == DOCUMENTS:
+                docs = r["hashes"]
             else:
                 parts.append((unpacked(r["places"]), np.frombuffer(r["hashes"], np.uint64)))
         places, hashes = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.argsort(places)
-        yield block, members, places[order], hashes[order]
+        yield block, docs, places[order], hashes[order]
 
 
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -155,100 +186,84 @@ def in_arrow(df: DataFrame, run: Callable[[Iterator[dict]], Iterator[tuple]], na
     return df.mapInArrow(lambda batches: batches_of(run(rows_of(batches)), names), names)
 
 
-def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """Windows of `window` words that come twice or more, for texts (doc_id, text, text_hash); see WINDOWS."""
+def repeats(texts: DataFrame, window: int) -> DataFrame:
+    """(doc_id, text_hash, n_words, n_removed, removed) of texts (doc_id, text, text_hash): see without_repeats().
+
+    `removed` has a bit for each word, and is null if all stay.
+    """
     first = min(FIRST, window)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // BYTES_A_WORD // JUDGED
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """The windows of `first` words of each block."""
         for k, batch in enumerate(steps(batches)):
-            block = TaskContext.get().partitionId() << 32 | k
             places, hashes, sizes = word_hashes(batch["text"])
             ids = pc.fill_null(batch["doc_id"], NO_ID).to_numpy()
-            yield block % parts, True, block, b"", b"", np.stack([ids, batch["text_hash"].to_numpy(), sizes]).tobytes()
             length = 1
             while length < first:
                 shift = min(length, first - length)
                 places, hashes = extended(places, hashes, shift)
                 length += shift
-            yield from sent(block, places, hashes, parts)
-
-    def judge(windows: DataFrame) -> DataFrame:
-        windows = windows.repartition("part").sortWithinPartitions("part", F.desc("answered"))
-        return materialise(in_arrow(windows, judged, WINDOWS), "repeated-windows")
-
-    found, length = judge(texts.mapInArrow(lambda batches: batches_of(begin(batches), SENT), SENT)), first
-    while length < window and not found.where("members IS NULL").isEmpty():
+            yield TaskContext.get().partitionId() << 32 | k, np.stack([ids, batch["text_hash"].to_numpy(), sizes]).tobytes(), places, hashes
+
+    def longer(shift: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]:
+        return lambda batches: ((block, docs, *extended(places, hashes, shift)) for block, docs, places, hashes in whole_blocks(rows_of(batches)))
+
+    length, source, windows = first, texts, begin
+    while True:
+        ask, judge = (ask_repeated, judge_repeated) if length < window else (ask_owners, judge_owners)
+
+        def send(batches: Iterator[pa.RecordBatch], windows: Callable = windows, ask: Callable = ask) -> Iterator[tuple]:
+            for block, docs, *own in windows(batches):
+                yield block % parts, block, DOCUMENTS, b"", docs, None
+                yield from ask(block, docs, *own, parts)
+
+        def answer(rows: Iterator[dict], judge: Callable = judge) -> Iterator[tuple]:
+            for _, group in groupby(rows, lambda r: r["part"]):
+                asked = []
+                for r in group:
+                    if r["kind"] == ASKED:
+                        asked.append(r)
+                    else:
+                        yield r["block"], r["kind"], r["places"], r["hashes"]
+                yield from judge(asked) if asked else ()
+
+        sent = source.mapInArrow(lambda batches, own=send: batches_of(own(batches), SENT), SENT)
+        found = materialise(in_arrow(sent.repartition("part").sortWithinPartitions("part"), answer, WINDOWS), "repeated-windows")
+        if length == window or found.where(F.col("kind") == FOUND).isEmpty():
+            break
         shift = min(length, window - length)
-
-        def extend(rows: Iterator[dict], shift: int = shift) -> Iterator[tuple]:
-            for block, members, places, hashes in whole_blocks(rows):
-                yield block % parts, True, block, b"", b"", members
-                yield from sent(block, *extended(places, hashes, shift), parts)
-
-        found = judge(in_arrow(by_block(found), extend, SENT))
-        length += shift
-    return found
-
-
-def by_block(windows: DataFrame) -> DataFrame:
-    return windows.repartition("block").sortWithinPartitions("block")
-
-
-def owners(members: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's documents (see WINDOWS), the place where each begins, and the document of each window."""
-    docs = np.frombuffer(members, np.int64).reshape(3, -1)
-    begins = np.cumsum(docs[2] + 1) - docs[2] - 1
-    return docs, begins, np.searchsorted(begins, places, "right") - 1
-
-
-def repeats(texts: DataFrame, window: int) -> DataFrame:
-    """(doc_id, text_hash, n_words, n_removed, removed) of every text: see without_repeats().
-
-    `removed` has a bit for each word, and is null if all stay.
-    """
-    found = repeated_windows(texts, window)
-
-    def first_in_block(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
-        for block, members, places, hashes in whole_blocks(rows):
-            docs, _, own = owners(members, places)
-            order = np.lexsort((docs[0][own], hashes))
-            order = order[np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0]
-            columns = [np.full(len(order), block), hashes[order].view(np.int64), docs[0][own[order]]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "hash", "doc_id"])
-
-    owned = materialise(by_block(found).mapInArrow(lambda batches: first_in_block(rows_of(batches)), OWNED), "window-owners")
-    firsts = owned.groupBy("hash").agg(F.min("doc_id").alias("first"))
-    later = owned.join(firsts, "hash").where("first < doc_id").groupBy("block").agg(F.collect_list("hash").alias("later"))
-    later = later.select("block", F.lit(None).cast("binary").alias("places"), F.lit(None).cast("binary").alias("hashes"), F.lit(None).cast("binary").alias("members"), "later")
+        length, source, windows = length + shift, by_block(found), longer(shift)
 
     def cover(rows: Iterator[dict]) -> Iterator[tuple]:
-        """Mark the words of windows that a smaller doc_id has, in this block or another."""
+        """Mark the words of the windows found."""
         for _, group in groupby(rows, lambda r: r["block"]):
-            known, rest = np.empty(0, np.uint64), []
+            drop, known, alike = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], []
             for r in group:
-                if r["later"] is not None:
-                    known = np.array(r["later"], np.int64).view(np.uint64)
+                if r["kind"] == DOCUMENTS:
+                    docs, begins, _ = owners(r["hashes"], drop[0])
+                elif r["kind"] == FOUND:
+                    drop.append(unpacked(r["places"]))
+                    known.append(np.frombuffer(r["hashes"], np.uint64))
                 else:
-                    rest.append(r)
-            ((_, members, places, hashes),) = whole_blocks(iter(rest))
-            docs, begins, own = owners(members, places)
-            _, number = np.unique(hashes, return_inverse=True)
-            least = np.full(number.max(initial=-1) + 1, NO_ID)
-            np.minimum.at(least, number, docs[0][own])
-            drop = places[(least[number] < docs[0][own]) | np.isin(hashes, known)]
-            edges = np.zeros(int((docs[2] + 1).sum()) + 1, np.int32)
-            np.add.at(edges, drop, 1)
-            np.add.at(edges, drop + window, -1)
-            covered = np.cumsum(edges) > 0
+                    alike.append((unpacked(r["places"]), np.frombuffer(r["hashes"], np.uint64)))
+            known = np.concatenate(known)
+            drop = np.unique(np.concatenate([*drop, *(places[np.isin(hashes, known)] for places, hashes in alike)]))
+            edges = np.zeros(int((docs[2] + 1).sum()) + 1, np.int8)
+            edges[drop] += 1
+            edges[drop + window] -= 1
+            covered = np.cumsum(edges, dtype=np.int32) > 0
             for (doc_id, text_hash, words), begin in zip(docs.T.tolist(), begins.tolist(), strict=True):
                 bits = covered[begin : begin + words]
                 n = int(bits.sum())
                 yield None if doc_id == NO_ID else doc_id, text_hash, words, n, np.packbits(bits).tobytes() if n else None
 
-    marked = by_block(found.withColumn("later", F.lit(None).cast("array<long>")).unionByName(later))
-    return materialise(in_arrow(marked, cover, REMOVED).dropDuplicates(["doc_id", "text_hash"]), "repeated-words")
+    return materialise(in_arrow(by_block(found), cover, REMOVED).dropDuplicates(["doc_id", "text_hash"]), "repeated-words")
+
+
+def by_block(windows: DataFrame) -> DataFrame:
+    return windows.repartition("block").sortWithinPartitions("block")
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from adtrail.llm import repeats
@@ -58,10 +59,10 @@ def test_no_documents_and_no_repeats(spark):
     compare(spark, [(1, "only one text here", "", 0)], 2)
 
 
-def test_windows_of_many_blocks_are_sent_once_for_each():
+def test_a_hash_is_asked_once_for_each_block():
     """However often a window repeats within a block, its hash is sent once."""
-    import numpy as np
-
     places, hashes = np.arange(1000), np.full(1000, 5, np.uint64)
-    rows = [r for r in repeats.sent(1, places, hashes, 4) if not r[1]]
-    assert len(rows) == 1 and len(rows[0][4]) == 8
+    docs = np.array([[7, 8], [0, 0], [600, 600]]).tobytes()
+    for ask in (repeats.ask_repeated, repeats.ask_owners):
+        rows = [r for r in ask(1, docs, places, hashes, 4) if r[2] == repeats.ASKED]
+        assert len(rows) == 1 and len(rows[0][4]) == 8
