@@ -80,20 +80,20 @@ def payload_pieces(text: Column) -> Column:
     return F.filter(pieces, lambda p: p != F.lit(""))
 
 
-def split_payload_lines(messages: DataFrame) -> DataFrame:
-    """One row per line of every record: topic, partition, offset, line_index, timestamp, line.
+def split_payload_lines(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """One row per line of every record: topic, partition, offset, line_index, timestamp, line, and the record's `keep` columns.
 
     line_index is the line's 0-based place among the kept pieces.
     """
     return messages.select(
-        "topic", "partition", "offset", "timestamp",
+        "topic", "partition", "offset", "timestamp", *keep,
         F.posexplode(payload_pieces(value_text())).alias("line_index", "line"),
-    ).select("topic", "partition", "offset", F.col("line_index").cast("int"), "timestamp", "line")
+    ).select("topic", "partition", "offset", F.col("line_index").cast("int"), "timestamp", "line", *keep)
 
 
-def message_lines(messages: DataFrame) -> DataFrame:
-    """Message lines in the common line frame: arrival_ts, ord and the line identity."""
-    df = split_payload_lines(messages)
+def message_lines(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Message lines in the common line frame: arrival_ts, ord, the line identity and the record's `keep` columns."""
+    df = split_payload_lines(messages, keep)
     return df.withColumn("arrival_ts", F.col("timestamp")).withColumn(
         "ord", F.struct(F.col("timestamp").alias("arrival_ts"), "topic", "partition", "offset", "line_index")
     )

@@ -57,11 +57,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/adtrail/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at `path`, or None if nothing was written there yet; any other fault is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: str = EPOCH) -> DataFrame:
@@ -124,7 +127,7 @@ class StreamRun:
 
     def result(self, schema_of: DataFrame | None = None) -> DataFrame:
         """The complete result: the latest row per key (or every row in append mode)."""
-        df = _read_parquet_or_none(self.spark, self.store)
+        df = read_parquet_or_none(self.spark, self.store)
         if df is None:
             if schema_of is None:
                 raise RuntimeError("the stream produced no micro-batch")
@@ -134,7 +137,7 @@ class StreamRun:
     # ---- closing windows ----------------------------------------------------------
     def _progress_before(self, epoch: int) -> tuple[int | None, int | None]:
         """(greatest event time, last emitted watermark) recorded by epochs before `epoch`."""
-        prog = _read_parquet_or_none(self.spark, self.progress)
+        prog = read_parquet_or_none(self.spark, self.progress)
         if prog is None:
             return None, None
         row = prog.filter(F.col("e") < epoch).agg(F.max("m"), F.max("wm")).first()
@@ -142,7 +145,7 @@ class StreamRun:
 
     def _emit_range(self, epoch: int, lo_us: int | None, hi_us: int | None) -> None:
         """Emit the windows whose end lies in (lo_us, hi_us] (open bounds when None)."""
-        raw = _read_parquet_or_none(self.spark, self.store)
+        raw = read_parquet_or_none(self.spark, self.store)
         if raw is None:
             return
         end_us = F.unix_micros(self.window_end)
@@ -215,7 +218,7 @@ class StreamRun:
 
         What was emitted is recorded, so a later run over more input does not emit it again.
         """
-        store = _read_parquet_or_none(self.spark, self.store)
+        store = read_parquet_or_none(self.spark, self.store)
         if self.emit is None or self.window_end is None or store is None:
             return
         last_epoch, last_end = store.agg(F.max(EPOCH), F.max(F.unix_micros(self.window_end))).first()
@@ -228,4 +231,4 @@ class StreamRun:
 
     def emitted_rows(self) -> DataFrame | None:
         """Rows handed to `emit`, recorded by the emit callbacks under run_dir/emitted_rows."""
-        return _read_parquet_or_none(self.spark, f"{self.run_dir}/emitted_rows")
+        return read_parquet_or_none(self.spark, f"{self.run_dir}/emitted_rows")

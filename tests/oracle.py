@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 
-TABLES = ("log_lines", "feed_messages", "token_lines")
+TABLES = ("log_lines", "feed_messages", "token_lines", "delayed_messages")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
