@@ -46,44 +46,44 @@ def ordered_list(
     return merged.select(*key, F.flatten(F.transform("_p", lambda x: x["l"])).alias(out))
 
 
-def combine_by_key(df: DataFrame, key: Sequence[str], *aggs: Column) -> DataFrame:
-    """Per-key aggregation with caller-supplied aggregate columns.
+#: Values of a key that one task holds in a list, about.
+LONGEST = 10_000
 
-    Spark's built-in aggregates carry their own create / merge-value / merge-combiner
-    steps, and the planner runs the first two map-side before the shuffle, so a hot key
-    reaches its reducer as one partial row per map task.
-    """
-    return df.groupBy(*key).agg(*aggs)
+
+def fold_levels(most: int, longest: int = LONGEST) -> list[int]:
+    """Into how many slices each level splits a key of `most` values; the last level has one slice."""
+    levels = [max(1, -(-2 * most // longest))]  # half full on average, so that chance overfills few
+    while levels[-1] > 1:
+        levels.append(max(1, -(-2 * levels[-1] // longest)))
+    return levels
 
 
 def fold_by_key(
     df: DataFrame,
     key: Sequence[str],
     value: Column,
-    create: Callable[[Column], Column],
-    merge_value: Callable[[Column, Column], Column],
-    merge_combiners: Callable[[Column, Column], Column],
-    salt: Column,
+    merge: Callable[[Column, Column], Column],
+    row_hash: Column,
+    create: Callable[[Column], Column] | None = None,
     out: str = "combined",
+    longest: int = LONGEST,
 ) -> DataFrame:
-    """Per-key fold with caller-supplied create, merge-value and merge-combiner functions,
-    written as Column lambdas (as for `aggregate`).
+    """Per-key fold with caller-supplied functions, written as Column lambdas.
 
-    Rows are first folded per (key, salt): each salt bucket holds a slice of the key, so
-    a hot key is split over many tasks.  The per-bucket combiners — one small value per
-    bucket — are then folded with `merge_combiners`.  `salt` should spread a key's rows
-    evenly, e.g. pmod(xxhash64(row id), n).
+    `create` makes a combiner of a value (by default the value itself), `merge` one combiner of two;
+    the order and grouping of values must not matter to it. The rows of a key are folded in slices of
+    about `longest` values by `row_hash` (a hash of the row's identity), the slices' combiners in slices
+    again, and so on, so no task holds a hot key's values at once. The rows are read twice: first to
+    count those of the most frequent key.
     """
-    part = df.groupBy(*key, salt.alias("_salt")).agg(F.collect_list(value).alias("_vs"))
-    part = part.select(
-        *key,
-        F.aggregate(F.expr("slice(_vs, 2, size(_vs))"), create(F.element_at("_vs", 1)), merge_value).alias("_c"),
-    )
-    final = part.groupBy(*key).agg(F.collect_list("_c").alias("_cs"))
-    return final.select(
-        *key,
-        F.aggregate(F.expr("slice(_cs, 2, size(_cs))"), F.element_at("_cs", 1), merge_combiners).alias(out),
-    )
+    most = df.groupBy(*key).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
+    rows = df.select(*key, (create(value) if create else value).alias("_c"), row_hash.alias("_h"))
+    for slices in fold_levels(most, longest):
+        split = [F.pmod("_h", F.lit(slices)).alias("_h")] if slices > 1 else []
+        rows = rows.groupBy(*key, *split).agg(F.collect_list("_c").alias("_cs"))
+        folded = F.reduce(F.expr("slice(_cs, 2, size(_cs))"), F.element_at("_cs", 1), merge)
+        rows = rows.select(*key, folded.alias("_c"), *(["_h"] if split else []))
+    return rows.withColumnRenamed("_c", out)
 
 
 def truncated_mean(total: Column, n: Column) -> Column:

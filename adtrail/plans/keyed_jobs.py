@@ -113,23 +113,15 @@ def filter_project(spark: SparkSession, data_dir: str, adtype: str = "5") -> Dat
 
 
 def combine_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per advertiser, a caller-defined combine of its integer bids: count, sum, least and greatest.
-
-    Written with the create / merge-value / merge-combiners interface; the rows of a key
-    are split over 16 salt buckets before the per-key merge.
-    """
+    """Per advertiser, a caller-defined combine of its integer bids: count, sum, least and greatest."""
     imp = _unique_impressions(spark, data_dir, "aduserid", "bid").withColumn("b", plain_int("bid"))
     imp = imp.filter(F.col("b").isNotNull())
-    acc = lambda v: F.struct(F.lit(1).cast("bigint").alias("n"), v.alias("s"), v.alias("lo"), v.alias("hi"))
-    merge_value = lambda c, v: F.struct(
-        (c["n"] + 1).alias("n"), (c["s"] + v).alias("s"), F.least(c["lo"], v).alias("lo"), F.greatest(c["hi"], v).alias("hi")
-    )
-    merge_comb = lambda a, b: F.struct(
+    create = lambda v: F.struct(F.lit(1).cast("bigint").alias("n"), v.alias("s"), v.alias("lo"), v.alias("hi"))
+    merge = lambda a, b: F.struct(
         (a["n"] + b["n"]).alias("n"), (a["s"] + b["s"]).alias("s"),
         F.least(a["lo"], b["lo"]).alias("lo"), F.greatest(a["hi"], b["hi"]).alias("hi"),
     )
-    salt = F.pmod(F.xxhash64("seq", "ad_index"), F.lit(16))
-    out = K.fold_by_key(imp, ("aduserid",), F.col("b"), acc, merge_value, merge_comb, salt)
+    out = K.fold_by_key(imp, ("aduserid",), F.col("b"), merge, F.xxhash64("seq", "ad_index"), create)
     return out.select(
         "aduserid", F.col("combined.n").alias("n"), F.col("combined.s").alias("total"),
         F.col("combined.lo").alias("min_bid"), F.col("combined.hi").alias("max_bid"),
