@@ -31,6 +31,7 @@ FIRST_WORDS = (1, 3, 10, 30, 100, 300, 1000)
 QUANTILE, SPREAD = 0.9, 4
 #: Nats a letter above the median that are always accepted: texts that mix known languages reach 0.85, those in another one start near 1.2.
 MIXED = 0.9
+SHARPNESS = (1, 2, 4, 8, 16, 32)
 
 
 def distinct_words(texts: pa.LargeStringArray) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -38,6 +39,7 @@ def distinct_words(texts: pa.LargeStringArray) -> tuple[list[str], np.ndarray, n
     words = pc.utf8_split_whitespace(pc.utf8_lower(texts))
     coded = words.flatten().dictionary_encode()
     letters = pc.replace_substring_regex(coded.dictionary, r"[^\pL\pM]+", "")
+    letters = pc.if_else(pc.match_substring_regex(letters, r"\pL"), letters, "")  # marks alone are no word
     return letters.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), offsets(words)
 
 
@@ -188,28 +190,34 @@ class LanguageModel:
             letters[filled] = np.add.reduceat(sizes[numbers], bounds[:-1][filled])
         return -total / np.maximum(letters, 1)[:, None], letters
 
-    def calibrate(self, texts: list[str], languages: list[str]) -> None:
-        """Set the largest accepted cross-entropies and the sharpness of the scores on texts the model has not seen.
+    def measure(self, texts: pa.LargeStringArray, languages: pa.Array) -> list[np.ndarray]:
+        """Of each text, for its first words and for all of it: the letters, and the cross-entropy in its own language.
+
+        The last array has the loss that each of SHARPNESS gives the whole texts' scores.
+        """
+        own = (np.arange(len(texts)), pc.index_in(languages, pa.array(self.languages)).to_numpy())
+        measured = [self.entropies(texts, n) for n in (*FIRST_WORDS, None)]
+        found = measured[-1][0]
+        losses = [-np.log(np.maximum(softmax(-x * found)[own], 1e-9)) for x in SHARPNESS]
+        return [np.stack([n for _, n in measured], axis=1), np.stack([x[own] for x, _ in measured], axis=1), np.stack(losses, axis=1)]
+
+    def calibrate(self, labels: np.ndarray, letters: np.ndarray, found: np.ndarray, losses: np.ndarray) -> None:
+        """Set the largest accepted cross-entropies and the sharpness of the scores by what measure() tells of texts
+        that the model has not seen; `labels` has the numbers of their languages.
 
         A few texts with a wrong language among them do not move the limits.
         """
-        texts = pa.array(texts, pa.large_string())
-        labels = np.array([self.languages.index(x) for x in languages], np.int64)
-        points = [[] for _ in self.languages]
-        for first_words in (*FIRST_WORDS, None):
-            found, letters = self.entropies(texts, first_words)
-            for k, own in enumerate(points):
-                if (some := (labels == k) & (letters > 0)).any():
-                    middle, high = np.quantile(found[some, k], [0.5, QUANTILE])
+        self.limits = []
+        for k in range(len(self.languages)):
+            points = []
+            for own, sizes in zip(found.T, letters.T, strict=True):
+                if (some := (labels == k) & (sizes > 0)).any():
+                    middle, high = np.quantile(own[some], [0.5, QUANTILE])
                     few = 0.5 / np.sqrt(some.sum())  # the fewer texts, the less their quantile tells
-                    own.append((np.median(letters[some]), middle + max(SPREAD * (high - middle + few), MIXED)))
-        self.limits = [tuple(np.array(sorted(own) or [(1, np.inf)]).T) for own in points]
-        found, true = found[letters > 0], labels[letters > 0]
-        if len(true):
-            loss = {}
-            for sharpness in (1, 2, 4, 8, 16, 32):
-                loss[sharpness] = -np.log(np.maximum(softmax(-sharpness * found)[np.arange(len(true)), true], 1e-9)).mean()
-            self.sharpness = min(loss, key=loss.get)
+                    points.append((np.median(sizes[some]), middle + max(SPREAD * (high - middle + few), MIXED)))
+            self.limits.append(tuple(np.array(sorted(points) or [(1, np.inf)]).T))
+        if len(losses := losses[letters[:, -1] > 0]):
+            self.sharpness = SHARPNESS[int(losses.mean(axis=0).argmin())]
 
     def accepted(self, found: np.ndarray, letters: np.ndarray) -> np.ndarray:
         """Whether texts fit their best language about as well as its own texts of that length do."""
@@ -225,12 +233,15 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel:
-    """Fit a model for each value of `lang` on about `training_docs` documents with text of each."""
+def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel | None:
+    """Fit a model for each value of `lang` on about `training_docs` documents with text of each.
+
+    None if no document has both.
+    """
     rows = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        raise ValueError("no document has both text and lang")
+        return None
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, int(1_000_000 * min(1, training_docs / n)))))
     chosen = rows.where(place < share[F.col("lang")]).select("lang", F.col("text").cast("string"), F.pmod(place, F.lit(5)).alias("part"))
@@ -253,18 +264,33 @@ def train(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> LanguageModel:
     if some.isEmpty():
         some = docs.sparkSession.createDataFrame([(k, EDGE + k[:1], 1) for k in sizes], some.schema)
     model = LanguageModel.fit(some)
-    held = chosen.where(F.col("part") == 0).where(F.col("lang").isin(model.languages)).select("text", "lang").toArrow()
-    model.calibrate(held["text"].to_pylist(), held["lang"].to_pylist())
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            numbers = pc.index_in(batch["lang"], pa.array(shared.value.languages))
+            lists = [pa.array(list(x.astype(np.float64))) for x in shared.value.measure(batch["text"], batch["lang"])]
+            yield pa.RecordBatch.from_arrays([numbers, *lists], ["label", "letters", "found", "losses"])
+
+    held = chosen.where(F.col("part") == 0).where(F.col("lang").isin(model.languages)).select("text", "lang")
+    held = held.mapInArrow(measure, "label int, letters array<double>, found array<double>, losses array<double>").toArrow()
+    sizes = {"letters": len(FIRST_WORDS) + 1, "found": len(FIRST_WORDS) + 1, "losses": len(SHARPNESS)}
+    lists = [held[name].combine_chunks().flatten().to_numpy().reshape(-1, n) for name, n in sizes.items()]
+    model.calibrate(held["label"].to_numpy(), *lists)
+    shared.unpersist()
     return model
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """(doc_id, lang_pred, score, cross_entropy, accepted) of every document.
 
     lang_pred has the lowest cross-entropy per letter, score is its calibrated probability, and
     accepted is false where even that language fits far worse than its own texts do. Null text and
-    text without a letter are `und`, with score 0, and not accepted.
+    text without a letter are `und`, with score 0, and not accepted; so is every text without a model.
     """
+    if model is None:
+        unknown = F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("cross_entropy"), F.lit(False).alias("accepted")
+        return docs.select(F.col("doc_id").cast("long"), *unknown)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,8 +309,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(predict, out)
 
 
-def known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, all columns, whose language `identify` accepts."""
+def known_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The documents, all columns, whose language `identify` accepts: none without a model."""
+    if model is None:
+        return docs.where(F.lit(False))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def accepted(batch: pa.RecordBatch) -> np.ndarray:

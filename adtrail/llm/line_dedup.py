@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.tables import materialise, read_table
 
-#: Site-wide lines can stand on a twelfth of a host's pages only, as not every page of a site has the same frame.
-RATIO = 0.04
+#: Site-wide lines can stand on a twelfth of a host's pages only, as not every page of a site has the same
+#: frame; a common sentence reaches a twentieth.
+RATIO = 0.07
 
 
 def line_hash(line: Column) -> Column:
@@ -18,12 +19,18 @@ def line_hash(line: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, host: str, ratio: float, min_pages: int) -> DataFrame:
     """One row per host that has boilerplate: `_host`, and `_drop` with the hashes of those lines.
 
-    A host has at most (lines per page) / ratio such lines, however many pages it has.
+    A host has at most (lines per page) / ratio such lines, however many pages it has. Pages that share
+    a line and also the smallest hash among their other lines count once for it: they are near copies
+    of a page, whose lines are its content.
     """
     known = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("_host"), F.col("text").alias("_text"))
     totals = known.groupBy("_host").agg(F.count("*").alias("_pages"))
-    hashes = F.array_distinct(F.transform(F.split("_text", "\n"), line_hash))  # a page counts once for each line
-    counts = known.select("_host", F.explode(hashes).alias("_line")).groupBy("_host", "_line").agg(F.count("*").alias("_n"))
+    filled = F.filter(F.split("_text", "\n"), lambda line: F.trim(line) != "")
+    hashes = F.array_distinct(F.transform(filled, line_hash))  # a page counts once for each line
+    least = F.slice(F.array_sort("_lines"), 1, 2)
+    lines = known.select("_host", hashes.alias("_lines")).select("_host", least.alias("_least"), F.explode("_lines").alias("_line"))
+    other = F.when(F.get("_least", F.lit(0)) == F.col("_line"), F.get("_least", F.lit(1))).otherwise(F.get("_least", F.lit(0)))
+    counts = lines.select("_host", "_line", other.alias("_other")).distinct().groupBy("_host", "_line").agg(F.count("*").alias("_n"))
     frequent = counts.where(F.col("_n") >= min_pages).join(totals, "_host").where(F.col("_n") > ratio * F.col("_pages"))
     return frequent.groupBy("_host").agg(F.collect_set("_line").alias("_drop"))
 

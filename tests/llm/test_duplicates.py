@@ -1,9 +1,12 @@
 """Line deduplication, SimHash groups and components against brute force."""
 
 import random
+from functools import partial
 
+import pytest
 import xxhash
 
+from adtrail.llm import components
 from adtrail.llm.components import connected_components
 from adtrail.llm.line_dedup import drop_boilerplate
 from adtrail.llm.simhash import covering_masks, fingerprint, linked_fingerprints, near_duplicates, signed
@@ -32,15 +35,26 @@ def test_lines_frequent_on_their_host_go(spark):
 
 
 def test_boilerplate_on_few_pages_goes_from_every_host(spark):
-    # Made-up hosts of 200 pages with a footer on 5 to 15% of them, and a small host whose two pages share a line.
-    shares = {"a": 10, "b": 17, "c": 20, "d": 30}
+    # Made-up hosts of 200 pages with a footer on 9 to 15% of them, and a small host whose two pages share a line.
+    shares = {"a": 18, "b": 20, "c": 25, "d": 30}
     rows = [(i, f"{host} text {i}" + "\nfooter" * (i < n), host, 1, "x") for host, n in shares.items() for i in range(200)]
     rows += [(i, f"small text {i}" + "\nfooter" * (i < 2), "small", 1, "x") for i in range(10)]
     got = drop_boilerplate(spark.createDataFrame(rows, DOCS)).where("text LIKE '%footer%'").collect()
     assert sorted((r.source, r.doc_id) for r in got) == [("small", 0), ("small", 1)]
 
 
-def test_components_of_chains_and_stars(spark):
+def test_content_of_near_copies_and_common_sentences_stay(spark):
+    # A made-up host of 200 pages: 60 near copies share nine lines and have one of their own, 10 pages share a sentence.
+    shared = "\n".join(f"shared {k}" for k in range(9))
+    rows = [(i, f"{shared}\nown {i}" if i < 60 else f"text {i}\n\nmore {i}" + "\ncommon sentence" * (i < 70), "a", 1, "x") for i in range(200)]
+    got = drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.text for r in got} == {r[0]: r[1] for r in rows}
+
+
+@pytest.mark.parametrize("joined", [components.JOINED, 7])
+def test_components_of_chains_and_stars(spark, monkeypatch, joined):
+    # few edges at a time, so that trees meet in later rounds
+    monkeypatch.setattr(components, "_joined", partial(components._joined, most=joined))
     rng = random.Random(1)
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(60)] + [(5, 5)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -2,7 +2,10 @@
 
 import random
 
-from adtrail.llm.language import EDGE, codes, identify, kneser_ney, ngram_hashes, train
+import numpy as np
+import pyarrow as pa
+
+from adtrail.llm.language import EDGE, codes, identify, kneser_ney, known_languages, ngram_hashes, train
 
 GRAMS = "lang string, gram string, n long"
 DOCS = "doc_id long, text string, lang string, score string"
@@ -18,7 +21,7 @@ def test_held_out_accuracy_and_odd_texts(spark):
     learn = [(i, made_up(rng, lang), lang, "x") for i in range(60) for lang in SOUNDS] + [(1, None, "aa", None), (2, "x", None, None), (None, "", "bb", None)]
     model = train(spark.createDataFrame(learn, DOCS))
     new = [(i, made_up(rng, lang, 8), lang, "x") for i in range(30) for lang in SOUNDS]
-    odd = [(None, None, None, None), (100, "", None, None), (101, "123 !?", None, None), (102, "ж" * 50_000, None, None), (103, "BADO, kimu!", None, None), (103, "BADO, kimu!", None, None)]
+    odd = [(None, None, None, None), (100, "", None, None), (101, "123 !? \u0301\u0302", None, None), (102, "ж" * 50_000, None, None), (103, "BADO, kimu!", None, None), (103, "BADO, kimu!", None, None)]
     got = identify(spark.createDataFrame(new + odd, DOCS), model).collect()
     assert [r.lang_pred for r in got[: len(new)]] == [lang for _, _, lang, _ in new]
     assert all(r.accepted and 0.5 < r.score <= 1 for r in got[: len(new)])
@@ -62,7 +65,15 @@ def test_a_few_wrong_labels_do_not_open_the_limits(spark):
     model = train(spark.createDataFrame([(i, made_up(rng, lang), lang, "x") for i in range(60) for lang in ("aa", "bb")], DOCS))
     own = [made_up(rng, "aa", n) for n in (5, 20, 60, 200) for _ in range(50)]
     foreign = [made_up(rng, "cc", n) for n in (20, 60, 200) for _ in range(2)]  # labelled "aa" by mistake
-    model.calibrate(own + foreign, ["aa"] * len(own + foreign))
+    texts = own + foreign
+    model.calibrate(np.zeros(len(texts)), *model.measure(pa.array(texts, pa.large_string()), pa.array(["aa"] * len(texts))))
     new = [made_up(rng, "aa", n) for n in (5, 20, 60, 200) for _ in range(20)] + [made_up(rng, "cc", n) for n in (20, 60, 200) for _ in range(20)]
     got = identify(spark.createDataFrame([(i, x, None, None) for i, x in enumerate(new)], DOCS), model).where("lang_pred = 'aa'").collect()
     assert {r.doc_id for r in got if r.accepted} == set(range(80))
+
+
+def test_nothing_is_known_without_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "x"), (2, None, "aa", None)], DOCS)
+    assert train(docs) is None
+    assert [(r.lang_pred, r.score, r.accepted) for r in identify(docs, None).collect()] == [("und", 0.0, False)] * 2
+    assert known_languages(docs, None).count() == 0

@@ -28,3 +28,9 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert 200 not in left["decontamination"]
     assert set(range(60)) <= set(left["packing"]) == set(left["decontamination"])
     assert docs.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
