@@ -224,7 +224,7 @@ def late_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB dialect) ---------------------------------------------------
 _WINDOW = "make_timestamp((epoch_us(arrival_ts) // 100000000) * 100000000)"
-_LIVE_SQL = DECODED_MESSAGE_LINES_SQL.replace("feed_messages", "delayed_messages") + f""",
+RECEIVED_SQL = DECODED_MESSAGE_LINES_SQL.replace("feed_messages", "delayed_messages") + f""",
 received AS (SELECT l.seq, l.source AS topic, l.partition, l."offset", l.line_index, m.received_ts
   FROM lines l JOIN (SELECT DISTINCT topic, partition, "offset", received_ts FROM delayed_messages) m
     ON m.topic = l.source AND m.partition = l.partition AND m."offset" = l."offset"),
@@ -248,11 +248,11 @@ def _windows_sql(name: str, only: str) -> str:
 """
 
 
-LIVE_ATTRIBUTION_SQL = _LIVE_SQL + _windows_sql("live", "received_ts <= closed_at") + """
+LIVE_ATTRIBUTION_SQL = RECEIVED_SQL + _windows_sql("live", "received_ts <= closed_at") + """
 SELECT w AS window_start, closed_at, sid, pos, slot, infoid, p1 AS click_a_1, p2 AS click_a_2, detail FROM live
 """
 
-LATE_WINDOW_CORRECTIONS_SQL = _LIVE_SQL + _windows_sql("live", "received_ts <= closed_at") + _windows_sql("whole", "true") + """,
+LATE_WINDOW_CORRECTIONS_SQL = RECEIVED_SQL + _windows_sql("live", "received_ts <= closed_at") + _windows_sql("whole", "true") + """,
 late AS (SELECT DISTINCT topic, partition, "offset", line_index, sid, pos, slot, w, (epoch_us(received_ts) - epoch_us(closed_at)) / 1e6 AS late_s
   FROM (SELECT topic, partition, "offset", line_index, sid, pos, slot, w, received_ts FROM imp_w
         UNION ALL SELECT topic, partition, "offset", line_index, sid, pos, slot, w, received_ts FROM clk_w)
