@@ -96,6 +96,19 @@ def attribute(
     )
 
 
+def winners(records: DataFrame, key: Sequence[str], extra_aggs: dict[str, Column] | None = None) -> DataFrame:
+    """The records that can win a key: its earliest impression and the latest click of each feed.
+
+    They have the columns of `records`, and those of `extra_aggs` over the records of their key and kind.
+    Attribution of the winners of any parts of the records equals that of all records.
+    """
+    place = F.struct("ord", "ad_index", F.struct(*records.columns).alias("r"))
+    is_imp, extra = F.col("kind") == L.KIND_IMPRESSION, extra_aggs or {}
+    kept = records.groupBy(*key, F.col("kind").alias("_kind")).agg(
+        F.min(F.when(is_imp, place)).alias("_first"), F.max(F.when(~is_imp, place)).alias("_last"), *(c.alias(n) for n, c in extra.items()))
+    return kept.select(F.coalesce("_first.r", "_last.r").alias("r"), *extra).select("r.*", *extra)
+
+
 def orphan_clicks(clicks: DataFrame, impressions: DataFrame, key: Sequence[str] = SLOT_KEY) -> DataFrame:
     """Clicks whose key equals no impression's key: clicks LEFT ANTI JOIN impression keys.
 
@@ -104,8 +117,3 @@ def orphan_clicks(clicks: DataFrame, impressions: DataFrame, key: Sequence[str]
     left to adaptive execution's skew-join splitting.
     """
     return clicks.join(impressions.select(*key).distinct(), list(key), "left_anti")
-
-
-def matched_clicks(clicks: DataFrame, impressions: DataFrame, key: Sequence[str] = SLOT_KEY) -> DataFrame:
-    """Clicks whose key has an impression: clicks LEFT SEMI JOIN impression keys."""
-    return clicks.join(impressions.select(*key).distinct(), list(key), "left_semi")

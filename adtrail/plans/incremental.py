@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail import layout as L
 from adtrail.functions.fields import floor_time
 from adtrail.operators import attribution as A
 from adtrail.operators import decode as D
@@ -24,14 +23,6 @@ from adtrail.streaming.runner import new_run_dir, read_parquet_or_none
 ROW = ("infoid", "stime", "click_a_1", "click_a_2", "detail")
 
 
-def winners(records: DataFrame) -> DataFrame:
-    """The records that can win a slot key: its earliest impression and its latest click, in the form of the input."""
-    place = F.struct("ord", "ad_index", F.struct(*records.columns).alias("r"))
-    is_imp = F.col("kind") == L.KIND_IMPRESSION
-    kept = records.groupBy(*A.SLOT_KEY, is_imp.alias("_imp")).agg(F.min(F.when(is_imp, place)).alias("_first"), F.max(F.when(~is_imp, place)).alias("_last"))
-    return kept.select(F.coalesce("_first.r", "_last.r").alias("r")).select("r.*")
-
-
 class AttributionStore:
     """The attribution of all batches added so far, under `folder`."""
 
@@ -45,7 +36,7 @@ class AttributionStore:
         records differ from before, the later batches must be added again too.
         """
         own = f"{self.folder}/winners/batch={batch}"
-        winners(records).write.mode("overwrite").parquet(own)
+        A.winners(records, A.SLOT_KEY).write.mode("overwrite").parquet(own)
         new = self.spark.read.parquet(own)
         stored = self.spark.read.option("basePath", f"{self.folder}/winners").parquet(f"{self.folder}/winners")
         before = stored.where(F.col("batch") < batch).drop("batch").join(new.select(*A.SLOT_KEY).distinct(), list(A.SLOT_KEY), "left_semi").select(*new.columns)

@@ -1,15 +1,14 @@
 """Stream jobs: attribution in tumbling and sliding windows, slices, reports and sinks.
 
-Every job is Structured Streaming end to end: a file or Kafka stream, the same decode
-and attribution operators as the batch jobs, a watermark on the record time, a windowed
-stateful aggregate, and a foreachBatch sink through streaming.runner.StreamRun.  The
-query functions (spark, data_dir) replay a table as a stream until it is drained and
-return the job's complete result as a DataFrame.
+Every job reads a file or Kafka stream, decodes it as the batch jobs do, and keeps what it needs in
+a store through streaming.runner.StreamRun.  Windowed attribution stores the winning records of each
+micro-batch, pane and key, and copies them into windows only when it makes its result, which
+covers every record however late it comes.  The query functions (spark, data_dir) replay a table
+as a stream until it is drained and return the job's complete result as a DataFrame.
 
 Windows are epoch-aligned [start, start + size) on the record time (message timestamp
-or log arrival time).  `allowed_lateness_s` is the watermark delay: it bounds the state
-kept per window and decides when a window is final and goes to the file and topic
-sinks.
+or log arrival time).  `allowed_lateness_s` decides when a window is due and goes to the file
+and topic sinks.
 """
 
 from __future__ import annotations
@@ -62,32 +61,49 @@ def token_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return _replay(spark, data_dir, "token_lines", max_files_per_trigger)
 
 
-def message_records(msgs: DataFrame, feeds=(L.KIND_CLICK_A,), lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:
+def message_records(msgs: DataFrame, feeds=(L.KIND_CLICK_A,)) -> DataFrame:
     """Impressions and clicks of a message stream; each line takes its record's timestamp."""
-    lines = M.message_lines(msgs.withWatermark("timestamp", f"{lateness_s} seconds"))
-    return D.keyed_records(D.decode(lines), keep=("arrival_ts", "ord"), feeds=feeds)
+    return D.keyed_records(D.decode(M.message_lines(msgs)), keep=("arrival_ts", "ord"), feeds=feeds)
 
 
-def log_records(lines: DataFrame, feeds=(L.KIND_CLICK_A,), lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:
+def log_records(lines: DataFrame, feeds=(L.KIND_CLICK_A,)) -> DataFrame:
     """Impressions and clicks of a log-line stream, ordered by (arrival_ts, seq)."""
-    lines = S.with_log_order(lines.withWatermark("arrival_ts", f"{lateness_s} seconds"))
-    return D.keyed_records(D.decode(lines), keep=("arrival_ts", "ord", "seq"), feeds=feeds)
+    return D.keyed_records(D.decode(S.with_log_order(lines)), keep=("arrival_ts", "ord"), feeds=feeds)
 
 
-def windowed_attribution(
-    records: DataFrame, key: Sequence[str], feeds: Sequence[str], size: str, slide: str | None = None
-) -> DataFrame:
-    """Attribution inside each window: one row per (window, key) with an impression in it.
+def attribution_run(
+    spark: SparkSession, run_dir: str, key: Sequence[str], columns: Sequence[str], size_s: int, slide_s: int | None = None,
+    feeds: Sequence[str] = (L.KIND_CLICK_A,), once: bool = False, lateness_s: int = DEFAULT_LATENESS_S,
+    emit: Callable[[DataFrame, int], None] | None = None,
+) -> StreamRun:
+    """A run over keyed records whose result is their attribution inside each window, in `columns`.
 
-    A stateful aggregate keeps only the winning impression and clicks per (window,
-    key); update mode emits a row whenever it changes.
+    One row per (window, key) with an impression in it. Windows of `size_s` seconds start every
+    `slide_s`, by default one after another. With `once`, an impression counts only in the window
+    that begins with its own pane.
     """
-    w = F.window("arrival_ts", size, slide) if slide else F.window("arrival_ts", size)
-    att = A.attribute(
-        records, key, feeds=feeds, group_extra=[w.alias("window")],
-        extra_aggs={MAX_TS: F.max("arrival_ts")},
-    )
-    return att.withColumn("window_start", F.col("window.start")).withColumn("window_end", F.col("window.end")).drop("window")
+    pane_s = slide_s or size_s
+
+    def prepare(records: DataFrame) -> DataFrame:
+        panes = records.withColumn("pane", floor_time("arrival_ts", pane_s))
+        kept = A.winners(panes, ["pane", *key], {MAX_TS: F.max("arrival_ts")})
+        return kept.withColumn("window_end", _later("pane", pane_s))
+
+    def merge(kept: DataFrame) -> DataFrame:
+        rows = kept.withColumn("window_start", F.col("pane"))
+        if slide_s:
+            rows = kept.select("*", F.window("pane", f"{size_s} seconds", f"{slide_s} seconds").alias("w")).withColumn("window_start", F.col("w.start"))
+        if once:
+            rows = rows.filter((F.col("kind") != L.KIND_IMPRESSION) | (F.col("pane") == F.col("window_start")))
+        rows = A.attribute(rows, key, feeds=feeds, group_extra=["window_start"])
+        return rows.withColumn("window_end", _later("window_start", size_s)).select(*columns)
+
+    return StreamRun(spark, run_dir, key=None, output_mode="append", window_end="window_end", allowed_lateness_s=lateness_s,
+                     emit=emit, prepare=prepare, merge=merge, reach_s=size_s - pane_s)
+
+
+def _later(ts: str, seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(ts) + seconds * 1_000_000)
 
 
 def _timed_slice(rows: DataFrame, window: str = "window_start", divisor: int = 10) -> DataFrame:
@@ -112,17 +128,11 @@ TUMBLING_COLUMNS = (
 )
 
 
-def tumbling_attribution_stream(msgs: DataFrame, size: str = "100 seconds", lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:
-    recs = message_records(msgs, (L.KIND_CLICK_A,), lateness_s)
-    att = windowed_attribution(recs, A.SLOT_KEY, (L.KIND_CLICK_A,), size)
-    return att.select(*TUMBLING_COLUMNS, MAX_TS)
-
-
 def run_tumbling_attribution(
     spark: SparkSession,
     msgs: DataFrame,
     run_dir: str,
-    size: str = "100 seconds",
+    size_s: int = 100,
     topic: str = DETAIL_TOPIC,
     bootstrap_servers: str | None = None,
     lateness_s: int = DEFAULT_LATENESS_S,
@@ -145,13 +155,12 @@ def run_tumbling_attribution(
             (None, lambda r, e: _record_emitted(run_dir, r.drop("label"), e)),
         ])
 
-    run = StreamRun(spark, run_dir, key=("window_start", *A.SLOT_KEY), window_end="window_end",
-                    allowed_lateness_s=lateness_s, emit=emit)
-    return run.run(tumbling_attribution_stream(msgs, size, lateness_s), finish=finish, every=every)
+    run = attribution_run(spark, run_dir, A.SLOT_KEY, TUMBLING_COLUMNS, size_s, lateness_s=lateness_s, emit=emit)
+    return run.run(message_records(msgs), finish=finish, every=every)
 
 
-def _tumbling_run(spark: SparkSession, data_dir: str, size: str = "100 seconds") -> StreamRun:
-    return run_tumbling_attribution(spark, message_stream(spark, data_dir), new_run_dir(spark, "tumbling"), size, finish=True)
+def _tumbling_run(spark: SparkSession, data_dir: str) -> StreamRun:
+    return run_tumbling_attribution(spark, message_stream(spark, data_dir), new_run_dir(spark, "tumbling"), finish=True)
 
 
 def tumbling_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +177,8 @@ def sink_text_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folder label of each window of the tumbling job: window end (UTC) and row count."""
-    rows = _tumbling_run(spark, data_dir).result()
+    run = attribution_run(spark, new_run_dir(spark, "labels"), A.SLOT_KEY, ["window_end"], 100)
+    rows = run.run(message_records(message_stream(spark, data_dir))).result()
     g = rows.groupBy("window_end").agg(F.count("*").alias("n_rows"))
     return g.withColumn("label", K.batch_label(F.col("window_end"), F.col("n_rows")))
 
@@ -194,8 +204,8 @@ def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
                                             F.col("detail").alias("line")).write.mode("overwrite").parquet(f"{run_dir}/sent/sink=topic/e={e}")),
         ])
 
-    run = StreamRun(spark, run_dir, key=("window_start", *A.SLOT_KEY), window_end="window_end", emit=emit)
-    run.run(tumbling_attribution_stream(message_stream(spark, data_dir)))
+    run = attribution_run(spark, run_dir, A.SLOT_KEY, TUMBLING_COLUMNS, 100, emit=emit)
+    run.run(message_records(message_stream(spark, data_dir)))
     return spark.read.parquet(f"{run_dir}/sent").select("sink", "target", "line")
 
 
@@ -229,7 +239,7 @@ def table_stream_dir(spark: SparkSession, folder: str, like: DataFrame) -> DataF
 
 
 # ---- slices of windows ----------------------------------------------------------------
-def run_tumbling_slice(spark: SparkSession, msgs: DataFrame, run_dir: str, size: str = "360 seconds",
+def run_tumbling_slice(spark: SparkSession, msgs: DataFrame, run_dir: str, size_s: int = 360,
                        topic: str = DETAIL_TOPIC, bootstrap_servers: str | None = None,
                        lateness_s: int = DEFAULT_LATENESS_S, finish: bool = False, every: str | None = None) -> StreamRun:
     """360-second tumbling slot attribution: every timed row goes to the window's folder as
@@ -245,9 +255,8 @@ def run_tumbling_slice(spark: SparkSession, msgs: DataFrame, run_dir: str, size:
             (F.col("in_head"), to_topic),
         ])
 
-    run = StreamRun(spark, run_dir, key=("window_start", *A.SLOT_KEY), window_end="window_end",
-                    allowed_lateness_s=lateness_s, emit=emit)
-    return run.run(tumbling_attribution_stream(msgs, size, lateness_s), finish=finish, every=every)
+    run = attribution_run(spark, run_dir, A.SLOT_KEY, TUMBLING_COLUMNS, size_s, lateness_s=lateness_s, emit=emit)
+    return run.run(message_records(msgs), finish=finish, every=every)
 
 
 def tumbling_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,12 +271,12 @@ def sink_keyed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.read_window_folders(spark, f"{run.run_dir}/windows").select("folder", F.col("line").alias("text"))
 
 
-def sliding_two_feed_stream(msgs: DataFrame, lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:
-    feeds = (L.KIND_CLICK_A, L.KIND_CLICK_B)
-    recs = message_records(msgs, feeds, lateness_s)
-    att = windowed_attribution(recs, A.ITEM_KEY, feeds, "360 seconds", "60 seconds")
-    return att.select("window_start", "window_end", *A.ITEM_KEY, "pos", "slot", "stime", "click_a_1", "click_a_2",
-                      "click_b_1", "click_b_2", "detail", MAX_TS)
+TWO_FEEDS = (L.KIND_CLICK_A, L.KIND_CLICK_B)
+SLIDING_COLUMNS = ("window_start", "window_end", *A.ITEM_KEY, "pos", "slot", "stime", "click_a_1", "click_a_2", "click_b_1", "click_b_2", "detail")
+
+
+def sliding_two_feed_run(spark: SparkSession, run_dir: str, **how) -> StreamRun:
+    return attribution_run(spark, run_dir, A.ITEM_KEY, SLIDING_COLUMNS, 360, 60, TWO_FEEDS, **how)
 
 
 def run_sliding_slice(spark: SparkSession, msgs: DataFrame, run_dir: str, topic: str = DETAIL_TOPIC,
@@ -289,9 +298,8 @@ def run_sliding_slice(spark: SparkSession, msgs: DataFrame, run_dir: str, topic:
             (None, to_topic),
         ])
 
-    run = StreamRun(spark, run_dir, key=("window_start", *A.ITEM_KEY), window_end="window_end",
-                    allowed_lateness_s=lateness_s, emit=emit)
-    return run.run(sliding_two_feed_stream(msgs, lateness_s), finish=finish, every=every)
+    run = sliding_two_feed_run(spark, run_dir, lateness_s=lateness_s, emit=emit)
+    return run.run(message_records(msgs, TWO_FEEDS), finish=finish, every=every)
 
 
 def _clicked() -> Column:
@@ -307,10 +315,10 @@ def sliding_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_head_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sliding window: rows, time bounds, cutoff and the size of the earliest-tenth slice."""
-    run = run_sliding_slice(spark, message_stream(spark, data_dir), new_run_dir(spark, "head-slice"), finish=True)
-    rows = run.result().withColumn("t", time_value("stime"))
+    run = sliding_two_feed_run(spark, new_run_dir(spark, "head-slice"))
+    rows = run.run(message_records(message_stream(spark, data_dir), TWO_FEEDS)).result()
     n = rows.groupBy("window_start").agg(F.count("*").alias("n_rows"))
-    sl = _timed_slice(run.result())
+    sl = _timed_slice(rows)
     s = sl.groupBy("window_start").agg(
         F.first("lo").alias("lo"), F.first("hi").alias("hi"), F.first("cutoff").alias("cutoff"),
         F.count_if("in_head").alias("slice_rows"), F.count_if(F.col("in_head") & _clicked()).alias("slice_clicked"),
@@ -321,23 +329,10 @@ def stream_head_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_attribute_once(spark: SparkSession, data_dir: str, pane_s: int = 60, horizon_s: int = 360) -> DataFrame:
     """Each pane's impressions emitted once, after their clicks had `horizon_s` seconds to arrive.
 
-    A window [p, p + horizon) sliding by the pane keeps as impression candidates only the
-    records of its first pane [p, p + pane); clicks come from the whole window.  The window
-    is final - and emitted - once the watermark passes p + horizon.
+    A window [p, p + horizon) sliding by the pane takes impressions only from its first pane
+    [p, p + pane); clicks come from the whole window.
     """
-    feeds = (L.KIND_CLICK_A, L.KIND_CLICK_B)
     run_dir = new_run_dir(spark, "attribute-once")
-    recs = message_records(message_stream(spark, data_dir), feeds)
-    recs = recs.select("*", F.window("arrival_ts", f"{horizon_s} seconds", f"{pane_s} seconds").alias("window"))
-    first_pane = floor_time("arrival_ts", pane_s) == F.col("window.start")
-    recs = recs.withColumn(
-        "kind", F.when((F.col("kind") == L.KIND_IMPRESSION) & ~first_pane, F.lit("impression_later")).otherwise(F.col("kind"))
-    )
-    att = A.attribute(recs, A.ITEM_KEY, feeds=feeds, group_extra=["window"], extra_aggs={MAX_TS: F.max("arrival_ts")})
-    att = att.select(
-        F.col("window.start").alias("pane_start"), F.col("window.end").alias("window_end"), *A.ITEM_KEY, "pos", "slot",
-        "click_a_1", "click_a_2", "click_b_1", "click_b_2", "detail", MAX_TS,
-    )
     to_topic = K.topic_writer(DETAIL_TOPIC, None, f"{run_dir}/outbox")
 
     def emit(rows: DataFrame, epoch: int) -> None:
@@ -347,28 +342,24 @@ def stream_attribute_once(spark: SparkSession, data_dir: str, pane_s: int = 60,
             (None, to_topic),
         ])
 
-    run = StreamRun(spark, run_dir, key=("pane_start", *A.ITEM_KEY), window_end="window_end", emit=emit)
-    run.run(att)
-    return run.result().drop("window_end")
+    run = attribution_run(spark, run_dir, A.ITEM_KEY, SLIDING_COLUMNS, horizon_s, pane_s, TWO_FEEDS, once=True, emit=emit)
+    rows = run.run(message_records(message_stream(spark, data_dir), TWO_FEEDS)).result()
+    return rows.drop("window_end", "stime").withColumnRenamed("window_start", "pane_start")
 
 
 # ---- attribution over log files read as a stream -----------------------------------------
-def stream_tumbling_attribution(spark: SparkSession, data_dir: str, size: str = "100 seconds") -> DataFrame:
+def stream_tumbling_attribution(spark: SparkSession, data_dir: str, size_s: int = 100) -> DataFrame:
     """Slot attribution inside each 100-second tumbling window of log lines read as a file stream."""
-    recs = log_records(log_stream(spark, data_dir))
-    att = windowed_attribution(recs, A.SLOT_KEY, (L.KIND_CLICK_A,), size)
-    att = att.select("window_start", *A.SLOT_KEY, "infoid", "click_a_1", "click_a_2", "detail")
-    run = StreamRun(spark, new_run_dir(spark, "log-tumbling"), key=("window_start", *A.SLOT_KEY)).run(att)
-    return run.result()
+    columns = ["window_start", *A.SLOT_KEY, "infoid", "click_a_1", "click_a_2", "detail"]
+    run = attribution_run(spark, new_run_dir(spark, "log-tumbling"), A.SLOT_KEY, columns, size_s)
+    return run.run(log_records(log_stream(spark, data_dir))).result()
 
 
 def stream_sliding_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item attribution over the last 360 seconds every 60 seconds, on log lines read as a stream."""
-    recs = log_records(log_stream(spark, data_dir))
-    att = windowed_attribution(recs, A.ITEM_KEY, (L.KIND_CLICK_A,), "360 seconds", "60 seconds")
-    att = att.select("window_start", *A.ITEM_KEY, "pos", "slot", "click_a_1", "click_a_2", "detail")
-    run = StreamRun(spark, new_run_dir(spark, "log-sliding"), key=("window_start", *A.ITEM_KEY)).run(att)
-    return run.result()
+    columns = ["window_start", *A.ITEM_KEY, "pos", "slot", "click_a_1", "click_a_2", "detail"]
+    run = attribution_run(spark, new_run_dir(spark, "log-sliding"), A.ITEM_KEY, columns, 360, 60)
+    return run.run(log_records(log_stream(spark, data_dir))).result()
 
 
 def collected(spark: SparkSession, rows: DataFrame, name: str, record_id: Sequence[str]) -> DataFrame:
@@ -391,11 +382,6 @@ def source_line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger
 
 
 # ---- message stream views -----------------------------------------------------------------
-def _unique_message_lines(msgs: DataFrame, lateness_s: int = DEFAULT_LATENESS_S) -> DataFrame:
-    msgs = msgs.withWatermark("timestamp", f"{lateness_s} seconds").dropDuplicatesWithinWatermark(list(M.RECORD_ID))
-    return M.message_lines(msgs)
-
-
 def source_kafka_topics(spark: SparkSession, data_dir: str, topics: Sequence[str] = ("adlog.search", "adlog.click")) -> DataFrame:
     """Records of the chosen topics, from the earliest offset, value as text and key dropped."""
     msgs = message_stream(spark, data_dir).filter(F.col("topic").isin(list(topics)))
@@ -404,43 +390,36 @@ def source_kafka_topics(spark: SparkSession, data_dir: str, topics: Sequence[str
 
 def click_only_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click A lines of the mixed topics, keyed by (sid, pos, slot), in 360-second windows."""
-    lines = _unique_message_lines(message_stream(spark, data_dir))
-    dec = D.classify(lines).filter(F.col("kind") == L.KIND_CLICK_A)
+    dec = D.classify(M.message_lines(message_stream(spark, data_dir))).filter(F.col("kind") == L.KIND_CLICK_A)
     out = dec.select(
-        floor_time("timestamp", 360).alias("window_start"), "topic", "partition", "offset", "line_index",
+        floor_time("timestamp", 360).alias("window_start"), *M.LINE_ID,
         field("fields", L.CLICK_A_SID).alias("sid"), field("fields", L.CLICK_A_POS).alias("pos"),
         field("fields", L.CLICK_A_SLOT).alias("slot"), "line",
     )
-    return StreamRun(spark, new_run_dir(spark, "click-only"), key=None, output_mode="append").run(out).result()
+    return collected(spark, out, "click-only", M.LINE_ID)
 
 
 def stream_clicks_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute and item: click A lines on the message stream and the distinct sids they name."""
-    lines = _unique_message_lines(message_stream(spark, data_dir))
-    clicks = D.click_a_records(D.classify(lines), keep=("timestamp",))
-    g = clicks.groupBy(F.window("timestamp", "60 seconds").alias("w"), "infoid").agg(
-        F.count("*").alias("n_clicks"), F.size(F.collect_set("sid")).cast("bigint").alias("n_sids")
-    )
-    g = g.select(F.col("w.start").alias("window_start"), "infoid", "n_clicks", "n_sids")
-    return StreamRun(spark, new_run_dir(spark, "clicks-per-window"), key=("window_start", "infoid")).run(g).result()
+    lines = D.classify(M.message_lines(message_stream(spark, data_dir)))
+    clicks = D.click_a_records(lines, keep=(*M.LINE_ID, "timestamp")).select(*M.LINE_ID, "timestamp", "infoid", "sid")
+    clicks = collected(spark, clicks, "clicks-per-window", M.LINE_ID)
+    return clicks.groupBy(floor_time("timestamp", 60).alias("window_start"), "infoid").agg(
+        F.count("*").alias("n_clicks"), F.count_distinct("sid").alias("n_sids"))
 
 
 def stream_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the message stream that cannot be decoded, diverted with their reason;
     the stream keeps running on bad lines."""
-    lines = _unique_message_lines(message_stream(spark, data_dir))
-    rej = D.rejected(D.decode(lines)).select("topic", "partition", "offset", "line_index", "timestamp", "reason", "line")
-    return StreamRun(spark, new_run_dir(spark, "quarantine"), key=None, output_mode="append").run(rej).result()
+    rej = D.rejected(D.decode(M.message_lines(message_stream(spark, data_dir))))
+    return collected(spark, rej.select(*M.LINE_ID, "timestamp", "reason", "line"), "quarantine", M.LINE_ID)
 
 
 def stream_advertiser_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per five-minute window: impressions and clicked impressions per advertiser, from
     the slot attribution inside the window."""
-    run_dir = new_run_dir(spark, "advertiser-ctr")
-    recs = message_records(message_stream(spark, data_dir))
-    att = windowed_attribution(recs, A.SLOT_KEY, (L.KIND_CLICK_A,), "300 seconds")
-    att = att.select("window_start", "window_end", *A.SLOT_KEY, "aduserid", "click_a_1", MAX_TS)
-    rows = StreamRun(spark, run_dir, key=("window_start", *A.SLOT_KEY)).run(att).result()
+    run = attribution_run(spark, new_run_dir(spark, "advertiser-ctr"), A.SLOT_KEY, ["window_start", "aduserid", "click_a_1"], 300)
+    rows = run.run(message_records(message_stream(spark, data_dir))).result()
     return rows.groupBy("window_start", "aduserid").agg(
         F.count("*").alias("n_imp"), F.count("click_a_1").alias("n_clicked")
     )
@@ -498,45 +477,40 @@ def tokens_of_stream(lines: DataFrame, lateness_s: int = TOKEN_LATENESS_S) -> Da
     return tag_tokens_of(lines.withWatermark("arrival_ts", f"{lateness_s} seconds").dropDuplicatesWithinWatermark(["seq"]))
 
 
-def _token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokens_of_stream(token_stream(spark, data_dir))
+def _collected_tokens(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All tokens of the stream with the 1-second pane they came in."""
+    tokens = collected(spark, tag_tokens_of(token_stream(spark, data_dir)), name, ["seq", "token_index"])
+    return tokens.withColumn("pane", floor_time("arrival_ts", 1))
 
 
-def _joined(values: str = "_vals") -> Column:
-    return F.array_join(F.transform(F.array_sort(F.col(values)), lambda x: x["v"]), T.JOIN_SEP)
+def _in_windows(panes: DataFrame) -> DataFrame:
+    """Rows of 1-second panes, copied into the 12-second windows that hold them."""
+    rows = panes.select("*", F.window("pane", "12 seconds", "1 second").alias("w"))
+    return rows.withColumn("window_start", F.col("w.start")).withColumn("window_end", F.col("w.end")).drop("w")
 
 
 def token_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token values of each key joined with '??' over 12-second windows sliding by 1 second."""
-    toks = _token_stream(spark, data_dir)
-    g = toks.groupBy(F.window("arrival_ts", "12 seconds", "1 second").alias("w"), "key").agg(
-        F.collect_list(F.struct(F.struct("arrival_ts", "seq", "token_index").alias("o"), F.col("value").alias("v"))).alias("_vals")
-    )
-    g = g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "key",
-                 F.size("_vals").cast("int").alias("n"), _joined().alias("joined"))
-    return StreamRun(spark, new_run_dir(spark, "token-window"), key=("window_start", "key")).run(g).result()
+    placed = F.collect_list(F.struct("arrival_ts", "seq", "token_index", "value"))
+    panes = _collected_tokens(spark, data_dir, "token-window").groupBy("pane", "key").agg(F.array_sort(placed).alias("_l"))
+    panes = panes.select("pane", "key", F.size("_l").alias("n"), join_values(F.transform("_l", lambda x: x["value"])).alias("joined"))
+    merged = _in_windows(panes).groupBy("window_start", "window_end", "key").agg(
+        F.sum("n").cast("int").alias("n"), F.array_sort(F.collect_list(F.struct("pane", "joined"))).alias("_p"))
+    return merged.select("window_start", "window_end", "key", "n", join_values(F.transform("_p", lambda x: x["joined"])).alias("joined"))
 
 
 def stream_sliding_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token key: tokens and '#'-tagged tokens over 12-second windows sliding by 1 second."""
-    toks = _token_stream(spark, data_dir)
-    g = toks.groupBy(F.window("arrival_ts", "12 seconds", "1 second").alias("w"), "key").agg(
-        F.count("*").alias("n"), F.count_if("is_pre").alias("n_pre")
-    )
-    g = g.select(F.col("w.start").alias("window_start"), "key", "n", "n_pre")
-    return StreamRun(spark, new_run_dir(spark, "sliding-reduce"), key=("window_start", "key")).run(g).result()
+    panes = _collected_tokens(spark, data_dir, "sliding-reduce").groupBy("pane", "key").agg(
+        F.count("*").alias("n"), F.count_if("is_pre").alias("n_pre"))
+    return _in_windows(panes).groupBy("window_start", "key").agg(F.sum("n").alias("n"), F.sum("n_pre").alias("n_pre"))
 
 
 def stream_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of each 12-second window sliding by 1 second, with its 1-second pane."""
-    toks = _token_stream(spark, data_dir)
-    rows = toks.select("*", F.window("arrival_ts", "12 seconds", "1 second").alias("w"))
-    rows = rows.select(
-        F.col("w.start").alias("window_start"), "seq", "token_index",
-        F.floor((F.unix_micros("arrival_ts") - F.unix_micros(F.col("w.start"))) / 1_000_000).cast("int").alias("pane_index"),
-        "key", "value",
-    )
-    return StreamRun(spark, new_run_dir(spark, "window-rows"), key=None, output_mode="append").run(rows).result()
+    rows = _in_windows(_collected_tokens(spark, data_dir, "window-rows"))
+    pane = F.unix_seconds("pane") - F.unix_seconds("window_start")
+    return rows.select("window_start", "seq", "token_index", pane.cast("int").alias("pane_index"), "key", "value")
 
 
 def join_values(values: Column) -> Column:

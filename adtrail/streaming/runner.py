@@ -1,17 +1,17 @@
 """Running Structured Streaming queries to a durable, replay-safe result.
 
-A windowed stream job here is: readStream -> decode -> withWatermark -> groupBy(window,
-key).agg(...) in update mode -> foreachBatch.  The batch function
-
-1. writes the micro-batch's updated rows to its own epoch folder of a result store
-   (overwrite, so a micro-batch replayed after a failure rewrites the same folder and
-   the store stays exactly-once);
-2. hands the windows that closed in this micro-batch - their end passed the watermark,
-   so no accepted record can change them - to an `emit` callback (file folders, a topic).
-   The watermark of every epoch is recorded, so a replayed or restarted micro-batch
-   emits the same range of windows again, overwriting the same outputs.
-
-The complete result is the latest row per (window, key) across epochs.  A bounded
+A stream job here is: readStream -> decode -> foreachBatch.  The batch function
+
+1. reduces the micro-batch with `prepare`, such as to the winning records of each pane, and writes it
+   to its own epoch folder of a result store (overwrite, so a micro-batch replayed after a
+   failure rewrites the same folder and the store stays exactly-once);
+2. hands the windows that are due - records have come whose time lies the allowed lateness
+   past their end - to an `emit` callback (file folders, a topic).  What was handed on is
+   recorded for every epoch, so a replayed or restarted micro-batch emits the same windows again,
+   overwriting the same outputs.
+
+The complete result is made from the whole store by `merge`, so it covers every record, however
+late it comes and however the input was cut; a published window is not written again.  A bounded
 replay calls `finish()` after its last micro-batch to emit the windows still open.
 
 All state lives under the shared checkpoint folder named by the session
@@ -78,10 +78,11 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: str = EPOCH) -> Dat
 class StreamRun:
     """One stream job writing to a replay-safe result store under `run_dir`.
 
-    `key` names the columns identifying a result row (window start and group key) for
-    update-mode output; with key=None every emitted row is kept (append mode).
-    `window_end` names the column compared with the watermark; `emit(rows, epoch)`
-    receives the final rows of newly closed windows.
+    `prepare` reduces a micro-batch before it is stored, and `merge` makes the result of stored
+    rows.  Without `merge`, `key` names the columns identifying a result row (window start and group
+    key) for update-mode output; with key=None every row is kept (append mode).
+    `window_end` names the column with a row's end, which lies at most `reach_s` before that of the
+    last window it belongs to; `emit(rows, epoch)` receives the rows of windows that are due.
     """
 
     def __init__(
@@ -93,6 +94,9 @@ class StreamRun:
         window_end: str | None = None,
         allowed_lateness_s: int = 600,
         emit: Callable[[DataFrame, int], None] | None = None,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        reach_s: int = 0,
     ):
         self.spark = spark
         self.run_dir = run_dir
@@ -100,7 +104,8 @@ class StreamRun:
         self.output_mode = output_mode
         self.window_end = window_end
         self.lateness_us = allowed_lateness_s * 1_000_000
-        self.emit = emit
+        self.emit, self.prepare, self.merge = emit, prepare, merge
+        self.reach_us = reach_s * 1_000_000
         self.store = f"{run_dir}/store"
         self.progress = f"{run_dir}/progress"
         self.checkpoint = f"{run_dir}/checkpoint"
@@ -122,6 +127,8 @@ class StreamRun:
 
     def _compact(self, df: DataFrame) -> DataFrame:
         df = df.drop(HOUR) if HOUR in df.columns else df
+        if self.merge:
+            return self.merge(df.drop(EPOCH, MAX_TS))
         df = latest_per_key(df, self.key) if self.key else df.drop(EPOCH)
         return df.drop(MAX_TS) if MAX_TS in df.columns else df
 
@@ -150,19 +157,22 @@ class StreamRun:
             return
         end_us = F.unix_micros(self.window_end)
         if lo_us is not None:
-            raw = raw.filter((F.col(HOUR) >= lo_us // 3_600_000_000) & (end_us > F.lit(lo_us)))
+            first = lo_us - self.reach_us
+            raw = raw.filter((F.col(HOUR) >= first // 3_600_000_000) & (end_us > F.lit(first)))
         if hi_us is not None:
             raw = raw.filter((F.col(HOUR) <= hi_us // 3_600_000_000) & (end_us <= F.lit(hi_us)))
+        due = F.lit(True) if lo_us is None else end_us > F.lit(lo_us)
+        due = due if hi_us is None else due & (end_us <= F.lit(hi_us))
         # Persisted: emit callbacks use the rows more than once (per-window bounds and
         # counts joined back, several sinks).
-        rows = self._compact(raw).persist()
+        rows = self._compact(raw).filter(due).persist()
         try:
             self.emit(rows, epoch)
         finally:
             rows.unpersist()
 
     def _batch(self, df: DataFrame, epoch: int) -> None:
-        self._write_epoch(df, epoch)
+        self._write_epoch(self.prepare(df) if self.prepare else df, epoch)
         if self.emit is None or self.window_end is None:
             return
         # Read back from the epoch just written: an action on the micro-batch DataFrame
@@ -223,6 +233,7 @@ class StreamRun:
             return
         last_epoch, last_end = store.agg(F.max(EPOCH), F.max(F.unix_micros(self.window_end))).first()
         latest, emitted = self._progress_before(1 << 62)
+        last_end = None if last_end is None else last_end + self.reach_us
         if last_epoch is None or (emitted is not None and last_end <= emitted):
             return
         self._emit_range(FINAL_EPOCH + last_epoch, emitted, None)

@@ -1,10 +1,8 @@
 """The stream runner on made-up message files that arrive one per micro-batch.
 
 A click arriving late but within the allowed lateness is still attributed; every window
-is emitted exactly once, into a folder named by its end and row count; a record behind
-the watermark does not rewrite an emitted window.  (Spark may still aggregate such a
-record into the complete result while the window's state is not yet evicted; it never
-drops a record within the allowed lateness.)
+is emitted exactly once, into a folder named by its end and row count; a record that comes
+after that does not rewrite the folder, but counts in the complete result.
 """
 
 import datetime as dt
@@ -45,9 +43,9 @@ FILES = [
     [message(0, 10, search("s1", "i1")), message(1, 150, search("s2", "i2"))],
     # 100 s behind the newest record, within the allowed lateness: still counted
     [message(2, 50, click("s1", "i1", "late-ok"))],
-    # moves the watermark past both windows
+    # makes both windows due
     [message(3, 1000, search("s3", "i3"))],
-    # behind the watermark: window [0, 100) is already emitted and stays as it was
+    # window [0, 100) is already emitted and stays as it was
     [message(4, 60, click("s1", "i1", "too-late"))],
 ]
 
@@ -75,6 +73,4 @@ def test_windows_emitted_once_with_late_rows(spark, tmp_path):
     assert [r.value.split(SEP)[34] for r in first] == ["late-ok"]
     lines = [r.value for r in spark.read.text(f"{run_dir}/windows").collect()]
     assert len(lines) == 3 and all(x.count(SEP) == 37 for x in lines)
-    result = {(r.sid, r.click_a_1) for r in run.result().collect()}
-    assert {sid for sid, _ in result} == {"s1", "s2", "s3"}
-    assert ("s1", "late-ok") in result or ("s1", "too-late") in result
+    assert {(r.sid, r.click_a_1) for r in run.result().collect()} == {("s1", "too-late"), ("s2", None), ("s3", None)}
