@@ -116,8 +116,3 @@ def floor_time(ts: Column | str, seconds: int) -> Column:
     us = F.unix_micros(col_(ts).cast("timestamp"))
     size = seconds * 1_000_000
     return F.timestamp_micros(us - F.pmod(us, F.lit(size)))
-
-
-def utc_hour(ts: Column | str) -> Column:
-    """Start of the UTC hour holding the timestamp."""
-    return floor_time(ts, 3600)

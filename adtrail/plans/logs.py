@@ -45,22 +45,11 @@ def decoded_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.decode(log_lines(spark, data_dir))
 
 
-def unique_records(df: DataFrame, id_cols=("seq",)) -> DataFrame:
-    """Drop copies of a record.  Apply after projecting to the needed columns, so the
-    deduplication shuffle moves narrow rows."""
-    return df.dropDuplicates(list(id_cols))
-
-
 def log_keyed_records(spark: SparkSession, data_dir: str, feeds=(L.KIND_CLICK_A,)) -> DataFrame:
     """Impressions and clicks of log_lines, with seq, arrival_ts, source and ord kept."""
     return D.keyed_records(decoded_logs(spark, data_dir), keep=LOG_KEEP, feeds=feeds)
 
 
-def imp_arrival(df: DataFrame) -> DataFrame:
-    """Arrival time of the kept impression, from its order struct."""
-    return df.withColumn("imp_arrival_ts", F.col("imp_ord.arrival_ts"))
-
-
 # Reference SQL (DuckDB dialect) that decodes log_lines independently of the Spark code:
 # a WITH prefix defining `lines` (each record once), `dec` (fields, kind, reason),
 # `imps` (impressions), `clicks_a` and `clicks_b`.  Queries' reference SQL appends to it.

@@ -18,6 +18,7 @@ from adtrail.operators import decode as D
 from adtrail.plans.logs import DECODED_LOG_LINES_SQL, MESSAGE_LINES_SQL, decoded_logs, log_lines, table_path
 from adtrail.sources import logs as S
 from adtrail.sources import messages as M
+from adtrail.streaming.runner import new_run_dir
 
 
 def classify_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,14 @@ def rejected_lines(decoded: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def reject_malformed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Every log line that cannot yield a record, with the reason: field_count, bad_json or missing_ad_key."""
+    """Every log line that cannot yield a record, with the reason: field_count, bad_json or missing_ad_key.
+
+    The lines are written to a quarantine table of this run and read back from it.
+    """
     rej = rejected_lines(decoded_logs(spark, data_dir), strict=strict)
-    return rej.select("seq", "source", "reason", "line").dropDuplicates(["seq"])
+    quarantine = new_run_dir(spark, "quarantine")
+    write_quarantine(rej.select("seq", "source", "reason", "line").dropDuplicates(["seq"]), quarantine)
+    return spark.read.schema("seq bigint, source string, line string, reason string").parquet(quarantine).select("seq", "source", "reason", "line")
 
 
 def write_quarantine(rejected: DataFrame, path: str, mode: str = "append") -> None:

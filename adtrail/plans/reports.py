@@ -498,7 +498,7 @@ def window_click_loss(spark: SparkSession, data_dir: str, sizes_s: tuple[int, ..
     # Every record once per window size: one pass over the input for all sizes.
     recs = recs.select("*", F.explode(F.array(*[F.lit(s) for s in sizes_s])).alias("window_s"))
     us = F.unix_micros("arrival_ts")
-    window = us - F.pmod(us, F.col("window_s") * F.lit(1_000_000))
+    window = us - F.pmod(us, F.col("window_s").cast("long") * 1_000_000)
     is_imp = F.col("kind") == L.KIND_IMPRESSION
     per_window = recs.groupBy("window_s", *A.SLOT_KEY, window.alias("w")).agg(
         F.min(F.when(is_imp, F.struct("ord", "ad_index"))).alias("first_imp"),
@@ -515,7 +515,7 @@ def window_click_loss(spark: SparkSession, data_dir: str, sizes_s: tuple[int, ..
         F.count_if("clicked_in_window").alias("n_clicked_in_window"),
         F.count_if(F.col("clicked_whole") & ~F.col("clicked_in_window")).alias("n_lost"),
     )
-    return out.withColumn("lost_share", (F.col("n_lost") / F.col("n_clicked_whole")).cast("double"))
+    return out.withColumn("lost_share", F.try_divide("n_lost", "n_clicked_whole").cast("double"))
 
 
 WINDOW_CLICK_LOSS_SQL = _P + """,

@@ -21,15 +21,6 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_messages_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of message Parquet files as a stream, as a file-backed topic replay."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def kafka_source_options(bootstrap_servers: str, topics: Iterable[str], starting_offsets: str = "earliest",
                          **extra: str) -> dict[str, str]:
     """Options for spark.readStream.format("kafka") that subscribe to `topics`."""
