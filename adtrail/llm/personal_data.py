@@ -36,7 +36,7 @@ DIGITS = {w: str(i) for i, w in enumerate("zero one two three four five six seve
 INVISIBLE = "­​‌‍⁠﻿"
 
 DIGIT_WORD = "(?:" + "|".join(DIGITS) + ")"
-BRACKETED = r"\s*[\[({<]\s*(?:%s)\s*[\])}>]\s*"
+BRACKETED = r"(?<!\s)\s*[\[({<]\s*(?:%s)\s*[\])}>]\s*"
 AT, DOT = BRACKETED % "at|@", BRACKETED % r"dot|\."
 DISGUISE = re.compile(
     rf"(?P<at>{AT}|(?<=\w)\s+at\s+(?=[\w-]+(?:\s+dot\s|{DOT})))"

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from adtrail.llm.decontamination import edit_distances, find_leaks
+from adtrail.llm.decontamination import RECALL, SHARE, Benchmark, edit_distances, edited, find_leaks
 
 DOCS = "doc_id long, text string, item_id string"
 ITEMS = "item_id long, text string, doc_id string"
@@ -54,3 +56,15 @@ def test_empty_tables(spark):
     assert find_leaks(spark.createDataFrame([(1, "A, b c d", "x")] * 2, DOCS), some).count() == 4
     assert find_leaks(spark.createDataFrame([(1, "a b c", "x")], DOCS), spark.createDataFrame([], ITEMS)).count() == 0
     assert find_leaks(spark.createDataFrame([(1, "a b c", "x")], DOCS), spark.createDataFrame([(1, None, "x"), (2, " ", "x")], ITEMS)).count() == 0
+
+
+@pytest.mark.parametrize(("size", "found"), [(20, 0.97), (100, 0.97), (200, 0.97)])
+def test_items_with_a_fifth_of_their_words_edited_are_found(size, found):
+    rng = np.random.default_rng(size)
+    word = lambda k: f"w{k}"
+    items = rng.integers(0, 3000, (70, size))
+    copies = [edited(x, size // 5, rng) for x in items]
+    texts = [" ".join(map(word, [*rng.integers(3000, 6000, 30), *x, *rng.integers(3000, 6000, 30)])) for x in copies]
+    benchmark = Benchmark(list(range(len(items))), [" ".join(map(word, x)) for x in items], SHARE, RECALL)
+    text, item, *_ = benchmark.search(pa.array(texts, pa.large_string()))
+    assert (text == item).sum() >= found * len(items) and (text == item).all()

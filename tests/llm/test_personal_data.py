@@ -1,12 +1,13 @@
 """Personal data: plain patterns against their regular expressions, disguises with source offsets. All identifiers are made up."""
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adtrail.llm.personal_data import disguised_spans, emails, find_personal_data, listed, plain_spans
+from adtrail.llm.personal_data import disguised_spans, emails, find_personal_data, listed, plain_spans, rewrite
 
 CARD = "4539 5787 6362 1486"
 
@@ -61,3 +62,9 @@ def test_odd_rows(spark):
     assert [(r.doc_id, r.n_email) for r in got] == [(1, 0), (2, 0), (None, 1), (3, 1), (3, 1), (3, 1)]
     assert got[0].spans == "" and got[4].spans == "email:0:6"
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_white_space_takes_linear_time():
+    start = time.perf_counter()
+    assert rewrite("α" + " " * 300_000 + "x")[0].endswith(" x")
+    assert time.perf_counter() - start < 5
