@@ -1,7 +1,7 @@
 """Document quality by co-training a text classifier and a metadata classifier.
 
-The text classifier sees how a text is written, the metadata classifier where it is from and how long it
-is. Each labels the documents it is sure about for the other, round by round. Labels kept out of
+The text classifier sees a text's words and how it is written, the metadata classifier where it is from
+and how long it is. Each labels the documents it is sure about for the other, round by round. Labels kept out of
 training then calibrate both, and the calibrated views together score every document.
 """
 
@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm.tables import materialise, read_table, steps
+from adtrail.llm.tables import materialise, offsets, read_table, steps
 
 #: What is counted in a text, as a share of its length.
 PATTERNS = {
@@ -32,6 +32,7 @@ PATTERNS = {
     "sentence ends": r"\pL[.!?](\s|$)",
     "lines": r"\n",
 }
+WORDS = 256  # places that words are hashed to
 SCORES = "doc_id long, text_score double, metadata_score double, score double, keep boolean"
 ROUNDS = 2
 SURE = 0.95
@@ -39,6 +40,17 @@ SURE = 0.95
 LABELLED = 100_000
 
 
+def word_shares(texts: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """For each text the square roots of its words' shares, by hash of the word in lower case."""
+    words = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    coded = words.flatten().dictionary_encode()
+    place = np.array([zlib.crc32(w) % WORDS for w in coded.dictionary.cast(pa.large_binary()).to_pylist()], np.int64)
+    sizes = np.diff(offsets(words))
+    at = np.repeat(np.arange(len(sizes)), sizes) * WORDS + place[coded.indices.to_numpy()]
+    counts = np.bincount(at, minlength=len(sizes) * WORDS).reshape(-1, WORDS)
+    return np.sqrt(counts / np.maximum(sizes, 1)[:, None])
+
+
 def text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
         texts = batch["text"]
@@ -46,7 +58,7 @@ def text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         shares = [pc.count_substring_regex(texts, p).to_numpy() / size for p in PATTERNS.values()]
         raw = texts.cast(pa.large_binary()).to_pylist()
         packed = np.array([len(zlib.compress(t, 1)) / (len(t) + 20) for t in raw])  # low where a text repeats itself
-        rows = np.stack([*shares, packed, np.log1p(size)], axis=1)
+        rows = np.hstack([np.stack([*shares, packed, np.log1p(size)], axis=1), word_shares(texts)]).astype(np.float32)
         yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(batch.num_columns) if batch.schema.names[i] != "text"), pa.array(list(rows))], [*(n for n in batch.schema.names if n != "text"), "wording"])
 
 
@@ -76,7 +88,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...
     n = known.count()
     plain = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"category{i}") for i, c in enumerate(categories)]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.log1p(F.coalesce(F.col(size), F.lit(0)).cast("double")).alias("amount"), *plain)
-    schema = "doc_id long, amount double, " + "".join(f"category{i} string, " for i in range(len(categories))) + "wording array<double>"
+    schema = "doc_id long, amount double, " + "".join(f"category{i} string, " for i in range(len(categories))) + "wording array<float>"
     rows = materialise(texts.mapInArrow(text_features, schema), "document-features").withColumn("wording", array_to_vector("wording"))
     hasher = FeatureHasher(inputCols=["amount", *(f"category{i}" for i in range(len(categories)))], outputCol="origin", numFeatures=1024)
     rows = hasher.transform(rows).select("doc_id", "wording", "origin")

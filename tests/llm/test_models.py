@@ -31,6 +31,15 @@ def test_quality_on_held_out_labels(spark):
         score_quality(spark.createDataFrame(rows, schema), labels.where("false"))
 
 
+def test_quality_that_only_words_tell(spark):
+    rng = random.Random(9)
+    kinds = [[f"{x}{c}{d}e" for c in "bcdfg" for d in "aeiou"] for x in "mn"]  # equally long, with equal signs
+    rows = [(i, " ".join(rng.choices(kinds[i % 2], k=60)), "s", "en", 299) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    got = score_quality(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long"), labels)
+    assert got.where("doc_id >= 300 AND keep = (doc_id % 2 = 1)").count() >= 297
+
+
 def test_scores_equal_the_unigram_and_beat_it_on_held_out_text(spark):
     rng = random.Random(7)
     kinds = [[f"{x}{i}{end}" for i in range(30)] for x, end in (("a", "ing"), ("b", "tion"))]
