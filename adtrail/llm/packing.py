@@ -24,12 +24,14 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RANK_GROUP = 20_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, sequence_length: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, sequence_length: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """The documents' token ids, each closed by `end_id`, cut into pieces of `sequence_length` ids.
 
     Takes doc_id and text, whatever other columns there are; null text counts as empty and gives
-    one piece with the end id alone. Repeated rows are separate documents.
+    one piece with the end id alone. Repeated rows are separate documents. With `with_ids` a column
+    `ids` holds each piece's ids.
     """
+    schema = PIECES + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
@@ -42,12 +44,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence_length: int = 2048, e
             length = np.minimum(sizes[doc] - start, sequence_length)
             at = (np.cumsum(sizes) - sizes)[doc] + start
             crc = [zlib.crc32(ids[a : a + n]) for a, n in zip(at.tolist(), length.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crc, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+            columns = [batch["doc_id"].take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crc, pa.int64())]
+            if with_ids:  # the pieces lie one after another
+                columns.append(pa.ListArray.from_arrays(pa.array(np.append(at, len(ids)), pa.int32()), pa.array(ids.view("<i4"))))
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
 def plan_slots(counts: dict[int, int], sequence_length: int) -> list[tuple[int, int, int, int, int]]:
@@ -122,9 +124,9 @@ def pack(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
     return ranked.mapInArrow(take_slots, schema)
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, sequence_length: int = 2048, end_id: int = 0) -> DataFrame:
-    """Tokenise `docs` and pack them: one row per piece with its sequence and place."""
-    pieces = materialise(token_pieces(docs, tokenizer, sequence_length, end_id), "token-pieces")
+def packed_documents(docs: DataFrame, tokenizer: str, sequence_length: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
+    """Tokenise `docs` and pack them: one row per piece with its sequence and place and, if asked for, its ids."""
+    pieces = materialise(token_pieces(docs, tokenizer, sequence_length, end_id, with_ids), "token-pieces")
     return pack(pieces, sequence_length)
 
 

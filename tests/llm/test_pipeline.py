@@ -1,6 +1,9 @@
 """The stages on a small corpus of made-up text, and on no documents."""
 
 import random
+import zlib
+
+import numpy as np
 
 import corpus_pipeline
 
@@ -27,7 +30,8 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert not {100, 101, 102} & set(left["near-duplicates"]) and set(range(60)) <= set(left["near-duplicates"])
     assert 200 not in left["decontamination"]
     assert set(range(60)) <= set(left["packing"]) == set(left["decontamination"])
-    assert docs.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert docs.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset"]
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4")) == r.ids_crc32 for r in docs.collect())
 
 
 def test_no_documents(spark, tmp_path):
