@@ -41,8 +41,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' tokens, packed into sequences of 2048."""
-    return packed_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    """The documents' token ids, packed into sequences of 2048."""
+    return packed_documents(docs, tokenizer_path("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
