@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail import layout as L
@@ -96,6 +96,45 @@ def attribute(
     )
 
 
+def attribute_in_windows(
+    records: DataFrame, key: Sequence[str], size_s: int, slide_s: int, feeds: Sequence[str] = (L.KIND_CLICK_A,), once: bool = False,
+) -> DataFrame:
+    """Attribute clicks to impressions on `key` inside each window, one row per window and key with an impression.
+
+    Windows of `size_s` seconds start every `slide_s`. `records` have their `pane`, the start of the
+    `slide_s` seconds they came in, and are few for a pane and key, as `winners` leaves them. With `once`,
+    an impression counts only in the window that begins with its own pane.
+
+    The records of a key meet once, in order of time. An impression is the earliest of every window that
+    holds it and no impression before it, so it is copied into these windows only after the shuffle.
+    """
+    reach = (-(-size_s // slide_s) - 1) * slide_s
+    in_order = Window.partitionBy(*key).orderBy("_pane", "ord", "ad_index")
+    near = Window.partitionBy(*key).orderBy("_pane").rangeBetween(-reach, reach)
+    is_imp = F.col("kind") == L.KIND_IMPRESSION
+    rows = records.withColumn("_pane", F.unix_seconds("pane"))
+    rows = rows.withColumn("_before", F.max(F.when(is_imp, F.col("_pane"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    clicks = {kind: F.when(F.col("kind") == kind, F.struct("ord", "p1", "p2", "_pane")) for kind in feeds}
+    rows = rows.select("*", *(F.collect_list(c).over(near).alias(f"_{kind}") for kind, c in clicks.items()))
+    rows = rows.filter(is_imp & (F.col("_before").isNull() | (F.col("_before") < F.col("_pane"))))
+    first = F.col("_pane") if once else F.greatest(F.col("_pane") - reach, F.col("_before") + slide_s)
+    rows = rows.select("*", F.explode(F.sequence(first, "_pane", F.lit(slide_s).cast("bigint"))).alias("_start"))
+
+    def latest(kind: str) -> Column:
+        inside = lambda c: (c["_pane"] >= F.col("_start")) & (c["_pane"] <= F.col("_start") + reach)
+        return F.array_max(F.filter(f"_{kind}", inside))
+
+    payloads = {}
+    for kind, short in ((L.KIND_CLICK_A, "click_a"), (L.KIND_CLICK_B, "click_b")):
+        click = latest(kind) if kind in feeds else None
+        for n in (1, 2):
+            payloads[f"{short}_{n}"] = F.lit(None).cast("string") if click is None else click[f"p{n}"]
+    rows = rows.select(
+        F.timestamp_seconds("_start").alias("window_start"), "sid", "pos", "slot", "infoid", "stime", "adtype", "aduserid", "price", "bid",
+        "imp_line", *(c.alias(name) for name, c in payloads.items()))
+    return rows.withColumn("detail", encode_detail(F.col("imp_line"), *(F.col(name) for name in payloads)))
+
+
 def winners(records: DataFrame, key: Sequence[str], extra_aggs: dict[str, Column] | None = None) -> DataFrame:
     """The records that can win a key: its earliest impression and the latest click of each feed.
 

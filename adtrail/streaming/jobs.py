@@ -90,12 +90,7 @@ def attribution_run(
         return kept.withColumn("window_end", _later("pane", pane_s))
 
     def merge(kept: DataFrame) -> DataFrame:
-        rows = kept.withColumn("window_start", F.col("pane"))
-        if slide_s:
-            rows = kept.select("*", F.window("pane", f"{size_s} seconds", f"{slide_s} seconds").alias("w")).withColumn("window_start", F.col("w.start"))
-        if once:
-            rows = rows.filter((F.col("kind") != L.KIND_IMPRESSION) | (F.col("pane") == F.col("window_start")))
-        rows = A.attribute(rows, key, feeds=feeds, group_extra=["window_start"])
+        rows = A.attribute_in_windows(kept, key, size_s, pane_s, feeds, once)
         return rows.withColumn("window_end", _later("window_start", size_s)).select(*columns)
 
     return StreamRun(spark, run_dir, key=None, output_mode="append", window_end="window_end", allowed_lateness_s=lateness_s,

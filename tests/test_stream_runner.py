@@ -74,3 +74,17 @@ def test_windows_emitted_once_with_late_rows(spark, tmp_path):
     lines = [r.value for r in spark.read.text(f"{run_dir}/windows").collect()]
     assert len(lines) == 3 and all(x.count(SEP) == 37 for x in lines)
     assert {(r.sid, r.click_a_1) for r in run.result().collect()} == {("s1", "too-late"), ("s2", None), ("s3", None)}
+
+
+def sliding_run(spark, tmp_path, columns, **how):
+    spark.createDataFrame(FILES[0] + FILES[1], SCHEMA).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(SCHEMA).parquet(f"{tmp_path}/in")
+    run = J.attribution_run(spark, new_run_dir(spark, "sliding-test"), ("sid", "infoid"), columns, 360, 60, **how)
+    return run.run(J.message_records(stream))
+
+
+def test_rows_are_copied_into_windows_after_the_shuffle(spark, tmp_path):
+    rows = sliding_run(spark, tmp_path, ["window_start", "sid", "click_a_1", "detail"]).result()
+    starts = {(r.sid, (r.window_start.replace(tzinfo=dt.timezone.utc) - T0).total_seconds(), r.click_a_1) for r in rows.collect()}
+    assert starts == {("s1", -60 * k, "late-ok") for k in range(6)} | {("s2", 120 - 60 * k, None) for k in range(6)}
+    assert "Expand" not in rows._jdf.queryExecution().executedPlan().toString()
