@@ -104,12 +104,12 @@ def _later(ts: str, seconds: int) -> Column:
 def _timed_slice(rows: DataFrame, window: str = "window_start", divisor: int = 10) -> DataFrame:
     """Add t, lo, hi, cutoff and in_head per window for rows whose stime is a time.
 
-    lo and hi are a per-window aggregate (one row per window) joined back on the window.
+    lo and hi are a per-window aggregate (one row per window) sent to the rows, which stay where they are.
     """
     timed = rows.withColumn("t", time_value("stime")).filter(F.col("t").isNotNull())
     bounds = timed.groupBy(window).agg(F.min("t").alias("lo"), F.max("t").alias("hi"))
     bounds = bounds.withColumn("cutoff", head_cutoff("lo", "hi", divisor))
-    out = timed.join(bounds, window)
+    out = timed.join(F.broadcast(bounds), window)
     return out.withColumn("in_head", (F.col("t") >= F.col("lo")) & (F.col("t") <= F.col("cutoff")))
 
 
@@ -284,7 +284,7 @@ def run_sliding_slice(spark: SparkSession, msgs: DataFrame, run_dir: str, topic:
     def emit(rows: DataFrame, epoch: int) -> None:
         head = _timed_slice(rows).filter("in_head").withColumn("clicked", _clicked())
         counts = head.groupBy("window_end").agg(F.count("*").alias("_n"), F.count_if("clicked").alias("_c"))
-        head = head.join(counts, "window_end")
+        head = head.join(F.broadcast(counts), "window_end")
         head = head.withColumn("label", K.batch_label(F.col("window_end"), F.col("lo"), F.col("hi"), F.col("cutoff"),
                                                        F.col("_n"), F.col("_c")))
         head = head.withColumn("text", K.keyed_text(F.col("t"), F.col("detail")))

@@ -31,7 +31,7 @@ def labelled_by_window(rows: DataFrame, window_end: str = "window_end", *extra:
     per window being written.
     """
     counts = rows.groupBy(window_end).agg(F.count("*").alias("_n"))
-    out = rows.join(counts, window_end)
+    out = rows.join(F.broadcast(counts), window_end)
     return out.withColumn("label", batch_label(F.col(window_end), *extra, F.col("_n"))).drop("_n")
 
 

@@ -88,3 +88,9 @@ def test_rows_are_copied_into_windows_after_the_shuffle(spark, tmp_path):
     starts = {(r.sid, (r.window_start.replace(tzinfo=dt.timezone.utc) - T0).total_seconds(), r.click_a_1) for r in rows.collect()}
     assert starts == {("s1", -60 * k, "late-ok") for k in range(6)} | {("s2", 120 - 60 * k, None) for k in range(6)}
     assert "Expand" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_due_windows_are_not_kept_whole(spark, tmp_path):
+    kept = []
+    sliding_run(spark, tmp_path, ["window_start", "window_end", "detail"], emit=lambda rows, epoch: kept.append(rows.is_cached))
+    assert kept and not any(kept)
