@@ -204,35 +204,28 @@ def sink_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/sent").select("sink", "target", "line")
 
 
-def stream_checkpoint_resume(spark: SparkSession, data_dir: str, n_files: int = 6, stops: Sequence[int] = (2, 4)) -> DataFrame:
+def stream_checkpoint_resume(spark: SparkSession, data_dir: str, n_slices: int = 6) -> DataFrame:
     """The tumbling job stopped and restarted from its checkpoint: the union of the rows
     emitted by all runs.
 
-    The message table is staged as `n_files` time-ordered files; each run sees the files
-    staged so far and processes one file per micro-batch, then stops; the next run
-    resumes from the checkpoint.  Only the last run knows the input is complete.
+    The message table is staged as `n_slices` slices in time order, each of as many files as it
+    needs. A run takes all files of its slice in one micro-batch, as a window may be published before
+    the next one, and stops; the next run resumes from the checkpoint. Only the last run knows the
+    input is complete.
     """
     from adtrail.streaming.replay import stage_in_time_order
 
     run_dir = new_run_dir(spark, "resume")
     staged = f"{run_dir}/input"
     msgs = M.read_messages(spark, f"{data_dir.rstrip('/')}/feed_messages.parquet")
-    slices = stage_in_time_order(msgs, "timestamp", n_files)
-    bounds = [*stops, n_files]
-    done = 0
-    for i, upto in enumerate(bounds):
-        for j in range(done, upto):
-            slices(j, staged)
-        done = upto
-        stream = table_stream_dir(spark, staged, msgs)
-        run_tumbling_attribution(spark, stream, run_dir, finish=(i == len(bounds) - 1))
+    stage = stage_in_time_order(msgs, "timestamp", n_slices)
+    for j in range(n_slices):
+        stage(j, staged)
+        stream = spark.readStream.schema(msgs.schema).parquet(staged)
+        run_tumbling_attribution(spark, stream, run_dir, finish=j == n_slices - 1)
     return spark.read.parquet(f"{run_dir}/emitted_rows").select(*TUMBLING_COLUMNS)
 
 
-def table_stream_dir(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
-    return spark.readStream.schema(like.schema).option("maxFilesPerTrigger", 1).parquet(folder)
-
-
 # ---- slices of windows ----------------------------------------------------------------
 def run_tumbling_slice(spark: SparkSession, msgs: DataFrame, run_dir: str, size_s: int = 360,
                        topic: str = DETAIL_TOPIC, bootstrap_servers: str | None = None,

@@ -94,3 +94,16 @@ def test_due_windows_are_not_kept_whole(spark, tmp_path):
     kept = []
     sliding_run(spark, tmp_path, ["window_start", "window_end", "detail"], emit=lambda rows, epoch: kept.append(rows.is_cached))
     assert kept and not any(kept)
+
+
+def test_resume_over_several_files_a_slice(spark, tmp_path):
+    """Both made-up files cover the whole time, and each has the click on a search of the other."""
+    files = [
+        [message(0, 5, search("s1", "i1")), message(1, 20, click("s2", "i2", "c2")), message(2, 1100, search("s3", "i3"))],
+        [message(3, 6, search("s2", "i2")), message(4, 10, click("s1", "i1", "c1")), message(5, 1100, search("s4", "i4")),
+         message(6, 7200, search("s5", "i5"))],
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed_messages.parquet")
+    got = J.stream_checkpoint_resume(spark, str(tmp_path)).collect()
+    assert sorted((r.sid, r.click_a_1) for r in got) == [("s1", "c1"), ("s2", "c2"), ("s3", None), ("s4", None), ("s5", None)]
