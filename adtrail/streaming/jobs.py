@@ -86,6 +86,8 @@ def attribution_run(
 
     def prepare(records: DataFrame) -> DataFrame:
         panes = records.withColumn("pane", floor_time("arrival_ts", pane_s))
+        if "detail" not in columns:  # its text is most of a record
+            panes = panes.withColumn("imp_line", F.lit(None).cast("string"))
         kept = A.winners(panes, ["pane", *key], {MAX_TS: F.max("arrival_ts")})
         return kept.withColumn("window_end", _later("pane", pane_s))
 
@@ -303,15 +305,17 @@ def sliding_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_head_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sliding window: rows, time bounds, cutoff and the size of the earliest-tenth slice."""
-    run = sliding_two_feed_run(spark, new_run_dir(spark, "head-slice"))
+    columns = ["window_start", "stime", "click_a_1", "click_b_1"]
+    run = attribution_run(spark, new_run_dir(spark, "head-slice"), A.ITEM_KEY, columns, 360, 60, TWO_FEEDS)
     rows = run.run(message_records(message_stream(spark, data_dir), TWO_FEEDS)).result()
-    n = rows.groupBy("window_start").agg(F.count("*").alias("n_rows"))
-    sl = _timed_slice(rows)
-    s = sl.groupBy("window_start").agg(
-        F.first("lo").alias("lo"), F.first("hi").alias("hi"), F.first("cutoff").alias("cutoff"),
-        F.count_if("in_head").alias("slice_rows"), F.count_if(F.col("in_head") & _clicked()).alias("slice_clicked"),
-    )
-    return n.join(s, "window_start", "left").select("window_start", "n_rows", "lo", "hi", "cutoff", "slice_rows", "slice_clicked")
+    rows = rows.select("window_start", time_value("stime").alias("t"), _clicked().alias("clicked"))
+    windows = rows.groupBy("window_start").agg(F.count("*").alias("n_rows"), F.min("t").alias("lo"), F.max("t").alias("hi"))
+    windows = windows.withColumn("cutoff", head_cutoff("lo", "hi", 10))
+    in_head = F.col("t") <= F.col("cutoff")
+    sizes = rows.join(F.broadcast(windows), "window_start").groupBy(*windows.columns).agg(
+        F.count_if(in_head).alias("slice_rows"), F.count_if(in_head & F.col("clicked")).alias("slice_clicked"))
+    known = F.col("lo").isNotNull()
+    return sizes.select(*windows.columns, *(F.when(known, F.col(c)).alias(c) for c in ("slice_rows", "slice_clicked")))
 
 
 def stream_attribute_once(spark: SparkSession, data_dir: str, pane_s: int = 60, horizon_s: int = 360) -> DataFrame:

@@ -107,3 +107,9 @@ def test_resume_over_several_files_a_slice(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed_messages.parquet")
     got = J.stream_checkpoint_resume(spark, str(tmp_path)).collect()
     assert sorted((r.sid, r.click_a_1) for r in got) == [("s1", "c1"), ("s2", "c2"), ("s3", None), ("s4", None), ("s5", None)]
+
+
+def test_text_is_stored_only_for_results_with_details(spark, tmp_path):
+    run = sliding_run(spark, tmp_path, ["window_start", "stime"])
+    assert run.result().count() == 12
+    assert spark.read.parquet(run.store).filter("imp_line IS NOT NULL").count() == 0
