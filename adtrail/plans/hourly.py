@@ -49,7 +49,7 @@ def run_hours(spark: SparkSession, logs: str, out: str, hours: Iterable[tuple[st
     impression writes no folder. Returns the rows.
     """
     stored = new_run_dir(spark, "hours")
-    attribute_hours(read_hours(spark, logs, hours)).write.parquet(stored)
+    attribute_hours(read_hours(spark, logs, hours)).write.option("compression", "zstd").parquet(stored)
     rows = spark.read.parquet(stored)
     writer = rows.select(*HOUR, "detail").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*HOUR).text(out)
