@@ -24,7 +24,8 @@ EDGE = "\n"  # start and end of a word
 UNKNOWN = "und"
 #: Expected number of training documents of each language; one in five of them calibrates.
 TRAINING_DOCS = 3000
-SCORED_CHARS = 1 << 18
+#: Letters that are looked up at once; each takes some hundred bytes meanwhile.
+SCORED_CHARS = 1 << 16
 #: Texts are calibrated on their first words too, so that short ones have limits of their own.
 FIRST_WORDS = (1, 3, 10, 30, 100, 300, 1000)
 #: Accepted texts lie at most SPREAD times as far above their language's median as this quantile does.
@@ -186,8 +187,10 @@ class LanguageModel:
         filled = np.diff(bounds) > 0
         total, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
         if filled.any():
-            total[filled] = np.add.reduceat(scores[numbers], bounds[:-1][filled], dtype=np.float64)
-            letters[filled] = np.add.reduceat(sizes[numbers], bounds[:-1][filled])
+            begins = bounds[:-1][filled]
+            for k, own in enumerate(scores.T):  # one language at a time: a score of every word in each would fill the memory
+                total[filled, k] = np.add.reduceat(own[numbers], begins, dtype=np.float64)
+            letters[filled] = np.add.reduceat(sizes[numbers], begins)
         return -total / np.maximum(letters, 1)[:, None], letters
 
     def measure(self, texts: pa.LargeStringArray, languages: pa.Array) -> list[np.ndarray]:

@@ -100,28 +100,29 @@ def pack(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
     runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
     spark = pieces.sparkSession
 
-    groups = spark.createDataFrame([(k, 1 + n // RANK_GROUP) for k, n in counts.items()], "length long, _groups long")
+    groups = {"length": pa.array(list(counts), pa.int64()), "_groups": pa.array([1 + n // RANK_GROUP for n in counts.values()], pa.int64())}
+    groups = spark.createDataFrame(pa.table(groups))
     order = ["doc_id", "piece", "ids_crc32"]
     grouped = pieces.join(F.broadcast(groups), "length").withColumn("_rank_group", F.pmod(F.xxhash64(*order), "_groups")).drop("_groups")
     before = grouped.groupBy("length", "_rank_group").agg(F.count("*").alias("n"))
     before = before.withColumn("_before", F.sum("n").over(Window.partitionBy("length").orderBy("_rank_group")) - F.col("n")).drop("n")
     rank = F.row_number().over(Window.partitionBy("length", "_rank_group").orderBy(*order))
     ranked = grouped.withColumn("_in_group", rank).join(before, ["length", "_rank_group"])
-    ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_in_group") - 1).select(*pieces.columns, "_rank")
+    ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_in_group") - 1)
 
     length, first_rank, _, first, offset = runs.T
     shift = int(max([0, *counts.values()])) + 1
 
-    def take_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = length * shift + first_rank
-        for batch in batches:
-            own = batch["_rank"].to_numpy()
-            run = np.searchsorted(keys, batch["length"].to_numpy() * shift + own, "right") - 1
-            columns = [*batch.columns[:-1], pa.array(first[run] + own - first_rank[run]), pa.array(offset[run])]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "sequence_id", "offset"])
+    keys = length * shift + first_rank
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(take_slots, schema)
+    @F.arrow_udf("sequence_id long, offset long")
+    def slot(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        own = ranks.to_numpy()
+        run = np.searchsorted(keys, lengths.to_numpy() * shift + own, "right") - 1
+        return pa.StructArray.from_arrays([pa.array(first[run] + own - first_rank[run]), pa.array(offset[run])], ["sequence_id", "offset"])
+
+    # only lengths and ranks go to Python, not the pieces' ids
+    return ranked.withColumn("_slot", slot("length", "_rank")).select(*pieces.columns, "_slot.sequence_id", "_slot.offset")
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, sequence_length: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:

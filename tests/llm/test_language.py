@@ -1,6 +1,7 @@
 """Language identification on held-out made-up text, and the models' probabilities."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -77,3 +78,15 @@ def test_nothing_is_known_without_labelled_texts(spark):
     assert train(docs) is None
     assert [(r.lang_pred, r.score, r.accepted) for r in identify(docs, None).collect()] == [("und", 0.0, False)] * 2
     assert known_languages(docs, None).count() == 0
+
+
+def test_memory_does_not_follow_the_letters_scored(spark):
+    rng = random.Random(8)
+    model = train(spark.createDataFrame([(i, made_up(rng, lang), lang, "x") for i in range(60) for lang in SOUNDS], DOCS))
+    words = ["".join(rng.choices(SOUNDS["aa"], k=5)) for _ in range(50_000)]
+    tracemalloc.start()
+    scores, _ = model.word_scores(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+    assert np.array_equal(scores[-100:], model.word_scores(words[-100:])[0])

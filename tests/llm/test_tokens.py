@@ -1,5 +1,6 @@
 """Token ids, packing and token codes against the tokenizers library and exact round trips."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -53,6 +54,25 @@ def test_packing_an_empty_table(spark):
     assert packed_documents(spark.createDataFrame([], DOCS), tokenizer_path("word_bpe_49k.json")).count() == 0
 
 
+def test_many_new_words_are_learned_in_little_memory():
+    words = [f"word{i:x}" for i in range(100_000)]
+    encoder = load.__wrapped__(tokenizer_path("word_bpe_49k.json"))
+    tracemalloc.start()
+    ids, sizes = encoder.encode(pa.array([" ".join(words)], pa.large_string()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12e6
+    assert ids.tolist() == encoder.full.encode(" ".join(words), add_special_tokens=False).ids and sizes.tolist() == [len(ids)]
+
+
+def test_packing_sends_no_token_ids_to_python(spark):
+    pieces = spark.createDataFrame([(1, 0, 0, 2, 5, [7, 0]), (2, 0, 0, 1, 6, [0])], PIECES + ", ids array<int>")
+    packed = pack(pieces, 3)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan and plan.count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.ids, r.sequence_id, r.offset) for r in packed.collect()) == [(1, [7, 0], 0, 0), (2, [0], 0, 2)]
+
+
 def test_packing_keeps_other_columns(spark):
     pieces = spark.createDataFrame([(1, 0, 0, 5, 9, "a", 4), (1, 0, 0, 5, 9, "b", 4)], PIECES + ", before string, offset int")
     assert sorted((r.before, r.sequence_id) for r in pack(pieces, 10).collect()) in ([("a", 0), ("b", 0)],)
